@@ -2,7 +2,6 @@
 
 import csv
 import math
-import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -13,11 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def data_dir(scale: str) -> str:
-    """A folder of test tables, such as 'sf0.01'."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
-
-
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

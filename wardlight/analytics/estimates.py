@@ -71,7 +71,8 @@ def _fit_rating(train: DataFrame) -> Column:
         return F.lit(None).cast("double")
     regression = LinearRegression(labelCol="overall_rating", regParam=_RIDGE, solver="normal")
     model = regression.fit(train.withColumn("features", array_to_vector("inputs")))
-    terms = [f"inputs[{i}] * {weight!r}D" for i, weight in enumerate(model.coefficients.tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"inputs[{index}] * {weight!r}D" for index, weight in enumerate(weights)]
     return F.expr(_clipped(f"({model.intercept!r}D + {' + '.join(terms)})", 1, 5))
 
 

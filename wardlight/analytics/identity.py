@@ -17,7 +17,7 @@ def hospital_site_groups(warehouse: Warehouse) -> DataFrame:
     A site is named after its smallest facility id. A phone without a digit other than 0 is a
     placeholder and links nothing.
     """
-    digits, street = F.regexp_replace("phone", "[^0-9]+", ""), F.lower(strip("address"))
+    digits, street = F.regexp_replace("phone", "[^0-9]+", ""), F.lower(strip(F.col("address")))
     phone = F.when(digits.rlike("[1-9]"), digits)
     address = F.when(F.isnotnull("zip") & (street != ""), F.to_json(F.array("zip", street)))
     contacts = warehouse.hospitals.select(
@@ -47,7 +47,7 @@ def renumbered_hospitals(before: DataFrame, after: DataFrame, max_edits: int = 3
 
     def only_in(hospitals: DataFrame, others: DataFrame, is_new: bool) -> DataFrame:
         lone = hospitals.join(others.select("facility_id"), "facility_id", "anti")
-        spelling = F.lower(strip("name")).alias("text")
+        spelling = F.lower(strip(F.col("name"))).alias("text")
         return lone.dropna(subset=block).select(
             "facility_id", *block, spelling, F.lit(is_new).alias("is_new")
         )

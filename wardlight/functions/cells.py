@@ -20,25 +20,42 @@ WHITE_SPACE = (
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
-# Dates outside these years are placeholders or typing errors, such as 12/31/9999.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 _FIRST_NUMBER = r"[-+]?[0-9]*\.?[0-9]+"
-_ONLY_A_NUMBER = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
+_NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 _NONZERO_DIGIT = r"\A[^eE1-9]*+[1-9]"
 _TOO_MANY_DIGITS = _NONZERO_DIGIT + r"[0-9.]{11}[0.]*+[1-9]"
-_SLASHED_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# The years 1678 to 2261. Other dates are placeholders or typing errors, such as 12/31/9999.
+_YEAR = "(167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
+_DATE = f"([0-9][0-9]?)/([0-9][0-9]?)/{_YEAR}|{_YEAR}-([0-9][0-9])-([0-9][0-9])"
+
+# Nearly all counts and dates have these shapes, which are several times cheaper to read.
+_USUAL_COUNT = r"\A[0-9]{1,9}\z"
+_USUAL_DATE = r"\A[0-9]{2}/[0-9]{2}/20[0-9]{2}\z"
+
+
+def _whole_cell(pattern: str) -> str:
+    """A pattern that must match all of a cell but its padding."""
+    return rf"(?U)\A\s*+(?:{pattern})\s*+\z"
+
+
+def is_present(column: str) -> Column:
+    """Whether the named column's cell is neither null nor exactly a missing token, unstripped."""
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` NOT IN {MISSING_TOKENS}")
 
 
 def present(column: str) -> Column:
-    """The named column's cell, or null if it is exactly a missing token, before any stripping."""
-    return F.expr(f"CASE WHEN `{column}` NOT IN {MISSING_TOKENS} THEN `{column}` END")
+    """The named column's cell, or null if it is missing."""
+    return read_cell(column, Kind.TEXT)
 
 
-def strip(cell: Column | str) -> Column:
+def strip(cell: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    utf8 = cell.cast("binary")
+    first, last = F.substring(utf8, 1, 1), F.substring(utf8, -1, 1)
+    is_bare = (F.least(first, last) >= b"!") & (F.greatest(first, last) <= b"~")
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def read_code(cell: Column) -> Column:
@@ -70,21 +87,21 @@ def whole_digits(number: Column) -> Column:
 
 def read_count(cell: Column) -> Column:
     """The whole cell as a 32-bit integer: '12', '12.0' and '1e3' are; '12.5' and '1,234' aren't."""
-    text = F.regexp_substr(strip(cell), F.lit(_ONLY_A_NUMBER))
-    value = text.try_cast("double")
+    value = F.regexp_extract(cell, _whole_cell(f"({_NUMBER})"), 1)
+    value = F.nullif(value, F.lit("")).try_cast("double")
     # A double loses a fraction that lies far behind the leading digit, or that underflows.
-    lost_fraction = text.rlike(_TOO_MANY_DIGITS) | ((value == 0) & text.rlike(_NONZERO_DIGIT))
-    return F.when((value == F.rint(value)) & ~lost_fraction, value.try_cast("int"))
+    is_whole = (value % 1 == 0) & (value != 0) & ~cell.rlike(_TOO_MANY_DIGITS)
+    usual = F.when(cell.rlike(_USUAL_COUNT), cell.try_cast("int"))
+    return usual.when(~cell.rlike(_NONZERO_DIGIT) | is_whole, value.try_cast("int"))
 
 
 def read_date(cell: Column) -> Column:
     """The whole cell as a real day, written M/d/yyyy or yyyy-MM-dd."""
-    text = strip(cell)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
-    iso = F.when(text.rlike(_SLASHED_DATE), year_first).when(text.rlike(_ISO_DATE), text)
-    day = iso.try_cast("date")
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+    parts = (F.substring(cell, start, length) for start, length in ((7, 4), (1, 2), (4, 2)))
+    # Text that is no date matches the last branch, and leaves only the two dashes.
+    any_shape = F.regexp_replace(cell, _whole_cell(_DATE) + r"|(?s)\A.*", "$3$4-$1$5-$2$6")
+    year_first = F.when(cell.rlike(_USUAL_DATE), F.concat_ws("-", *parts)).otherwise(any_shape)
+    return year_first.try_cast("date")
 
 
 def read_flag(cell: Column) -> Column:
@@ -105,5 +122,7 @@ _READERS = {
 
 
 def read_cell(column: str, kind: Kind) -> Column:
-    """The typed value of the named raw column; missing tokens become null first."""
-    return _READERS[kind](present(column))
+    """The typed value of the named raw column; null for a missing token."""
+    value = _READERS[kind](F.col(column))
+    no_token_is_readable = kind in (Kind.COUNT, Kind.DATE, Kind.FLAG)
+    return value if no_token_is_readable else F.when(is_present(column), value)

@@ -134,7 +134,7 @@ FROM (SELECT 'dim_hospital' AS table_name, * FROM checked_hospitals
       UNION ALL BY NAME SELECT 'fact_hospital_measures' AS table_name, * FROM checked_facts)
 WHERE broken_rules <> []"""
 
-LOAD_AUDIT = f"""{WITH_RELEASE},
+AUDIT_OF_ROWS = f"""
 counts (source, extracted, rejected, kept) AS (
     SELECT 'hospital_general', count(*), count(*) FILTER (NOT valid),
            (SELECT count(*) FROM built_hospitals)
@@ -149,6 +149,8 @@ SELECT source, extracted AS extracted_rows, rejected AS rejected_rows,
        extracted - rejected - kept AS duplicate_rows, kept AS kept_rows
 FROM counts"""
 
+LOAD_AUDIT = f"{WITH_RELEASE}, {AUDIT_OF_ROWS}"
+
 EXPERIENCE_SCORES = f"""
 SELECT line_no, score_kind,
        {sql.strip(sql.present("facility_id"))} AS facility_id,

@@ -57,3 +57,9 @@ def conform_hospital_files(spark: SparkSession, data_dir: str, output_dir: str =
     output_dir = output_dir or scratch_folder(spark, "conform")
     write_csv(deliveries.refusals(files), f"{output_dir}/refused_hospital_files")
     return deliveries.hospital_rows(files, read_stored(spark, data_dir, GEOGRAPHY)).flagged()
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readable records of each source a load would keep, reject, or drop as repeats."""
+    files = deliveries.refuse_unknown_sources(_files(spark, data_dir))
+    return deliveries.as_release(files, read_stored(spark, data_dir, GEOGRAPHY)).audit()

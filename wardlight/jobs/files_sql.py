@@ -1,6 +1,7 @@
 """What the jobs on delivered files return, in DuckDB SQL. It assumes sound quoting."""
 
 from wardlight.jobs import fragments_sql as sql
+from wardlight.jobs.build_sql import AUDIT_OF_ROWS, MODELLED_TABLES
 from wardlight.jobs.fragments_sql import FACT_COLUMNS, HOSPITAL_COLUMNS
 
 # Each kind of file: its targets, whether they are required, and their header aliases, best first.
@@ -84,6 +85,13 @@ delivered_hospitals AS ({sql.typed_hospitals(_cells(HOSPITAL_COLUMNS, True))}),
 delivered_measures AS (
     {sql.typed_measures(_cells(FACT_COLUMNS.replace("date_key", "measure_name"), False))})"""
 
+WITH_DELIVERED_RELEASE = f"""WITH {DELIVERED_ROWS},
+hospital_rows AS (FROM delivered_hospitals),
+measure_rows AS (FROM delivered_measures WHERE category IS NOT NULL),
+{MODELLED_TABLES}"""
+
+DELIVERY_AUDIT = f"{WITH_DELIVERED_RELEASE}, {AUDIT_OF_ROWS}"
+
 SCANNED_RECORDS = f"""WITH {DELIVERED_ROWS}
 SELECT delivery_id, record_no,
        CASE WHEN len(cells) = len(names) THEN 'ok'

@@ -1,7 +1,7 @@
 """What the jobs that write a warehouse return, in DuckDB SQL."""
 
-from wardlight.jobs.build_sql import MODELLED_TABLES, WITH_RELEASE
-from wardlight.jobs.files_sql import DELIVERED_ROWS
+from wardlight.jobs.build_sql import WITH_RELEASE
+from wardlight.jobs.files_sql import WITH_DELIVERED_RELEASE
 from wardlight.jobs.fragments_sql import FACT_COLUMNS, SCORE_SUM
 from wardlight.jobs.reports_sql import state_summary_of
 
@@ -30,10 +30,7 @@ FROM loaded_facts JOIN loaded_hospitals USING (facility_id) JOIN state_regions U
 
 FACTS_FROM_EXTRACTS = WITH_RELEASE + _DESCRIBED_FACTS
 
-FACTS_FROM_DELIVERIES = f"""WITH {DELIVERED_ROWS},
-hospital_rows AS (FROM delivered_hospitals),
-measure_rows AS (FROM delivered_measures WHERE category IS NOT NULL),
-{MODELLED_TABLES} {_DESCRIBED_FACTS}"""
+FACTS_FROM_DELIVERIES = WITH_DELIVERED_RELEASE + _DESCRIBED_FACTS
 
 RELEASE_STATE_SUMMARY = WITH_RELEASE + state_summary_of("loaded_hospitals", "loaded_facts")
 

@@ -66,3 +66,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that break a declared domain, range or date order."""
     return constraints.broken_values(read_warehouse(spark, data_dir))
+
+
+def warehouse_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every breach of any declared key, required value, length or rule in the stored warehouse."""
+    return constraints.violations(read_warehouse(spark, data_dir))

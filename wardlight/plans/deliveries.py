@@ -44,10 +44,10 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
         WHEN {IS_HOSPITAL_FILE} THEN 'failed'
         ELSE 'skipped' END"""
     return (
-        # The header is cut out first, so that a job which needs no more doesn't shuffle the text.
         deliveries.withColumn("header", F.transform(header, csv_text.unquote))
-        .dropDuplicates(["delivery_id", "source_key"])
         .withColumn("columns", F.transform("header", csv_text.column_name))
+        # The header is read first, so that a job which needs no more doesn't shuffle the text.
+        .dropDuplicates(["delivery_id", "source_key"])
         .withColumn("choices", F.expr(choices))
         .withColumn("missing_targets", F.expr(missing))
         .withColumn("status", F.expr(status))

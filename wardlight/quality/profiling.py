@@ -64,7 +64,8 @@ def _preview(source: str, extract: DataFrame, rows: int) -> DataFrame:
     """One row per column, even of an empty extract, with its cells in the first records."""
     columns = _data_columns(extract)
     record = F.struct(LINE_NO, F.array(*columns).alias("cells"))
-    head = extract.orderBy(LINE_NO).limit(rows).agg(F.collect_list(record).alias("head"))
+    last_line = extract.select(LINE_NO).orderBy(LINE_NO).limit(rows).agg(F.max(LINE_NO)).scalar()
+    head = extract.where(F.col(LINE_NO) <= last_line).agg(F.collect_list(record).alias("head"))
     return head.select("head", F.posexplode(F.lit(columns)).alias("index", "column_name")).select(
         F.lit(source).alias("source"),
         "index",
@@ -77,7 +78,7 @@ def count_missing_tokens(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """How often each column holds each token that cleaning turns into null, or null itself."""
     return union_all(
         _all_cells(extract)
-        .where(F.isnull(cells.present("cell")))
+        .where(~cells.is_present("cell"))
         .groupBy("index", "cell")
         .count()
         .select(
@@ -104,9 +105,8 @@ def audit_scores(extracts: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         conform.measure_cells(extracts)
-        .select(F.expr("source_file AS source"), cells.present("score").alias("score_text"))
-        .dropna()
-        .groupBy("source", "score_text")
+        .where(cells.is_present("score"))
+        .groupBy(F.expr("source_file AS source"), F.expr("score AS score_text"))
         .agg(F.count("*").alias("row_count"))
         .withColumns({"number": cells.first_number(text), "score": cells.read_score(text)})
         .select("source", "score_text", "row_count", "score", outcome.alias("outcome"))
@@ -128,7 +128,7 @@ def audit_values(extracts: Mapping[str, DataFrame]) -> DataFrame:
         names = [t.name for t in HOSPITAL_TARGETS + MEASURE_TARGETS if t.kind is kind]
         values[column] = F.when(F.col("target").isin(names), cells.read_cell("raw_text", kind))
     return (
-        texts.where(F.isnotnull(cells.present("raw_text")))
+        texts.where(cells.is_present("raw_text"))
         .groupBy("target", "raw_text")
         .agg(F.count("*").alias("cell_count"))
         .withColumns(values)
@@ -146,8 +146,8 @@ def frequent_facilities(extracts: Mapping[str, DataFrame], share: float = 0.01)
     sketch = f"approx_top_k(facility_id, {round(2 / share)}, {round(100 / share)})"
     return (
         conform.measure_cells(extracts)
-        .select("source_file", cells.read_cell("facility_id", Kind.STRIPPED).alias("facility_id"))
-        .dropna()
+        .where(cells.is_present("facility_id"))
+        .withColumn("facility_id", cells.strip(F.col("facility_id")))
         .groupBy("source_file")
         .agg(F.count("*").alias("source_rows"), F.expr(f"{sketch} AS top"))
         .select("*", F.inline("top"))

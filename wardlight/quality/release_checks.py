@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import cells
-from wardlight.model.layouts import HOSPITAL_SOURCE, LINE_NO, MEASURE_SOURCES, MEASURE_TARGETS, Source
+from wardlight.model.layouts import (
+    HOSPITAL_SOURCE,
+    HOSPITAL_TARGETS,
+    LINE_NO,
+    MEASURE_SOURCES,
+    MEASURE_TARGETS,
+    Kind,
+    Source,
+    Target,
+)
 from wardlight.model.tables import FACT_VALUES, FACTS, HOSPITALS, MEASURES, SCORE_WHOLE_DIGITS
 from wardlight.operators.joins import union_all
 from wardlight.operators.sampling import sample_per_group
@@ -14,6 +23,9 @@ from wardlight.plans import conform
 from wardlight.plans.release import MeasureRows
 from wardlight.sources.scratch import checkpoint
 
+# For each column, the width of its value and the width allowed.
+_Widths = dict[str, tuple[Column, int]]
+
 
 def repeated_records(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """The hospital ids and fact keys that a release repeats, and in how many variants.
@@ -40,48 +52,51 @@ def repeated_records(extracts: Mapping[str, DataFrame]) -> DataFrame:
 def lacking_values(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and required column, the nulls, and the blanks that a null test lets through."""
     hospitals = conform.hospital_rows(extracts[HOSPITAL_SOURCE.key])
+    measures = conform.measure_rows(extracts)
     measure_columns = ("facility_id", "measure_id", "measure_name", "date_key")
-    return _count_lacking(hospitals, [HOSPITAL_SOURCE], ("facility_id", "name", "state")).union(
-        _count_lacking(conform.measure_rows(extracts), MEASURE_SOURCES, measure_columns)
-    )
+    counts = [_count_lacking(hospitals, HOSPITAL_SOURCE, ("facility_id", "name", "state"))]
+    counts += [_count_lacking(measures, source, measure_columns) for source in MEASURE_SOURCES]
+    return union_all(counts).select(F.inline("counts")).selectExpr("*", "null_count = 0 AS passed")
 
 
-def _count_lacking(rows: DataFrame, sources: Sequence[Source], columns: Sequence[str]) -> DataFrame:
+def _count_lacking(rows: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
+    """One row even for an empty source. Spark scans only that source's extract for it."""
     texts = {name for name, kind in rows.dtypes if kind == "string"}
-    blank = {column: f"{column} = ''" if column in texts else "false" for column in columns}
-    counts = rows.groupBy(F.expr("source_file AS source")).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"count_if({column} IS NULL) AS null_{column}") for column in columns),
-        *(F.expr(f"count_if({blank[column]}) AS blank_{column}") for column in columns),
-    )
-    keys = F.explode(F.lit([source.key for source in sources])).alias("source")
-    every_source = rows.sparkSession.range(1, numPartitions=1).select(keys)
-    figures = ", ".join(f"'{column}', null_{column}, blank_{column}" for column in columns)
-    return (
-        every_source.join(counts, "source", "left")
-        .fillna(0)
-        .selectExpr("*", f"stack({len(columns)}, {figures}) AS (column_name, null_count, blank_count)")
-        .select("source", "column_name", "row_count", "null_count", "blank_count")
-        .withColumn("passed", F.expr("null_count = 0"))
-    )
+    counts = [
+        f"""struct(
+            '{source.key}' AS source,
+            '{column}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({column}) AS null_count,
+            count_if({column + " = ''" if column in texts else "false"}) AS blank_count)"""
+        for column in columns
+    ]
+    of_source = rows.where(f"source_file = '{source.key}'")
+    return of_source.selectExpr(f"array({', '.join(counts)}) AS counts")
 
 
 def oversized_values(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """The raw texts that exceed a declared length, and the scores that exceed its digits."""
-    hospitals = conform.hospital_rows(extracts[HOSPITAL_SOURCE.key])
-    declared = FACTS.widths | MEASURES.widths
-    texts = [target for target in MEASURE_TARGETS if target.name in declared]
-    measures = conform.type_cells(conform.measure_cells(extracts), texts)
-
-    hospital_widths = {name: (F.length(name), width) for name, width in HOSPITALS.widths.items()}
-    measure_widths = {t.name: (F.length(t.name), declared[t.name]) for t in texts}
     digits = cells.whole_digits(cells.first_number(cells.present("score")))
-    may_overflow = F.length("score") > SCORE_WHOLE_DIGITS
+    may_overflow = F.octet_length("score") > SCORE_WHOLE_DIGITS
+    hospital_widths = _text_widths(HOSPITAL_TARGETS, HOSPITALS.widths)
+    measure_widths = _text_widths(MEASURE_TARGETS, FACTS.widths | MEASURES.widths)
     measure_widths["score"] = (F.when(may_overflow, digits), SCORE_WHOLE_DIGITS)
+
+    hospitals = conform.hospital_cells(extracts[HOSPITAL_SOURCE.key])
+    measures = conform.measure_cells(extracts)
     return _too_wide(hospitals, hospital_widths).union(_too_wide(measures, measure_widths))
 
 
-def _too_wide(rows: DataFrame, widths: Mapping[str, tuple[Column, int]]) -> DataFrame:
+def _text_widths(targets: Sequence[Target], declared: Mapping[str, int]) -> _Widths:
+    def length(target: Target) -> Column:
+        kind = Kind.TEXT if target.kind is Kind.TEXT else Kind.STRIPPED
+        return F.length(cells.read_cell(target.name, kind))
+
+    return {t.name: (length(t), declared[t.name]) for t in targets if t.name in declared}
+
+
+def _too_wide(rows: DataFrame, widths: _Widths) -> DataFrame:
     measured = rows.withColumns({name: actual for name, (actual, _) in widths.items()})
     limits = ", ".join(f"'{name}', `{name}`, {allowed}" for name, (_, allowed) in widths.items())
     return measured.selectExpr(

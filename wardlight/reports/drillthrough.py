@@ -1,4 +1,4 @@
-"""The hospital detail page. To drill into some hospitals, filter a result on `facility_id`."""
+"""The hospital detail page. Its national means follow measure and time slicers, but no others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import lookup_table
 from wardlight.reports import measures
 from wardlight.reports.measures import RECORDS, SCORE
+from wardlight.reports.slicers import Slicers
 
 
 def hospital_summary(warehouse: Warehouse) -> DataFrame:
@@ -28,15 +29,16 @@ def hospital_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def hospital_measure_detail(warehouse: Warehouse) -> DataFrame:
-    """Every result of every hospital beside the national mean of its measure."""
+def hospital_measure_detail(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
+    """Every result of the chosen hospitals beside the national mean of its measure."""
+    warehouse = slicers.apply_nationally(warehouse)
     totals = measures.score_totals(warehouse.facts, "measure_id")
     benchmarks = measures.as_benchmark(
         totals.join(warehouse.measures, "measure_id"), "measure_id", "measure_name", "category"
     )
     return (
         warehouse.facts.join(lookup_table(benchmarks), "measure_id")
-        .join(warehouse.hospitals, "facility_id")
+        .join(slicers.hospitals(warehouse), "facility_id")
         .select(
             "fact_id",
             "facility_id",
@@ -52,13 +54,13 @@ def hospital_measure_detail(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def hospital_by_category(warehouse: Warehouse) -> DataFrame:
-    """Every hospital's mean score per category against the national mean of the category."""
-    facts = measures.with_category(warehouse)
+def hospital_by_category(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
+    """Each chosen hospital's mean score per category against the category's national mean."""
+    facts = measures.with_category(slicers.apply_nationally(warehouse))
     benchmarks = measures.as_benchmark(measures.score_totals(facts, "category"), "category")
     return (
         measures.score_totals(facts, "facility_id", "category")
-        .join(warehouse.hospitals.select("facility_id"), "facility_id")
+        .join(slicers.hospitals(warehouse), "facility_id", "semi")
         .join(lookup_table(benchmarks), "category")
         .select(
             "facility_id",

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardlight.model.warehouse import Warehouse
+from wardlight.reports import comparison, drillthrough, overview, trends
 from wardlight.reports.analysis import ANALYSIS_REPORTS
 from wardlight.session import run_together
 from wardlight.sources.snapshots import Snapshot, TableFiles
@@ -15,10 +16,9 @@ Report = Callable[[Warehouse], DataFrame]
 
 def flattened(warehouse: Warehouse) -> DataFrame:
     """Every fact with its hospital, region, measure and period; null where one is unknown."""
-    # The region is looked up once per hospital, not once per fact.
-    places = warehouse.hospitals.join(warehouse.geography, "state", "left")
     return (
-        warehouse.facts.join(places, "facility_id", "left")
+        warehouse.facts.join(warehouse.hospitals, "facility_id", "left")
+        .join(warehouse.geography, "state", "left")
         .join(warehouse.measures, "measure_id", "left")
         .join(warehouse.periods, "date_key", "left")
         .withColumnsRenamed({"name": "hospital_name", "type": "hospital_type"})
@@ -33,6 +33,29 @@ def reporting_table(warehouse: Warehouse) -> DataFrame:
     return flattened(warehouse).select(*fact, *hospital, *measure, *period)
 
 
+ALL_REPORTS = (
+    *ANALYSIS_REPORTS,
+    overview.headline_figures,
+    overview.state_quality_map,
+    overview.regional_ratings,
+    overview.state_benchmark,
+    overview.slicer_cube,
+    overview.kpi_reconciliation,
+    comparison.comparison_matrix,
+    comparison.performance_ranking,
+    comparison.quality_outliers,
+    trends.rating_distribution,
+    trends.experience_readmission_pairs,
+    trends.readmission_experience_fit,
+    trends.score_trend,
+    trends.composite_by_ownership,
+    drillthrough.hospital_summary,
+    drillthrough.hospital_measure_detail,
+    drillthrough.hospital_by_category,
+    reporting_table,
+)
+
+
 def publish_reports(
     warehouse: Warehouse, report_dir: str, reports: Sequence[Report] = ANALYSIS_REPORTS
 ) -> Snapshot:
