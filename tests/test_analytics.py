@@ -60,7 +60,9 @@ def test_quartiles_interpolate_across_bands_and_ties(spark):
 
 
 def test_a_gap_lies_between_two_reports_on_the_measures_own_calendar(spark):
-    facts = [fact("always", "WAIT", 1, f"{year}-01-01") for year in (2015, 2016, 2018, 2019, 2022, 2023)]
+    facts = [
+        fact("always", "WAIT", 1, f"{year}-01-01") for year in (2015, 2016, 2018, 2019, 2022, 2023)
+    ]
     facts += [fact("A", "WAIT", 1, f"{year}-01-01") for year in (2016, 2022)]
     facts += [fact("A", "WAIT", None, "2018-01-01"), fact("A", "LIKE", 1, "2020-01-01")]
     assert rows_of(reporting.reporting_gaps(warehouse(spark, facts))) == [
@@ -87,13 +89,17 @@ def test_a_renumbered_hospital_links_to_its_closest_vanished_namesake(spark):
         rows = [hospital(key, name=name, zip="1") for key, name in names.items()]
         return frame(spark, rows, HOSPITALS.schema)
 
-    before = hospitals(a="Mercy Clinic 12", c="MERCY CLÍNIC", b="Mercy Clínic", stays="Mercy Clinic")
+    before = hospitals(
+        a="Mercy Clinic 12", c="MERCY CLÍNIC", b="Mercy Clínic", stays="Mercy Clinic"
+    )
     after = hospitals(new=" mercy clinic", far="Mercy Hospital", stays="Mercy Clinic")
     assert rows_of(identity.renumbered_hospitals(before, after)) == [("new", "b", 1, 3)]
 
 
 def test_approximate_quantiles_are_real_scores_of_nearly_the_right_rank(spark, medium_folder):
-    sql = "SELECT measure_id, list(score ORDER BY score) FROM stored_facts WHERE score NOT NULL GROUP BY 1"
+    sql = """
+    SELECT measure_id, list(score ORDER BY score)
+    FROM stored_facts WHERE score IS NOT NULL GROUP BY measure_id"""
     exact = dict(table_rows(run_sql(medium_folder, sql)))
     found = rows_of(analytics.approx_score_quantiles(spark, medium_folder))
     assert len(found) == 6 * len(exact)
@@ -111,14 +117,18 @@ def test_sketched_hospital_counts_are_near_the_exact_ones(spark, medium_folder):
          JOIN stored_measures USING (measure_id)
     WHERE score IS NOT NULL GROUP BY CUBE (state, category)"""
     exact = {row[:3]: row[3] for row in table_rows(run_sql(medium_folder, sql))}
-    found = {row[:3]: row[3] for row in rows_of(analytics.approx_hospital_counts(spark, medium_folder))}
+    found = {
+        row[:3]: row[3] for row in rows_of(analytics.approx_hospital_counts(spark, medium_folder))
+    }
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_peer_groups_are_tight_and_each_hospital_is_in_its_nearest(spark, medium_folder):
     groups = analytics.hospital_peer_groups(spark, medium_folder).toPandas()
     profiles = groups[list(index.INDEXES)].to_numpy()
-    centres = np.array([centre for _, centre in sorted(set(zip(groups.peer_group, map(tuple, groups.centre))))])
+    centres = np.array(
+        [centre for _, centre in sorted(set(zip(groups.peer_group, map(tuple, groups.centre))))]
+    )
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     assert len(centres) == 5
     assert (distances.argmin(axis=1) == groups.peer_group).all()
@@ -149,7 +159,8 @@ def test_predicted_ratings_beat_the_mean_and_never_see_test_ratings(stored):
 @pytest.mark.parametrize(("rating", "prediction"), [(None, None), (7, None), (4, 4.0)])
 def test_ratings_are_predicted_from_a_single_hospital_but_not_from_none(spark, rating, prediction):
     sample = warehouse(spark, hospitals=[hospital("A", overall_rating=rating), hospital("B")])
-    assert rows_of(estimates.predict_ratings(sample).rows, "predicted_rating") == [(prediction,)] * 2
+    predicted = estimates.predict_ratings(sample).rows
+    assert rows_of(predicted, "predicted_rating") == [(prediction,)] * 2
 
 
 def test_without_scores_the_predicted_rating_is_the_train_mean(spark):
@@ -176,7 +187,9 @@ def test_estimated_scores_beat_the_mean_and_never_see_test_scores(spark, stored)
     assert error <= 0.9 * naive
 
     tested = spark.createDataFrame(rows[rows.split == "test"][[*key, "split"]])
-    facts = stored.facts.join(tested, key, "left").withColumn("score", F.expr("nvl2(split, 0, score)"))
+    facts = stored.facts.join(tested, key, "left").withColumn(
+        "score", F.expr("nvl2(split, 0, score)")
+    )
     again = estimates.estimate_scores(replace(stored, facts=facts)).rows.orderBy(*key).toArrow()
     assert np.allclose(again["estimated_score"], rows.estimated_score)
 

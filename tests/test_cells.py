@@ -126,7 +126,9 @@ def test_all_readers_agree_on_what_white_space_is(spark):
 
 def test_whole_digits_follow_the_rounding(spark):
     expected = {"-000123.9": 3, "99999999.99995": 9, "99999999.99994": 8, "8" * 70: 70, "x": None}
-    assert _apply(spark, expected, cells.whole_digits(cells.first_number(F.col("cell")))) == expected
+    assert _apply(
+        spark, expected, cells.whole_digits(cells.first_number(F.col("cell")))
+    ) == expected
 
 
 def test_calendar_expressions(spark):

@@ -16,7 +16,9 @@ def home(spark, tmp_path_factory):
     write_extracts(
         folder / "input",
         hospital_general=[raw_hospital(), raw_hospital("H2", state="CA")],
-        timely_care=[raw_result(score="10"), raw_result("H2", "30"), raw_result(end_date="1/1/2020")],
+        timely_care=[
+            raw_result(score="10"), raw_result("H2", "30"), raw_result(end_date="1/1/2020")
+        ],
     )
     assert main(["refresh", *_folders(folder, "input", "rejects", "warehouse")]) is None
     return folder
@@ -27,7 +29,9 @@ def _folders(home, *names: str) -> list[str]:
 
 
 def test_a_strict_refresh_fails_on_an_unfit_row(home):
-    assert "violations" in main(["refresh", "--strict", *_folders(home, "input", "rejects", "warehouse")])
+    assert "violations" in main(
+        ["refresh", "--strict", *_folders(home, "input", "rejects", "warehouse")]
+    )
 
 
 def test_a_built_warehouse_passes_its_check(home):

@@ -1,10 +1,25 @@
 """Reading and writing CSV files. The malformed files are made up for the tests."""
 
+import csv
+import io
+import random
+from functools import partial
+
 import pytest
 
 from tests.factories import frame
-from tests.support import read_csv_folder, rows_of
+from tests.support import read_csv_folder, rows_of, settings
 from wardlight.sources.csv_files import OVERLONG, AmbiguousHeaderError, read_csv, write_csv
+from wardlight.sources.csv_lines import read_records
+
+WHOLE, SPLIT = 1 << 30, 0
+
+
+@pytest.fixture(params=[WHOLE, SPLIT], ids=["whole", "split"])
+def read(spark, request):
+    """Both ways of reading: a task per file, and a task per hundred bytes of a file."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        yield partial(read_csv, spark, max_task_bytes=request.param)
 
 
 def _file(tmp_path, text: str, name: str = "extract.csv") -> str:
@@ -12,52 +27,61 @@ def _file(tmp_path, text: str, name: str = "extract.csv") -> str:
     return str(tmp_path / name)
 
 
-def test_cells_are_untouched_text_under_uniform_names(spark, tmp_path):
+def test_cells_are_untouched_text_under_uniform_names(read, tmp_path):
     text = '\N{BYTE ORDER MARK}Facility ID,City/Town,__ZIP  Code_\n010001,"A ""B"", C"," x\ny\\"\n'
-    rows = read_csv(spark, _file(tmp_path, text))
-    assert rows_of(rows, "facility_id", "city_town", "zip_code") == [("010001", 'A "B", C', " x\ny\\")]
+    rows = read(_file(tmp_path, text))
+    assert rows_of(rows, "facility_id", "city_town", "zip_code") == [
+        ("010001", 'A "B", C', " x\ny\\")
+    ]
 
 
-def test_short_records_are_padded_and_long_ones_marked(spark, tmp_path):
-    rows = read_csv(spark, _file(tmp_path, "a,b\r\n1\r\n\r\n2,3,\r\n4,5\r\n"))
+@pytest.mark.parametrize(
+    ("read", "numbers"), [(WHOLE, (1, 2, 3)), (SPLIT, (2, 4, 5))], indirect=["read"]
+)
+def test_short_records_are_padded_and_long_ones_marked(read, numbers, tmp_path):
+    rows = read(_file(tmp_path, "a,b\r\n1\r\n\r\n2,3,\r\n4,5\r\n"))
     assert rows_of(rows, "line_no", "a", "b", OVERLONG) == [
-        (1, "1", None, None),
-        (2, "2", "3", "2,3,"),
-        (3, "4", "5", None),
+        (numbers[0], "1", None, None),
+        (numbers[1], "2", "3", "2,3,"),
+        (numbers[2], "4", "5", None),
     ]
 
 
-def test_records_of_a_folder_are_numbered_in_file_order(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("read", "numbers"),
+    [(WHOLE, range(1, 501)), (SPLIT, [2, 3, *range(5, 502), 503])],
+    indirect=["read"],
+)
+def test_records_of_a_folder_are_numbered_in_file_order(read, numbers, tmp_path):
     _file(tmp_path, "n\n1\n2\n", "a.csv")
     _file(tmp_path, "n\n" + "".join(f"{n}\n" for n in range(3, 500)), "b.csv")
     _file(tmp_path, "n\n500\n", "c.csv")
-    assert rows_of(read_csv(spark, str(tmp_path)), "line_no", "n") == [
-        (n, str(n)) for n in range(1, 501)
-    ]
+    expected = [(number, str(n)) for n, number in enumerate(numbers, start=1)]
+    assert rows_of(read(str(tmp_path)), "line_no", "n") == expected
 
 
-def test_a_part_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+def test_a_part_with_its_columns_in_another_order_is_refused(read, tmp_path):
     _file(tmp_path, "a,b\n1,2\n", "first.csv")
     _file(tmp_path, "b,a\n2,1\n", "second.csv")
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+        read(str(tmp_path)).collect()
 
 
-def test_a_missing_file_is_fatal(spark, tmp_path):
+def test_a_missing_file_is_fatal(read, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_csv(spark, str(tmp_path / "absent.csv"))
+        read(str(tmp_path / "absent.csv"))
 
 
-def test_colliding_headers_are_fatal(spark, tmp_path):
+def test_colliding_headers_are_fatal(read, tmp_path):
     with pytest.raises(AmbiguousHeaderError, match="state"):
-        read_csv(spark, _file(tmp_path, "State,State #\nTX,1\n"))
+        read(_file(tmp_path, "State,State #\nTX,1\n"))
 
 
-def test_written_cells_come_back_exactly(spark, tmp_path):
+def test_written_cells_come_back_exactly(spark, read, tmp_path):
     cells = [" padded\t", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "\\", '\\"', "#é", None]
     rows = [(10 * n, cell, cell) for n, cell in enumerate(cells)]
     write_csv(frame(spark, rows, "line_no bigint, a string, b string"), str(tmp_path / "out"))
-    assert rows_of(read_csv(spark, str(tmp_path / "out")), "line_no", "a", "b") == rows
+    assert rows_of(read(str(tmp_path / "out")), "line_no", "a", "b") == rows
 
 
 def test_an_empty_output_replaces_the_previous_one(spark, tmp_path):
@@ -66,3 +90,15 @@ def test_an_empty_output_replaces_the_previous_one(spark, tmp_path):
     assert read_csv_folder(tmp_path) == [{"id": "x", "rules": "a;b"}]
     write_csv(rows.limit(0), str(tmp_path / "out"))
     assert read_csv_folder(tmp_path) == []
+
+
+def test_records_are_found_wherever_the_file_is_split(spark, tmp_path):
+    chance, expected = random.Random(5), []
+    for _ in range(150):
+        text = io.StringIO()
+        cells = ["".join(chance.choices('ab,"\n\n', k=chance.choice([0, 2, 30]))) for _ in range(3)]
+        csv.writer(text, lineterminator="\n").writerow(cells)
+        expected.append(chance.choice(["", '5" pipe,']) + text.getvalue()[:-1])
+    path = _file(tmp_path, "".join(record + chance.choice(["\n", "\r\n\n"]) for record in expected))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert [record for _, record in rows_of(read_records(spark, path, 7))] == expected

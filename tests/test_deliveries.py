@@ -92,7 +92,9 @@ def test_layout_does_not_change_the_typed_rows(spark):
         '03/31/2023,99,"Wait"," H1",M1,12,01/02/2023\r\n'
     )
     rows = deliveries.measure_rows(_files(spark, delivery(1, plain), delivery(2, other))).rows
-    typed = rows_of(rows, "facility_id", "measure_id", "measure_name", "score", "end_date", "date_key")
+    typed = rows_of(
+        rows, "facility_id", "measure_id", "measure_name", "score", "end_date", "date_key"
+    )
     assert typed == [("H1", "M1", "Wait", 12, date(2023, 3, 31), 20230102)] * 2
 
 

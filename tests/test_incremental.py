@@ -55,7 +55,8 @@ def test_append_adds_only_new_keys_and_only_once(spark, root, released):
 def test_upsert_keeps_ids_and_rewrites_only_restated_periods(spark, root, released):
     untouched = _folders(spark, root, 20220101, 20230701)
     merged = incremental.upsert_facts(released, root)
-    assert rows_of(merged, "score", "action", "stored_fact_id", "previous_score", "sample_size") == [
+    shown = ("score", "action", "stored_fact_id", "previous_score", "sample_size")
+    assert rows_of(merged, *shown) == [
         (1, "unchanged", 1, 1, None),
         (2, "updated", 2, 2, None),
         (3, "kept", 3, 3, None),

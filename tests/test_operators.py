@@ -43,7 +43,9 @@ def test_a_row_whose_rule_is_null_passes(spark):
     rows = frame(spark, [(None,), (1,), (-2,), (-3,)], "n int")
     rules = {"negative": F.expr("n < 0"), "below_two": F.expr("n < -2")}
     assert rows_of(passing(rows, rules)) == [(None,), (1,)]
-    assert rows_of(failing(rows, rules, "why")) == [(-3, ["negative", "below_two"]), (-2, ["negative"])]
+    assert rows_of(failing(rows, rules, "why")) == [
+        (-3, ["negative", "below_two"]), (-2, ["negative"])
+    ]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -59,11 +61,15 @@ def test_standing_is_exact_when_groups_and_ties_span_slices(spark, chance):
         (key, chance.choice(["hot", "hot", "cold", None]), chance.choice([7, chance.randrange(40)]))
         for key in range(400)
     ] + [(400, "alone", 1)]
-    ranked = ordering.with_standing(frame(spark, rows, "key int, g string, v int"), ["g"], "v", "key")
+    ranked = ordering.with_standing(
+        frame(spark, rows, "key int, g string, v int"), ["g"], "v", "key"
+    )
     expected = []
     for key, group, value in rows:
         peers = [other for _, g, other in rows if g == group]
-        expected.append((key, sum(v < value for v in peers), sum(v > value for v in peers), len(peers)))
+        expected.append(
+            (key, sum(v < value for v in peers), sum(v > value for v in peers), len(peers))
+        )
     assert rows_of(ranked, "key", "below", "above", "total") == expected
 
 
@@ -72,7 +78,9 @@ def test_the_previous_row_is_found_across_slices(spark, chance):
     linked = ordering.with_previous(
         frame(spark, rows, "key int, g string"), ["g"], ["key"], F.col("key"), "before"
     )
-    expected = [(key, max((k for k, g in rows[:key] if g == group), default=None)) for key, group in rows]
+    expected = [
+        (key, max((k for k, g in rows[:key] if g == group), default=None)) for key, group in rows
+    ]
     assert rows_of(linked, "key", "before") == expected
 
 
@@ -112,7 +120,9 @@ def test_components_follow_long_chains_rings_and_hubs(spark, chance):
     chance.shuffle(edges)
     found = connected_components(frame(spark, edges, "a string, b string").repartition(8))
     parts = (chain, ring, hub, ordered)
-    assert rows_of(found) == sorted((n, min(part)) for part in parts for n in part if n != min(part))
+    assert rows_of(found) == sorted(
+        (n, min(part)) for part in parts for n in part if n != min(part)
+    )
 
 
 def _edit_distance(left: str, right: str) -> int:
@@ -128,7 +138,9 @@ def _edit_distance(left: str, right: str) -> int:
 @pytest.mark.parametrize("limit", [0, 1, 3])
 def test_near_matches_miss_no_pair(spark, chance, limit):
     def texts() -> list[tuple]:
-        words = ("".join(chance.choices("abé\N{HOSPITAL}", k=chance.randrange(12))) for _ in range(250))
+        words = (
+            "".join(chance.choices("abé\N{HOSPITAL}", k=chance.randrange(12))) for _ in range(250)
+        )
         return [(chance.randrange(2), word) for word in words]
 
     left, right = texts(), texts()
@@ -167,7 +179,9 @@ def test_no_cluster_is_empty(spark, distinct_points):
 def test_samples_are_exact_in_size_repeatable_and_even(spark):
     rows = spark.range(8003).selectExpr("id div 40 AS g", "id % 40 AS line")
     drawn = rows_of(sample_per_group(rows, ["g"], ["line"], 10, seed=1))
-    assert Counter((g, size) for g, _, size in drawn) == {(g, 40): 10 for g in range(200)} | {(200, 3): 3}
+    assert Counter((g, size) for g, _, size in drawn) == {(g, 40): 10 for g in range(200)} | {
+        (200, 3): 3
+    }
     assert all(25 < times < 75 for times in Counter(line for _, line, _ in drawn).values())
     assert rows_of(sample_per_group(rows.repartition(5), ["g"], ["line"], 10, seed=1)) == drawn
     assert rows_of(sample_per_group(rows, ["g"], ["line"], 10, seed=2)) != drawn

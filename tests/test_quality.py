@@ -1,4 +1,4 @@
-"""The checks and profiles that no SQL statement pins down, and those that clean data never trips."""
+"""The checks that no SQL statement pins down, and those that the given data never trips."""
 
 from collections import Counter
 from dataclasses import replace
@@ -25,8 +25,12 @@ def _unsound(spark):
         [hospital("A", name=None, overall_rating=7), hospital("B" * 21, state="PR")],
         {"M": ("Scans", "Imaging")},
     )
-    periods = sample.periods.where("month = 1").withColumns({"quarter": F.lit(0), "month": F.lit(13)})
-    return replace(sample, periods=periods, geography=frame(spark, [("TX", "south")], GEOGRAPHY.schema))
+    periods = sample.periods.where("month = 1").withColumns(
+        {"quarter": F.lit(0), "month": F.lit(13)}
+    )
+    return replace(
+        sample, periods=periods, geography=frame(spark, [("TX", "south")], GEOGRAPHY.schema)
+    )
 
 
 def test_every_kind_of_violation_is_listed(spark):
@@ -82,7 +86,9 @@ def test_frequent_facilities_are_found_among_more_ids_than_the_sketch_holds(spar
     ids = [key for key, size in sizes.items() for _ in range(size)]
     ids += [f"H{number}" for number in range(60000 - len(ids))] + ["N/A"] * 5000
     landed = extracts(spark, timely_care=[raw_result(key) for key in ids])
-    found = rows_of(profiling.frequent_facilities(landed), "facility_id", "source_rows", "approx_rows")
+    found = rows_of(
+        profiling.frequent_facilities(landed), "facility_id", "source_rows", "approx_rows"
+    )
     assert [row[:2] for row in found] == [("", 60000), ("flood", 60000), ("just-frequent", 60000)]
     assert all(abs(row[2] - size) <= 300 for row, size in zip(found, (1200, 20000, 600)))
 

@@ -29,7 +29,9 @@ def test_the_first_valid_hospital_row_wins(spark):
         raw_hospital(state="AL", facility_name="A"),
     ]
     built = release(spark, hospital_general=records)
-    assert rows_of(built.hospitals.dimension(), "facility_id", "name", "state") == [("H1", "Z", "AL")]
+    assert rows_of(built.hospitals.dimension(), "facility_id", "name", "state") == [
+        ("H1", "Z", "AL")
+    ]
     assert ("hospital_general", 3, 1, 1, 1) in rows_of(built.audit())
 
 
@@ -90,7 +92,10 @@ def test_dimensions_include_members_seen_only_on_rejects(spark):
 
 def test_columns_are_chosen_per_file_and_not_per_row(spark):
     record = raw_result(
-        hcahps_answer_percent="Not Applicable", patient_survey_star_rating="4", sample="250", footnote="5"
+        hcahps_answer_percent="Not Applicable",
+        patient_survey_star_rating="4",
+        sample="250",
+        footnote="5",
     )
     landed = extracts(spark, patient_experience=[_without(record, "score")])
     assert rows_of(conform.measure_rows(landed), "score", "sample_size") == [(None, 5)]

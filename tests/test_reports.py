@@ -130,7 +130,11 @@ def test_a_category_slicer_removes_facts_but_no_hospital(spark):
 
 @pytest.mark.parametrize(
     "report",
-    [overview.state_benchmark, drillthrough.hospital_by_category, drillthrough.hospital_measure_detail],
+    [
+        overview.state_benchmark,
+        drillthrough.hospital_by_category,
+        drillthrough.hospital_measure_detail,
+    ],
 )
 def test_benchmarks_follow_time_slicers_but_ignore_hospital_slicers(spark, report):
     sample = warehouse(spark, _scores("WAIT", A=[10, 500], B=[30, 900]))
@@ -142,7 +146,9 @@ def test_benchmarks_follow_time_slicers_but_ignore_hospital_slicers(spark, repor
 def test_all_results_of_a_constant_measure_are_at_the_benchmark(spark):
     sample = warehouse(spark, _scores("WAIT", A=[0.1] * 7, B=[0.1, None]))
     detail = drillthrough.hospital_measure_detail(sample)
-    assert set(rows_of(detail, "diff_from_national", "benchmark_flag")) == {(0.0, "At"), (None, None)}
+    assert set(rows_of(detail, "diff_from_national", "benchmark_flag")) == {
+        (0.0, "At"), (None, None)
+    }
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, final_plan, settings
 from wardlight.analytics import distributions
-from wardlight.jobs import analytics, build, build_sql, reports
+from wardlight.jobs import analytics, build, build_sql, files, reports
 from wardlight.jobs.inputs import read_release
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from wardlight.reports import drillthrough, publishing
@@ -56,7 +56,9 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
 )
 def test_row_level_joins_split_a_hot_key(spark, small_folder, report):
     stored = read_warehouse(spark, small_folder)
-    hot = stored.facts.where("score IS NOT NULL").select("facility_id", "measure_id", "score").first()
+    hot = stored.facts.where("score IS NOT NULL").select(
+        "facility_id", "measure_id", "score"
+    ).first()
     skewed = replace(stored, facts=_crowd(stored.facts, "fact_id", **hot.asDict()))
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(report(skewed))
@@ -108,3 +110,14 @@ def test_reports_scan_the_facts_once_and_only_the_columns_they_need(spark, small
     (columns,) = set(re.findall(r"FileScan parquet \[([^]]*\bscore#[^]]*)\]", plan))
     assert len(re.findall(r"FileScan parquet \[[^]]*\bscore#", plan)) == 1
     assert set(re.findall(r"(\w+)#", columns)) <= {"facility_id", "measure_id", "date_key", "score"}
+
+
+@pytest.mark.parametrize(
+    "job", [build.build_dim_hospital, build.fact_validated, files.delivery_audit]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(
+    spark, small_folder, job, capsys
+):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(spark, small_folder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

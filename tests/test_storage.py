@@ -20,7 +20,7 @@ from wardlight.sources.warehouse_store import open_warehouse, publish_tables
 @pytest.fixture
 def sample(spark):
     hospitals = [
-        hospital("007", name="Clínica \N{HOSPITAL}" + "\N{HOSPITAL}" * 246, emergency_services=True),
+        hospital("007", name="Clínica " + "\N{HOSPITAL}" * 247, emergency_services=True),
         hospital("008", zip="01234", overall_rating=4),
     ]
     facts = [fact("007", "WAIT", "1.2345", compared_to_national="Ahead"), fact("008", "LIKE", None)]
@@ -39,7 +39,9 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, tmp_path
 
     first.publish({"a": files})
     latest = Snapshot.latest(spark, str(tmp_path))
-    assert [first.read("a").count(), latest.read("a").count(), latest.read("b").count()] == [1, 3, 1]
+    assert [first.read("a").count(), latest.read("a").count(), latest.read("b").count()] == [
+        1, 3, 1
+    ]
 
 
 def test_the_second_of_two_rival_writers_fails(spark, tmp_path):

@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.factories import arrow_table, delivery, fact, hospital, raw_result, text_schema, warehouse
+from tests.factories import (
+    arrow_table,
+    delivery,
+    fact,
+    hospital,
+    raw_result,
+    text_schema,
+    warehouse,
+)
 from tests.support import read_csv_folder, rows_of, utc
 from wardlight.model.tables import FACTS
 from wardlight.plans.release import FactScreen
@@ -102,7 +110,12 @@ def test_the_most_recently_published_file_wins(spark, tmp_path, target, crash_an
 
     inbox = Inbox(spark, tmp_path / "inbox", DELIVERY_SCHEMA)
     newest = file(5, utc(2025, 6, 1), ("A", 1), ("A", 2), ("B", 3))
-    inbox.drop(newest, file(9, None, ("C", 4)), delivery(1, "Score\n1"), delivery(2, "", "hospital_general"))
+    inbox.drop(
+        newest,
+        file(9, None, ("C", 4)),
+        delivery(1, "Score\n1"),
+        delivery(2, "", "hospital_general"),
+    )
     ingest.ingest_measure_files(inbox.stream, target).awaitTermination()
 
     older = file(7, utc(1960, 1, 1), ("A", 5), ("C", 6), ("D", "high"))
@@ -111,7 +124,9 @@ def test_the_most_recently_published_file_wins(spark, tmp_path, target, crash_an
 
     facts = ingest.ingested_facts(spark, target)
     assert rows_of(facts, "facility_id", "score") == [("A", 1), ("B", 7), ("C", 6)]
-    for name, delivery_id in (("refused_files", "1"), ("rejected_rows", "7"), ("overlong_records", "6")):
+    for name, delivery_id in (
+        ("refused_files", "1"), ("rejected_rows", "7"), ("overlong_records", "6")
+    ):
         (reject,) = read_csv_folder(tmp_path / "target" / "rejects" / name)
         assert reject["delivery_id"] == delivery_id
 
@@ -132,7 +147,9 @@ def test_wait_figures_count_each_fact_once(spark, tmp_path, target, crash_and_re
     assert figures() == [("South", 20010101, 1, 5.0, 5), ("South", 20230101, 2, 20.0, 30)]
 
 
-def test_a_repeated_delivery_is_recognised_after_a_restart(spark, tmp_path, target, crash_and_resume):
+def test_a_repeated_delivery_is_recognised_after_a_restart(
+    spark, tmp_path, target, crash_and_resume
+):
     inbox = Inbox(spark, tmp_path / "inbox", DELIVERY_SCHEMA)
     evening = utc(2025, 1, 1, 23)
     just_in_time = delivery(1, "", published_at=evening, received_at=utc(2025, 1, 8, 23))
@@ -143,4 +160,6 @@ def test_a_repeated_delivery_is_recognised_after_a_restart(spark, tmp_path, targ
     inbox.drop(just_in_time, delivery(3, None, published_at=None))
     crash_and_resume(lambda: monitors.monitor_deliveries(inbox.stream, target))
     figures = target.snapshot(spark).read(monitors.DELIVERY_TABLE)
-    assert [row[1:6] for row in rows_of(figures)] == [(None, 1, 1, 1, 0), (date(2025, 1, 1), 4, 2, 1, 1)]
+    assert [row[1:6] for row in rows_of(figures)] == [
+        (None, 1, 1, 1, 0), (date(2025, 1, 1), 4, 2, 1, 1)
+    ]

@@ -75,7 +75,8 @@ def measure_benchmarks(warehouse: Warehouse) -> DataFrame:
 def _interpolated(share: str) -> str:
     """SQL that reads a quantile off a histogram, between the two scores around its position."""
     position = f"({share}D * (total - 1))"
-    lower, upper = (f"double(max(if(below <= {f}{position}, score, NULL)))" for f in ("floor", "ceil"))
+    lower = f"double(max(if(below <= floor{position}, score, NULL)))"
+    upper = f"double(max(if(below <= ceil{position}, score, NULL)))"
     return f"{lower} + ({position} - floor{position}) * ({upper} - {lower})"
 
 

@@ -34,7 +34,8 @@ class Estimates:
 
 
 def _clipped(value: str, low: int, high: int) -> str:
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    """SQL that keeps a value within bounds, and a null null."""
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def predict_ratings(warehouse: Warehouse, test_share: float = 0.2, seed: int = 0) -> Estimates:
@@ -44,9 +45,9 @@ def predict_ratings(warehouse: Warehouse, test_share: float = 0.2, seed: int = 0
     'unlabelled'. The errors are root mean squares, and the naive guess is the mean train rating.
     """
     inputs = [_clipped(f"nvl({n}, 0)", -_Z_LIMIT, _Z_LIMIT) for n in (*INDEXES, "quality_index")]
+    indexed = warehouse.hospitals.join(direction_adjusted_index(warehouse), "facility_id", "left")
     hospitals = checkpoint(
-        warehouse.hospitals.join(direction_adjusted_index(warehouse), "facility_id", "left")
-        .selectExpr("facility_id", "overall_rating", f"array({', '.join(inputs)}) AS inputs")
+        indexed.selectExpr("facility_id", "overall_rating", f"array({', '.join(inputs)}) AS inputs")
     )
     labelled = F.col("overall_rating").between(1, 5)
     tested = held_out(hospitals.where(labelled), ["facility_id"], test_share, seed)
@@ -58,7 +59,10 @@ def predict_ratings(warehouse: Warehouse, test_share: float = 0.2, seed: int = 0
     errors = (
         rows.where("split = 'test'")
         .withColumn("naive", train.agg(F.avg("overall_rating")).scalar())
-        .selectExpr(*(f"sqrt(avg(pow({g} - overall_rating, 2)))" for g in ("predicted_rating", "naive")))
+        .selectExpr(
+            "sqrt(avg(pow(predicted_rating - overall_rating, 2)))",
+            "sqrt(avg(pow(naive - overall_rating, 2)))",
+        )
         .first()
     )
     log.info("Rating error on test hospitals: %s; of the mean train rating: %s", *errors)
@@ -91,7 +95,8 @@ def estimate_scores(
     than the `max_modelled_measures` most reported ones.
     """
     values = measure_values(warehouse)
-    pairs = values.withColumn("tested", held_out(values, values.columns[:2], test_share, seed))
+    tested = held_out(values, ["facility_id", "measure_id"], test_share, seed)
+    pairs = values.withColumn("tested", tested)
     scales = lookup_table(_train_scales(pairs, max_modelled_measures))
     z_score = _clipped("(value - mean) / spread", -_Z_LIMIT, _Z_LIMIT)
     pairs = pairs.join(scales, "measure_id").withColumn(
@@ -139,8 +144,10 @@ def _train_scales(pairs: DataFrame, max_modelled: int) -> DataFrame:
     scales = checkpoint(scales)
     common = scales.where("spread > 0").orderBy(F.desc("n"), "measure_id").limit(max_modelled)
     typical_mean = scales.agg(F.avg("mean")).scalar()
-    return scales.join(common.selectExpr("measure_id", "true modelled"), "measure_id", "left").select(
-        "measure_id", F.coalesce("mean", typical_mean, F.lit(0.0)).alias("mean"), "spread", "modelled"
+    return (
+        scales.join(common.selectExpr("measure_id", "true AS modelled"), "measure_id", "left")
+        .withColumn("mean", F.coalesce("mean", typical_mean, F.lit(0.0)))
+        .drop("n")
     )
 
 

@@ -25,8 +25,10 @@ def hospital_site_groups(warehouse: Warehouse) -> DataFrame:
     ).dropna()
 
     # Linking each holder of a contact to the first one takes one edge each, not one per pair.
-    holders = contacts.groupBy("contact").agg(F.expr("min(facility_id) first"), F.expr("count(*) n"))
-    shared = lookup_table(holders.where("n > 1").drop("n"))
+    holders = contacts.groupBy("contact").agg(
+        F.min("facility_id").alias("first"), F.count("*").alias("holders")
+    )
+    shared = lookup_table(holders.where("holders > 1").drop("holders"))
     links = connected_components(contacts.join(shared, "contact").select("facility_id", "first"))
     sizes = links.groupBy(F.expr("root AS site_id")).agg(F.expr("count(*) + 1 AS site_size"))
     return (

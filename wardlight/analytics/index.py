@@ -10,7 +10,7 @@ from wardlight.model.layouts import COMPLICATIONS, PATIENT_EXPERIENCE, READMISSI
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import lookup_table
 from wardlight.operators.pairs import pair_sums
-from wardlight.reports.measures import SCORE, scored
+from wardlight.reports.measures import SCORE, named_with, scored
 from wardlight.session import run_together
 from wardlight.sources.scratch import checkpoint
 
@@ -52,8 +52,7 @@ def direction_adjusted_index(
     A measure on which all hospitals have the same value says nothing and is left out.
     """
     values = measure_values(warehouse)
-    named_low = F.exists(F.lit(list(lower_is_better)), lambda w: F.lower("measure_name").contains(w))
-    turned = F.col("category").isin(*LOWER_IS_BETTER_CATEGORIES) | named_low
+    turned = F.col("category").isin(*LOWER_IS_BETTER_CATEGORIES) | named_with(lower_is_better)
     scales = (
         values.groupBy("measure_id")
         .agg(F.avg("value").alias("mean"), spread("value").alias("spread"))
@@ -107,7 +106,8 @@ def mix_adjusted_composite(warehouse: Warehouse, iterations: int = 10) -> DataFr
     hospital = Window.partitionBy("facility_id")
     cells = checkpoint(
         _pair_totals(warehouse)
-        .selectExpr("facility_id", "measure_id", f"{SCORE.count} n", f"double({SCORE.sum}) total")
+        .withColumns({"n": F.col(SCORE.count), "total": SCORE.value() * F.col(SCORE.count)})
+        .select("facility_id", "measure_id", "n", "total")
         .withColumn("fact_count", F.sum("n").over(hospital))
         .withColumn("composite_score", F.sum("total").over(hospital) / F.col("fact_count"))
     )

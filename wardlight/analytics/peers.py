@@ -13,7 +13,7 @@ from wardlight.sources.scratch import checkpoint
 def _profiles(warehouse: Warehouse) -> DataFrame:
     """A checkpoint of the hospitals that have all four category indexes, with them as a `point`."""
     complete = direction_adjusted_index(warehouse).dropna(subset=list(INDEXES))
-    return checkpoint(complete.select("facility_id", *INDEXES)).withColumn("point", F.array(*INDEXES))
+    return checkpoint(complete.drop("quality_index")).withColumn("point", F.array(*INDEXES))
 
 
 def similar_hospitals(warehouse: Warehouse, count: int = 5) -> DataFrame:

@@ -87,12 +87,17 @@ def whole_digits(number: Column) -> Column:
 
 def read_count(cell: Column) -> Column:
     """The whole cell as a 32-bit integer: '12', '12.0' and '1e3' are; '12.5' and '1,234' aren't."""
-    value = F.regexp_extract(cell, _whole_cell(f"({_NUMBER})"), 1)
-    value = F.nullif(value, F.lit("")).try_cast("double")
-    # A double loses a fraction that lies far behind the leading digit, or that underflows.
-    is_whole = (value % 1 == 0) & (value != 0) & ~cell.rlike(_TOO_MANY_DIGITS)
-    usual = F.when(cell.rlike(_USUAL_COUNT), cell.try_cast("int"))
-    return usual.when(~cell.rlike(_NONZERO_DIGIT) | is_whole, value.try_cast("int"))
+
+    def if_whole(value: Column) -> Column:
+        # A double loses a fraction that lies far behind the leading digit, or that underflows.
+        is_whole = (value % 1 == 0) & (value != 0) & ~cell.rlike(_TOO_MANY_DIGITS)
+        return F.when(is_whole | ~cell.rlike(_NONZERO_DIGIT), value.try_cast("int"))
+
+    number = F.nullif(F.regexp_extract(cell, _whole_cell(f"({_NUMBER})"), 1), F.lit(""))
+    # The lambda parses the number once. It also keeps Spark from fusing all readers of a row into
+    # one generated method, which would be too large for the JVM to compile and twice as slow.
+    any_shape = F.get(F.transform(F.array(number.try_cast("double")), if_whole), 0)
+    return F.when(cell.rlike(_USUAL_COUNT), cell.try_cast("int")).otherwise(any_shape)
 
 
 def read_date(cell: Column) -> Column:

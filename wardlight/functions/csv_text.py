@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!{_BYTE_ORDER_MARK}|\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_OPEN_CELL = r'"(?:[^"]++|"")*+\z'
+_OPEN_RECORD = rf"\A(?:(?!{_OPEN_CELL}){_CELL},)*+{_OPEN_CELL}"
 _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
 
@@ -26,6 +28,11 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open, for the next to continue."""
+    return line.rlike(_OPEN_RECORD)
+
+
 def quoted_cells(record: Column) -> Column:
     """The cells of a record as written, so that callers `unquote` only those they use."""
     any_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -38,6 +45,12 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
+def pick_cells(cells: Column, places: Column) -> Column:
+    """The values of the `quoted_cells` at some places, from 1; null where empty or absent."""
+    picked = F.transform(places, lambda place: F.try_element_at(cells, place))
+    return F.transform(picked, lambda cell: F.when(~cell.isin("", '""'), unquote(cell)))
+
+
 def column_name(header: Column) -> Column:
     """The uniform name of a header cell: 'City/Town' is 'city_town', 'Score (%)' is 'score'."""
     return F.btrim(F.regexp_replace(F.lower(header), _NOT_ALPHANUMERIC, "_"), F.lit("_"))

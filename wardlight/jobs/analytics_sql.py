@@ -1,4 +1,4 @@
-"""What the exact analytics jobs return, in DuckDB SQL. Some compare all pairs: keep inputs small."""
+"""What the exact analytics jobs return, in DuckDB SQL. Some try all pairs, for small inputs."""
 
 from wardlight.jobs.build_sql import WITH_RELEASE
 from wardlight.jobs.fragments_sql import mean, strip

@@ -13,7 +13,9 @@ HOSPITAL_COLUMNS = (
     "facility_id, name, address, city, state, zip, county, phone, type, ownership, "
     "emergency_services, overall_rating"
 )
-IS_EMERGENCY = "category = 'Timely Care' AND regexp_matches(lower(measure_name), 'emergency|ed|wait')"
+IS_EMERGENCY = (
+    "category = 'Timely Care' AND regexp_matches(lower(measure_name), 'emergency|ed|wait')"
+)
 DATE_KEY = "strftime(start_date, '%Y%m%d')::BIGINT"
 SCORE_SUM = "sum(score)::DECIMAL(38,4) AS score_sum"
 
@@ -57,7 +59,8 @@ def date(text: str) -> str:
 
 def flag(text: str) -> str:
     word = f"lower({strip(text)})"
-    return f"CASE WHEN {word} IN ('yes', 'true') THEN true WHEN {word} IN ('no', 'false') THEN false END"
+    return f"""CASE WHEN {word} IN ('yes', 'true') THEN true
+                    WHEN {word} IN ('no', 'false') THEN false END"""
 
 
 def typed_hospitals(cells: str) -> str:

@@ -79,7 +79,11 @@ CATALOG_COLUMNS = " UNION ALL ".join(
         _columns_of("dim_geography", "state_regions", "state region"),
         _columns_of("dim_hospital", "stored_hospitals", "facility_id name state"),
         _columns_of("dim_measure", "stored_measures", "measure_id measure_name category"),
-        _columns_of("dim_time", "stored_periods", "date_key full_date year quarter month month_name"),
-        _columns_of("fact_hospital_measures", "stored_facts", "fact_id facility_id measure_id date_key"),
+        _columns_of(
+            "dim_time", "stored_periods", "date_key full_date year quarter month month_name"
+        ),
+        _columns_of(
+            "fact_hospital_measures", "stored_facts", "fact_id facility_id measure_id date_key"
+        ),
     ]
 )

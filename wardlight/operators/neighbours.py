@@ -30,7 +30,8 @@ def nearest_neighbours(points: DataFrame, count: int, box_size: int = 2048) -> D
     # for the first of them, serves them all. It finds one extra, as it also finds the asker.
     wanted = count + 1
     contenders, seen = measured_checkpoint(
-        top_per_group(points, ["point"], ["id"], wanted, "copy"), rows=F.count("*")
+        top_per_group(points.select("id", "point"), ["point"], ["id"], wanted, "copy"),
+        rows=F.count("*"),
     )
     found = _search(contenders, _sampled_boxes(contenders, seen["rows"], box_size), wanted)
     shortlists = (
@@ -89,7 +90,7 @@ def _search(contenders: DataFrame, boxes: Boxes, wanted: int) -> DataFrame:
         return found.append_column("distance", pa.array(distance))
 
     spot = "id string, point array<double>"
-    placed = contenders.select("id", "point", "copy").mapInArrow(place, f"{spot}, copy int, box long")
+    placed = contenders.mapInArrow(place, f"{spot}, copy int, box long")
     visits = placed.groupBy("box").applyInArrow(plan_visits, f"{spot}, radius double, box long")
     return (
         visits.groupBy("box")

@@ -6,10 +6,11 @@ slices, work within each slice, and carry only one summary row per slice across
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import join_null_safe, lookup_table
+from wardlight.operators.joins import join_null_safe
 from wardlight.sources.scratch import checkpoint, stage
 
 _SLICE = "_slice"
@@ -29,10 +30,15 @@ def number_runs(rows: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
     """
     runs = {f"_run_{index}": column for index, column in enumerate(run)}
     marked = stage(rows.withColumns({**runs, "_serial": F.monotonically_increasing_id()}))
-    sizes = marked.groupBy(*runs).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    before = F.sum("size").over(Window.orderBy(*runs)) - F.col("size")
-    shifts = sizes.select(*runs, (before + 1 - F.col("first")).alias("_shift"))
-    numbered = marked.join(lookup_table(shifts), list(runs))
+
+    # One row per partition or file block, of which Spark already holds a list to schedule them.
+    extents = marked.groupBy(*runs).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    ends = extents.toArrow().sort_by([(column, "ascending") for column in runs])
+    shift = pc.subtract(pc.cumulative_sum(ends["size"]), ends["last"])
+    shifts = rows.sparkSession.createDataFrame(
+        ends.select(list(runs)).append_column("_shift", shift)
+    )
+    numbered = marked.join(F.broadcast(shifts), list(runs))
     return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
 
 

@@ -6,11 +6,17 @@ file's records then pick their cells by those positions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import csv_text
-from wardlight.model.layouts import HOSPITAL_SOURCE, HOSPITAL_TARGETS, MEASURE_TARGETS, SOURCES, Target
+from wardlight.model.layouts import (
+    HOSPITAL_SOURCE,
+    HOSPITAL_TARGETS,
+    MEASURE_TARGETS,
+    SOURCES,
+    Target,
+)
 from wardlight.operators.ordering import with_previous
 from wardlight.plans.conform import type_cells, type_measure_cells
 from wardlight.plans.release import HospitalRows, MeasureRows, Release
@@ -112,43 +118,52 @@ def header_changes(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """One row per record after the header, with its text, its quoted cells and its `surplus`."""
-    return (
-        files.withColumn("width", F.size("header"))
-        .select("*", F.posexplode(csv_text.records("content")).alias("index", "record"))
-        .where("index > 0")
-        .withColumn("cells", csv_text.quoted_cells(F.col("record")))
-        .selectExpr("*", "CAST(index AS bigint) AS record_no", "size(cells) - width AS surplus")
-    )
+def _read_records(files: DataFrame, places: Column) -> DataFrame:
+    """One row per record after the header: its `values` at the places, and its `surplus` of cells.
+
+    Cells are picked before the file is unfolded. Spark would copy that work into every later filter
+    if it came after.
+    """
+
+    def split(record: Column) -> Column:
+        return F.struct(record.alias("text"), csv_text.quoted_cells(record).alias("cells"))
+
+    def read(record: Column, index: Column) -> Column:
+        surplus = F.size(record["cells"]) - F.size("header")
+        return F.struct(
+            index.cast("bigint").alias("record_no"),
+            surplus.alias("surplus"),
+            F.when(surplus > 0, record["text"]).alias(OVERLONG),
+            csv_text.pick_cells(record["cells"], F.col("places")).alias("values"),
+        )
+
+    records = F.transform(F.transform(csv_text.records("content"), split), read)
+    return files.withColumn("places", places).select("*", F.inline(records)).where("record_no > 0")
 
 
 def scan_records(files: DataFrame) -> DataFrame:
     """Every record as text cells: 'ok', 'short' and padded with nulls, or 'long' and unread."""
-    values = F.transform("cells", lambda cell: F.nullif(csv_text.unquote(cell), F.lit("")))
-    padding = F.expr("array_repeat(CAST(NULL AS string), -surplus)")
-    return _split_records(files).select(
+    return _read_records(files, F.expr("sequence(1, greatest(size(header), 1))")).selectExpr(
         *POSITION,
-        F.expr("CASE sign(surplus) WHEN 0 THEN 'ok' WHEN 1 THEN 'long' ELSE 'short' END AS status"),
-        F.when(F.col("surplus") <= 0, F.concat(values, padding)).alias("cells"),
+        "CASE WHEN surplus = 0 THEN 'ok' WHEN surplus < 0 THEN 'short' ELSE 'long' END AS status",
+        "if(surplus > 0, NULL, values) AS cells",
     )
 
 
 def overlong_records(files: DataFrame) -> DataFrame:
     """The text of the records that have more cells than their header."""
-    return _split_records(files).where("surplus > 0").select(*POSITION, "source_key", "record")
+    overlong = _read_records(files, F.array().cast("array<int>")).where("surplus > 0")
+    return overlong.selectExpr(*POSITION, "source_key", f"{OVERLONG} AS record")
 
 
 def _target_cells(files: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    accepted = files.where("status = 'accepted'").withColumn("places", F.col("choices.position"))
-    picked = _split_records(accepted).selectExpr(
+    return _read_records(files.where("status = 'accepted'"), F.col("choices.position")).selectExpr(
         *POSITION,
         "source_key AS source_file",
         "published_at",
-        f"if(surplus > 0, record, NULL) AS {OVERLONG}",
-        *(f"get(cells, places[{index}] - 1) AS {t.name}" for index, t in enumerate(targets)),
+        OVERLONG,
+        *(f"values[{index}] AS {target.name}" for index, target in enumerate(targets)),
     )
-    return picked.withColumns({t.name: csv_text.unquote(F.col(t.name)) for t in targets})
 
 
 def hospital_rows(files: DataFrame, geography: DataFrame) -> HospitalRows:

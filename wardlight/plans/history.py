@@ -61,7 +61,7 @@ def _publish(snapshot: Snapshot, history: DataFrame) -> DataFrame:
 
 
 def rating_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Hospitals per state by their rating in two releases, and 'continuing', 'closed' or 'opened'."""
+    """Per state, the 'continuing', 'closed' and 'opened' hospitals by old and new rating."""
     old = before.selectExpr("facility_id", "state AS old_state", "overall_rating AS old_rating")
     new = after.selectExpr("facility_id", "state AS new_state", "overall_rating AS new_rating")
     status = """CASE WHEN old_state IS NULL THEN 'opened'

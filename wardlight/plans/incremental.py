@@ -1,7 +1,8 @@
 """Bringing a release into published facts without a full refresh.
 
-Each load writes only the periods that it changes and publishes them in one step, so a stop midway
-leaves the old table readable. Running any of them again changes no figure.
+Each load takes validated facts: without ids, and unique in their natural key. It writes only the
+periods that it changes and publishes them in one step, so a stop midway leaves the old table
+readable. Running any of them again changes no figure.
 """
 
 import logging
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.model.tables import FACT_COLUMNS, FACT_VALUES, FACTS
+from wardlight.model.tables import FACT_VALUES, FACTS
 from wardlight.operators.joins import join_null_safe
 from wardlight.sources.scratch import stage
 from wardlight.sources.snapshots import Snapshot
@@ -48,7 +49,8 @@ def backfill_periods(facts: DataFrame, warehouse_dir: str, first_key: int, last_
     """Replace all stored facts in an inclusive range of `date_key` by the given ones in it."""
     snapshot = Snapshot.latest(facts.sparkSession, warehouse_dir)
     stored = snapshot.read(FACTS.name)
-    periods = {key for key in snapshot.tables[FACTS.name].partitions if first_key <= key <= last_key}
+    stored_periods = snapshot.tables[FACTS.name].partitions
+    periods = {key for key in stored_periods if first_key <= key <= last_key}
     in_range = facts.where(F.col("date_key").between(first_key, last_key))
     return _commit(snapshot, stored, in_range, replacing=periods)
 
@@ -88,7 +90,7 @@ def _classify(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Each new fact with the `action` that it calls for, and the stored row's id and score."""
     values = f"struct({', '.join(FACT_VALUES)})"
     before = stored.selectExpr(*FACTS.natural_key, FACTS.key, f"{values} AS stored")
-    return join_null_safe(facts.select(*FACT_COLUMNS), before, FACTS.natural_key, "left").selectExpr(
+    return join_null_safe(facts, before, FACTS.natural_key, "left").selectExpr(
         *FACTS.columns,
         f"""CASE WHEN fact_id IS NULL THEN 'inserted'
                  WHEN stored <=> {values} THEN 'unchanged' ELSE 'updated' END AS action""",

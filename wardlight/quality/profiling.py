@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import cells
-from wardlight.model.layouts import HOSPITAL_SOURCE, HOSPITAL_TARGETS, LINE_NO, MEASURE_TARGETS, Kind
+from wardlight.model.layouts import (
+    HOSPITAL_SOURCE,
+    HOSPITAL_TARGETS,
+    LINE_NO,
+    MEASURE_TARGETS,
+    Kind,
+)
 from wardlight.operators.joins import union_all
 from wardlight.plans import conform
 from wardlight.sources.csv_files import OVERLONG

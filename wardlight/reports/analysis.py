@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.means import compare, exact_mean, to_two_places, total
+from wardlight.functions.means import compare, exact_mean, to_two_places
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.dedup import first_per_key, top_per_group
 from wardlight.operators.joins import overall
@@ -150,12 +150,10 @@ def state_totals(warehouse: Warehouse, *by: str) -> DataFrame:
     return (
         warehouse.hospitals.join(warehouse.geography, "state")
         .join(per_facility, "facility_id", "left")
-        .withColumn("weight", F.expr(f"nvl({RECORDS}, 1)"))
         .groupBy(*by)
         .agg(
             F.count("*").alias("hospital_count"),
-            F.expr(f"sum(overall_rating * weight) AS {RATING.sum}"),
-            total(F.expr("nvl2(overall_rating, weight, 0)")).alias(RATING.count),
+            *RATING.of("overall_rating", weight=f"nvl({RECORDS}, 1)"),
             *measures.rolled_up_totals(),
             F.min("lowest").alias("min_measure_score"),
             F.max("highest").alias("max_measure_score"),

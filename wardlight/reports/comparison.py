@@ -30,7 +30,7 @@ def comparison_matrix(warehouse: Warehouse) -> DataFrame:
 def performance_ranking(warehouse: Warehouse) -> DataFrame:
     """All scored hospitals with their national rank and percentile by composite score."""
     composites = measures.hospital_composites(warehouse).withColumn("scope", F.lit("national"))
-    return with_standing(composites.drop("ownership"), ["scope"], "composite", "facility_id").select(
+    return with_standing(composites, ["scope"], "composite", "facility_id").select(
         "facility_id",
         "hospital_name",
         "state",
@@ -44,9 +44,10 @@ def quality_outliers(warehouse: Warehouse, threshold: float = 2.0) -> DataFrame:
     """The hospitals whose composite lies over `threshold` standard deviations from the mean."""
     composites = measures.hospital_composites(warehouse)
     everyone = overall(composites, mean=F.avg("composite_score"), spread=spread("composite_score"))
+    z_score = F.expr("try_divide(composite_score - everyone.mean, everyone.spread)")
     return (
         composites.withColumn("everyone", everyone)
-        .withColumn("z_score", F.expr("try_divide(composite_score - everyone.mean, everyone.spread)"))
+        .withColumn("z_score", z_score)
         .where(F.abs("z_score") > threshold + _Z_NOISE)
         .withColumn("direction", F.expr("if(z_score > 0, 'High', 'Low')"))
         .select("facility_id", "hospital_name", "state", "composite_score", "z_score", "direction")

@@ -49,7 +49,7 @@ def hospital_measure_detail(warehouse: Warehouse, slicers: Slicers = Slicers())
             "start_date",
             "end_date",
             "score",
-            *measures.against_benchmark(F.col("score")),
+            *measures.against_benchmark(F.col("score"), F.expr("double(score)")),
         )
     )
 
@@ -62,11 +62,5 @@ def hospital_by_category(warehouse: Warehouse, slicers: Slicers = Slicers()) ->
         measures.score_totals(facts, "facility_id", "category")
         .join(slicers.hospitals(warehouse), "facility_id", "semi")
         .join(lookup_table(benchmarks), "category")
-        .select(
-            "facility_id",
-            "category",
-            RECORDS,
-            SCORE.value(),
-            *measures.against_benchmark(SCORE.exact()),
-        )
+        .select("facility_id", "category", RECORDS, *measures.mean_against_benchmark())
     )

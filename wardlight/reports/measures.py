@@ -34,10 +34,14 @@ def in_category(category: str) -> Column:
     return F.col("category") == category
 
 
+def named_with(words: Sequence[str]) -> Column:
+    """Whether a measure's lower-cased name holds any of the words, even inside another word."""
+    return reduce(operator.or_, map(F.lower("measure_name").contains, words), F.lit(False))
+
+
 def is_emergency_measure(keywords: Sequence[str] = EMERGENCY_KEYWORDS) -> Column:
     """Whether a measure counts as an emergency wait. 'ed' also matches 'median' and 'received'."""
-    name = F.lower("measure_name")
-    return in_category(TIMELY_CARE) & reduce(operator.or_, map(name.contains, keywords))
+    return in_category(TIMELY_CARE) & named_with(keywords)
 
 
 def pair_scopes() -> Scopes:
@@ -68,8 +72,9 @@ def score_totals(facts: DataFrame, *by: str) -> DataFrame:
 def scoped_totals(warehouse: Warehouse, scopes: Scopes, *by: str) -> DataFrame:
     """`score_totals` of all facts, and in the same pass the totals of each scoped mean."""
     flags = [condition.alias(f"in_{mean.name}") for mean, condition in scopes.items()]
-    facts = warehouse.facts.join(warehouse.measures.select("measure_id", *flags), "measure_id", "left")
-    parts = [part for m in scopes for part in m.of(F.expr(f"if(in_{m.name}, score, NULL)"))]
+    flagged = warehouse.measures.select("measure_id", *flags)
+    facts = warehouse.facts.join(flagged, "measure_id", "left")
+    parts = [part for mean in scopes for part in mean.of("score", weight=f"int(in_{mean.name})")]
     return facts.groupBy(*by).agg(F.count("*").alias(RECORDS), *SCORE.of("score"), *parts)
 
 
@@ -103,7 +108,9 @@ def hospital_composites(warehouse: Warehouse) -> DataFrame:
 def hospital_pair_means(warehouse: Warehouse) -> DataFrame:
     """Hospitals with their exact `experience` and `readmission` means; either may be null."""
     means = scoped_totals(warehouse, pair_scopes(), "facility_id").select(
-        "facility_id", EXPERIENCE.exact().alias("experience"), READMISSION.exact().alias("readmission")
+        "facility_id",
+        EXPERIENCE.exact().alias("experience"),
+        READMISSION.exact().alias("readmission"),
     )
     return means.join(warehouse.hospitals, "facility_id")
 
@@ -115,12 +122,18 @@ def as_benchmark(totals: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def against_benchmark(exact: Column) -> list[Column]:
+def against_benchmark(exact: Column, as_double: Column) -> list[Column]:
     """The national mean, a value's difference from it, and 'Above', 'Below' or 'At'."""
-    national = F.col("national")
+    national, national_double = F.col("national"), F.col("national_avg_score")
+    difference = F.when(exact == national, 0.0).otherwise(as_double - national_double)
     flag = F.when(exact > national, "Above").when(exact < national, "Below")
     return [
-        F.col("national_avg_score"),
-        (exact.cast("double") - F.col("national_avg_score")).alias("diff_from_national"),
+        national_double,
+        difference.alias("diff_from_national"),
         flag.when(exact == national, "At").alias("benchmark_flag"),
     ]
+
+
+def mean_against_benchmark() -> list[Column]:
+    """The mean `SCORE` of a group, and how it stands `against_benchmark`."""
+    return [SCORE.value(), *against_benchmark(SCORE.exact(), SCORE.value())]

@@ -41,7 +41,9 @@ def state_quality_map(warehouse: Warehouse) -> DataFrame:
     return (
         measures.hospital_totals(warehouse)
         .groupBy("state")
-        .agg(F.count("*").alias("total_hospitals"), *RATING.of("overall_rating"), *SCORE.rolled_up())
+        .agg(
+            F.count("*").alias("total_hospitals"), *RATING.of("overall_rating"), *SCORE.rolled_up()
+        )
         .select("state", "total_hospitals", RATING.value(), SCORE.value())
     )
 
@@ -73,12 +75,14 @@ def state_benchmark(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataF
         .groupBy("state", "category")
         .agg(F.count("state").alias("chosen_hospitals"), *SCORE.rolled_up())
     )
-    benchmark = measures.as_benchmark(by_state.groupBy("category").agg(*SCORE.rolled_up()), "category")
+    benchmark = measures.as_benchmark(
+        by_state.groupBy("category").agg(*SCORE.rolled_up()), "category"
+    )
     return (
         by_state.where("chosen_hospitals > 0")
         .join(benchmark, "category")
         .withColumn(RECORDS, F.col(SCORE.count))
-        .select("state", "category", RECORDS, SCORE.value(), *measures.against_benchmark(SCORE.exact()))
+        .select("state", "category", RECORDS, *measures.mean_against_benchmark())
     )
 
 
@@ -117,7 +121,12 @@ def slicer_cube(warehouse: Warehouse) -> DataFrame:
             *measures.rolled_up_totals(),
         )
         .select(
-            "grouped_by", *CUBE_SLICERS, RECORDS, SCORE.value(), "reporting_hospitals", RATING.value()
+            "grouped_by",
+            *CUBE_SLICERS,
+            RECORDS,
+            SCORE.value(),
+            "reporting_hospitals",
+            RATING.value(),
         )
     )
 

@@ -47,5 +47,7 @@ class Slicers:
 
     def _chosen(self, members: DataFrame) -> DataFrame:
         columns = members.columns
-        tests = [F.col(c).isin(*values) for c, values in vars(self).items() if values and c in columns]
+        tests = [
+            F.col(c).isin(*values) for c, values in vars(self).items() if values and c in columns
+        ]
         return members.where(reduce(operator.and_, tests)) if tests else members

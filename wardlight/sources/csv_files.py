@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlight.functions.csv_text import normalize_name, quoted_cells
+from wardlight.functions import csv_text
 from wardlight.model.layouts import LINE_NO
-from wardlight.operators.ordering import number_runs
-from wardlight.sources.files import exists
+from wardlight.sources.csv_lines import number_by_file_position, read_records
+from wardlight.sources.files import exists, has_file_over
 
 # Holds the text of a record that has more cells than its header, and null for all other records.
 OVERLONG = "_overlong_record"
@@ -22,47 +23,62 @@ class AmbiguousHeaderError(ValueError):
 
 def normalize_header(cells: Sequence[str | None]) -> list[str]:
     """The uniform column names for a header. A cell without letters or digits is named by place."""
-    names = [normalize_name(cell or "") or f"_c{index}" for index, cell in enumerate(cells)]
+    names = [csv_text.normalize_name(cell or "") or f"_c{n}" for n, cell in enumerate(cells)]
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise AmbiguousHeaderError(f"Several header cells are named {repeated}: {list(cells)}")
     return names
 
 
-def read_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 1 << 30) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under normalised column names.
 
-    `line_no` orders the records: the file's own column of that name, or else the record's position
-    from 1. Short records are padded with nulls and long ones are marked in `OVERLONG`.
+    `line_no` orders the records: it is the file's own column of that name, or else the record's
+    position from 1. Short records are padded with nulls and long ones are marked in `OVERLONG`.
 
-    A file that may have line breaks inside quotes can't be split, so deliver a large extract as a
-    folder of parts, or pass `multi_line=False` if it has none.
+    Files over `max_task_bytes` are split among tasks, even if their cells hold line breaks. Their
+    positions count lines, not records, as closing the gaps would take a shuffle of all the text.
     """
     if not exists(spark, path):
         raise FileNotFoundError(path)
-    dialect = {"escape": '"', "multiLine": multi_line, "columnPruning": False}
-    header = spark.read.options(**dialect).csv(path).first() or ()
+    read = _read_split if has_file_over(spark, path, max_task_bytes) else _read_whole
+    return read(spark, path).withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
+
+
+def _read_whole(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.options(escape='"', multiLine=True, columnNameOfCorruptRecord=OVERLONG)
+    header = reader.csv(path).first() or ()
     names = normalize_header(header)
 
     # Given the header as typed, Spark refuses a part whose columns stand in another order.
-    as_typed = [cell or name for cell, name in zip(header, names)]
-    schema = ", ".join("`{}` string".format(c.replace("`", "``")) for c in [*as_typed, OVERLONG])
-    records = (
-        spark.read.options(**dialect)
-        .csv(
-            path,
-            schema,
-            header=True,
-            enforceSchema=not all(header),
-            columnNameOfCorruptRecord=OVERLONG,
-        )
-        .toDF(*names, OVERLONG)
-    )
+    as_typed = [*(cell or name for cell, name in zip(header, names)), OVERLONG]
+    schema = StructType([StructField(cell, StringType()) for cell in as_typed])
+    rows = reader.csv(path, schema, header=True, enforceSchema=not all(header))
     misfit = F.col(OVERLONG)
-    too_wide = misfit.isNotNull() & (F.size(quoted_cells(misfit)) > len(names))
-    records = records.withColumn(OVERLONG, F.when(too_wide, misfit))
-    if LINE_NO in names:
-        return records.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
-    return number_runs(records, [F.input_file_name(), F.input_file_block_start()], LINE_NO)
+    too_wide = misfit.isNotNull() & (F.size(csv_text.quoted_cells(misfit)) > len(names))
+    rows = rows.toDF(*names, OVERLONG).withColumn(OVERLONG, F.when(too_wide, misfit))
+    return rows if LINE_NO in names else number_by_file_position(rows)
+
+
+def _read_split(spark: SparkSession, path: str) -> DataFrame:
+    records = read_records(spark, path).withColumn("cells", csv_text.quoted_cells(F.col("record")))
+    first = records.orderBy(LINE_NO).limit(1)
+    header_text, header = first.select("record", F.transform("cells", csv_text.unquote)).first()
+    names = normalize_header(header)
+
+    is_header = F.col("record") == header_text
+    if records.where(is_header).count() < len(spark.read.text(path).inputFiles()):
+        raise ValueError(f"The files under {path} don't all have the same header")
+    places = F.sequence(F.lit(1), F.lit(len(names)))
+    columns = {
+        LINE_NO: F.col(LINE_NO),
+        **{name: F.get("values", index) for index, name in enumerate(names)},
+        OVERLONG: F.when(F.size("cells") > len(names), F.col("record")),
+    }
+    return (
+        records.where(~is_header)
+        .withColumn("values", csv_text.pick_cells(F.col("cells"), places))
+        .select(*(column.alias(name) for name, column in columns.items()))
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,0 +1,87 @@
+"""The records of CSV files that are too large to be read by one task each.
+
+Spark's CSV reader can't split a file whose quoted cells may hold line breaks, as a task can't tell
+whether its first line starts inside quotes. Here the file is read as lines, which does split. Each
+line says what it does to that one bit of state, those effects are chained in parallel, and only
+the lines of records that span several are brought together.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from wardlight.functions.csv_text import ends_inside_quotes
+from wardlight.model.layouts import LINE_NO
+from wardlight.operators.joins import lookup_table
+from wardlight.operators.ordering import number_rows, number_runs
+
+
+def number_by_file_position(rows: DataFrame) -> DataFrame:
+    """Add `line_no` to rows fresh from a file scan: their place, by file name and then offset."""
+    return number_runs(rows, [F.input_file_name(), F.input_file_block_start()], LINE_NO)
+
+
+def read_records(spark: SparkSession, path: str, slice_lines: int = 1 << 22) -> DataFrame:
+    """The text of every `record`, headers included, and the `line_no` on which it starts."""
+    lines = number_by_file_position(spark.read.text(path, lineSep="\n"))
+    spanned = lookup_table(_spanned_lines(lines, slice_lines))
+    in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "value")))
+    rejoined = (
+        lines.join(spanned, LINE_NO)
+        .groupBy("first_line")
+        .agg(F.array_join(in_order["value"], "\n"))
+    )
+    return (
+        lines.join(spanned, LINE_NO, "anti")
+        .union(rejoined)
+        .where(~F.col("value").isin("", "\r"))
+        .select(LINE_NO, F.regexp_replace("value", r"\r\z", "").alias("record"))
+    )
+
+
+def _spanned_lines(lines: DataFrame, slice_lines: int) -> DataFrame:
+    """Each `line_no` of a record of several lines, with the record's `first_line`."""
+    text = F.col("value")
+    effects = lines.where(text.contains('"')).select(
+        LINE_NO,
+        F.expr(f"{LINE_NO} div {slice_lines} AS slice"),
+        ends_inside_quotes(text).cast("int").alias("from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).cast("int").alias("from_inside"),
+    )
+    in_slice, across_slices = Window.partitionBy("slice").orderBy(LINE_NO), Window.orderBy("slice")
+    so_far = _chain(effects, in_slice)
+    of_slices = so_far.groupBy("slice").agg(
+        *(F.max_by(effect, LINE_NO).alias(effect) for effect in ("from_outside", "from_inside"))
+    )
+    entries = _chain(of_slices, across_slices).select(
+        "slice", F.lag("from_outside", default=0).over(across_slices).alias("entry")
+    )
+    turns = (
+        so_far.join(entries, "slice")
+        .withColumn("inside", F.expr("if(entry = 1, from_inside, from_outside)"))
+        .withColumn("before", F.coalesce(F.lag("inside").over(in_slice), "entry"))
+        .where("inside <> before")
+    )
+    # The turns alternate: a record's first line, then its last.
+    return (
+        number_rows(turns.select(LINE_NO), [LINE_NO], "turn")
+        .groupBy(F.expr("(turn + 1) div 2"))
+        .agg(F.min(LINE_NO).alias("first_line"), F.max(LINE_NO).alias("last_line"))
+        .selectExpr(f"explode(sequence(first_line, last_line)) AS {LINE_NO}", "first_line")
+    )
+
+
+def _chain(effects: DataFrame, window: WindowSpec) -> DataFrame:
+    """Replace each effect by that of all the window's rows up to it.
+
+    An effect is the state, 1 for inside quotes, that follows `from_outside` and `from_inside`. It
+    either keeps the state, flips it or sets it. So the state is the one last set, flipped as often
+    as there have been flips since.
+    """
+    flips = F.count_if(F.expr("from_outside > from_inside")).over(window)
+    setting = F.expr("if(from_outside = from_inside, from_outside + flips, NULL)")
+    return (
+        effects.withColumn("flips", flips)
+        .withColumn("last_set", F.last(setting, ignorenulls=True).over(window))
+        .withColumn("from_outside", F.expr("(nvl(last_set, 0) + flips) & 1"))
+        .withColumn("from_inside", F.expr("(nvl(last_set, 1) + flips) & 1"))
+    )

@@ -18,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file, or any data file of a folder, has more than `size` bytes."""
+    system, location = locate(spark, path)
+    if system.getContentSummary(location).getLength() <= size:
+        return False
+    return spark.read.format("binaryFile").load(path).where(f"length > {size}").count() > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     system, location = locate(spark, folder)

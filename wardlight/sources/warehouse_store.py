@@ -43,7 +43,8 @@ def write_table(
         fresh = F.monotonically_increasing_id() + first_id
         rows = rows.withColumn(FACTS.key, F.coalesce(given, fresh))
     partition_by = "date_key" if table is FACTS else None
-    return snapshot.write(table.name, rows.select(*table.columns), partition_by), written.get["rows"]
+    files = snapshot.write(table.name, rows.select(*table.columns), partition_by)
+    return files, written.get["rows"]
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[Table, DataFrame]) -> Snapshot:

@@ -37,10 +37,11 @@ def ingest_measure_rows(
         spark = batch.sparkSession
         with work_folder(spark, "batch") as work:
             rows, months = _parse_once(batch, work)
+            valid, invalid = screen.valid(rows), screen.rejects(rows)
             run_together(
                 spark,
-                lambda: merge_facts(target.snapshot(spark), screen.valid(rows), months, order, work),
-                lambda: target.write_rejects(screen.rejects(rows), "rejected_rows", batch_id),
+                lambda: merge_facts(target.snapshot(spark), valid, months, order, work),
+                lambda: target.write_rejects(invalid, "rejected_rows", batch_id),
             )
 
     return target.start(candidates, ingest)
@@ -68,12 +69,13 @@ def ingest_measure_files(deliveries: DataFrame, target: StreamTarget) -> Streami
             staged, months = _parse_once(parsed, work)
             records = MeasureRows(staged, position=delivered.POSITION)
             valid = screen.valid(records.rows).select(*columns)
+            invalid = screen.rejects(records.rows)
             run_together(
                 spark,
                 lambda: merge_facts(target.snapshot(spark), valid, months, order, work),
                 lambda: target.write_rejects(delivered.refusals(files), "refused_files", batch_id),
                 lambda: target.write_rejects(records.overlong(), "overlong_records", batch_id),
-                lambda: target.write_rejects(screen.rejects(records.rows), "rejected_rows", batch_id),
+                lambda: target.write_rejects(invalid, "rejected_rows", batch_id),
             )
 
     return target.start(deliveries.where(delivered.IS_MEASURE_FILE), ingest)
