@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.factories import frame
-from tests.support import settings, utc
+from tests.support import utc
 from wardlight.functions import cells, dates
 from wardlight.model.layouts import Kind
+from wardlight.session import temporary_settings
 
 NO_BREAK, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 
@@ -107,7 +108,7 @@ def _apply(spark, texts, reading) -> dict:
 @pytest.mark.parametrize("kind", Kind, ids=lambda kind: kind.name)
 def test_each_kind_is_read_by_its_rules(spark, kind, ansi):
     expected = {**dict.fromkeys([None, *cells.MISSING_TOKENS]), **READINGS[kind]}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert _apply(spark, expected, cells.read_cell("cell", kind)) == expected
 
 

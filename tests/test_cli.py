@@ -3,8 +3,9 @@
 import pytest
 
 from tests.factories import raw_hospital, raw_result, write_extracts
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from wardlight.cli import main
+from wardlight.session import temporary_settings
 from wardlight.sources.database import SETTINGS_PREFIX, Database, read_database
 from wardlight.sources.snapshots import Snapshot
 
@@ -34,6 +35,10 @@ def test_a_strict_refresh_fails_on_an_unfit_row(home):
     )
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    assert main(["profile", f"--input={tmp_path}"]).startswith("There is no CSV file")
+
+
 def test_a_built_warehouse_passes_its_check(home):
     assert main(["check", *_folders(home, "warehouse")]) is None
 
@@ -62,7 +67,7 @@ def test_the_database_load_needs_settings(spark, home, tmp_path):
     command = ["load-database", *_folders(home, "warehouse")]
     assert SETTINGS_PREFIX in main(command)
     database = Database.embedded(spark, str(tmp_path))
-    with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+    with temporary_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
         assert main(command) is None
     assert read_database(spark, database).facts.count() == 2
 

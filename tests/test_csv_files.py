@@ -8,7 +8,8 @@ from functools import partial
 import pytest
 
 from tests.factories import frame
-from tests.support import read_csv_folder, rows_of, settings
+from tests.support import read_csv_folder, rows_of
+from wardlight.session import temporary_settings
 from wardlight.sources.csv_files import OVERLONG, AmbiguousHeaderError, read_csv, write_csv
 from wardlight.sources.csv_lines import read_records
 
@@ -18,7 +19,7 @@ WHOLE, SPLIT = 1 << 30, 0
 @pytest.fixture(params=[WHOLE, SPLIT], ids=["whole", "split"])
 def read(spark, request):
     """Both ways of reading: a task per file, and a task per hundred bytes of a file."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         yield partial(read_csv, spark, max_task_bytes=request.param)
 
 
@@ -79,6 +80,9 @@ def test_colliding_headers_are_fatal(read, tmp_path):
 
 def test_written_cells_come_back_exactly(spark, read, tmp_path):
     cells = [" padded\t", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "\\", '\\"', "#é", None]
+    chance = random.Random(2)
+    letters = 'a ,"\\\n\r\t#\0\N{BYTE ORDER MARK}\N{HOSPITAL}\N{LINE SEPARATOR}'
+    cells += ["".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(400)]
     rows = [(10 * n, cell, cell) for n, cell in enumerate(cells)]
     write_csv(frame(spark, rows, "line_no bigint, a string, b string"), str(tmp_path / "out"))
     assert rows_of(read(str(tmp_path / "out")), "line_no", "a", "b") == rows
@@ -100,5 +104,5 @@ def test_records_are_found_wherever_the_file_is_split(spark, tmp_path):
         csv.writer(text, lineterminator="\n").writerow(cells)
         expected.append(chance.choice(["", '5" pipe,']) + text.getvalue()[:-1])
     path = _file(tmp_path, "".join(record + chance.choice(["\n", "\r\n\n"]) for record in expected))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert [record for _, record in rows_of(read_records(spark, path, 7))] == expected

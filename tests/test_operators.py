@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.factories import frame
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from wardlight.operators import ordering
 from wardlight.operators.clustering import assign, learn_centres
 from wardlight.operators.components import connected_components
@@ -20,12 +20,13 @@ from wardlight.operators.neighbours import nearest_neighbours
 from wardlight.operators.pairs import pair_sums
 from wardlight.operators.rules import failing, passing
 from wardlight.operators.sampling import held_out, sample_per_group
+from wardlight.session import temporary_settings
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keeps Spark from merging these small inputs into one partition, where all would be easy."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -6,12 +6,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan
 from wardlight.analytics import distributions
 from wardlight.jobs import analytics, build, build_sql, files, reports
 from wardlight.jobs.inputs import read_release
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from wardlight.reports import drillthrough, publishing
+from wardlight.session import temporary_settings
 from wardlight.sources.data_folder import read_warehouse
 from wardlight.sources.scratch import stage
 
@@ -38,7 +39,7 @@ def _crowd(rows, key: str, **hot_values):
 
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
     def plan(limit: int) -> str:
-        with settings(spark, {**AS_IF_HUGE, BROADCAST_LIMIT_SETTING: str(limit)}):
+        with temporary_settings(spark, {**AS_IF_HUGE, BROADCAST_LIMIT_SETTING: str(limit)}):
             names = lookup_table(spark.range(10).selectExpr("id", "repeat('x', 1000) AS name"))
             return final_plan(spark.range(100).join(names, "id"))
 
@@ -60,20 +61,20 @@ def test_row_level_joins_split_a_hot_key(spark, small_folder, report):
         "facility_id", "measure_id", "score"
     ).first()
     skewed = replace(stored, facts=_crowd(stored.facts, "fact_id", **hot.asDict()))
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(report(skewed))
 
 
 def test_the_search_for_rejects_splits_a_hot_facility(spark, small_folder):
     release = read_release(spark, small_folder)
     records = _crowd(release.measures.records, "line_no", facility_id="network")
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         skewed = replace(release, measures=replace(release.measures, records=records))
         assert "skew=true" in final_plan(skewed.fact_rejects())
 
 
 def test_validation_gives_the_same_facts_without_any_broadcast(spark, rough_folder):
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         facts = build.fact_validated(spark, rough_folder)
         assert_matches_sql(facts, rough_folder, build_sql.VALIDATED_FACTS)
         assert "Broadcast" not in final_plan(facts)
@@ -105,7 +106,7 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, small_folder, job):
     ],
 )
 def test_reports_scan_the_facts_once_and_only_the_columns_they_need(spark, small_folder, job):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(job(spark, small_folder))
     (columns,) = set(re.findall(r"FileScan parquet \[([^]]*\bscore#[^]]*)\]", plan))
     assert len(re.findall(r"FileScan parquet \[[^]]*\bscore#", plan)) == 1
@@ -118,6 +119,6 @@ def test_reports_scan_the_facts_once_and_only_the_columns_they_need(spark, small
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(
     spark, small_folder, job, capsys
 ):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         job(spark, small_folder).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.factories import fact, hospital, warehouse
-from tests.support import rows_of, settings, table_rows
-from wardlight.model.tables import FACTS, HOSPITALS, TABLES
+from tests.support import rows_of, table_rows
+from wardlight.model.tables import DIMENSIONS, FACTS, HOSPITALS, TABLES
+from wardlight.session import temporary_settings
 from wardlight.sources import catalog, database, scratch
 from wardlight.sources.data_folder import read_warehouse
 from wardlight.sources.database import Database, load_database, read_database
@@ -101,6 +102,29 @@ def test_a_database_load_replaces_the_earlier_one_and_keeps_every_value(spark, s
     assert _contents(read_database(spark, target)) == _contents(sample)
 
 
+def test_a_database_may_enforce_foreign_keys_and_number_the_facts(spark, sample, tmp_path):
+    target = Database.embedded(spark, str(tmp_path))
+    load_database(warehouse(spark), target)
+    changes = [f"{table.name} ALTER {table.key!r} NOT NULL" for table in DIMENSIONS]
+    changes += [f"{table.name} ADD PRIMARY KEY ({table.key!r})" for table in DIMENSIONS]
+    changes += [
+        f"{table.name} ADD FOREIGN KEY ({link.column!r}) REFERENCES {link.parent.name}"
+        for table in TABLES
+        for link in table.foreign_keys
+    ]
+    changes.append(f"{FACTS.name} DROP 'fact_id'")
+    changes.append(f"{FACTS.name} ADD 'fact_id' BIGINT GENERATED ALWAYS AS IDENTITY")
+    with database._connect(spark, target) as connection:
+        for change in changes:
+            connection.createStatement().execute("ALTER TABLE " + change.replace("'", '"'))
+
+    for _ in range(2):
+        load_database(sample, target, send_fact_ids=False)
+    loaded = read_database(spark, target).facts
+    assert rows_of(loaded.drop("fact_id")) == rows_of(sample.facts.drop("fact_id"))
+    assert rows_of(loaded, "fact_id") == [(3,), (4,)]
+
+
 def test_a_database_load_recovers_from_rows_inserted_twice(spark, sample, tmp_path, monkeypatch):
     insert, repeats = database._insert, [FACTS]
 
@@ -120,7 +144,9 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert Database.configured(spark) is None
     # The address and the password are made up for the test.
     given = {"url": "jdbc:postgresql://db.example/quality", "password": "made-up"}
-    with settings(spark, {database.SETTINGS_PREFIX + key: value for key, value in given.items()}):
+    with temporary_settings(
+        spark, {database.SETTINGS_PREFIX + key: value for key, value in given.items()}
+    ):
         target = Database.configured(spark)
     assert target.jdbc_options == {**given, "batchsize": "500", "numPartitions": "8"}
     assert "made-up" not in repr(target)

@@ -136,7 +136,7 @@ def test_wait_figures_count_each_fact_once(spark, tmp_path, target, crash_and_re
     live = replace(warehouse(spark, hospitals=[hospital("A")]), facts=inbox.stream)
 
     def figures() -> list[tuple]:
-        return rows_of(target.snapshot(spark).read(monitors.ER_WAIT_TABLE))
+        return rows_of(monitors.er_wait_figures(spark, target))
 
     inbox.drop(fact("A", "WAIT", 10), fact("A", "LIKE", 99), fact("ghost", "WAIT", 99))
     monitors.monitor_er_wait(live, target).awaitTermination()
@@ -159,7 +159,7 @@ def test_a_repeated_delivery_is_recognised_after_a_restart(
 
     inbox.drop(just_in_time, delivery(3, None, published_at=None))
     crash_and_resume(lambda: monitors.monitor_deliveries(inbox.stream, target))
-    figures = target.snapshot(spark).read(monitors.DELIVERY_TABLE)
+    figures = monitors.delivery_figures(spark, target)
     assert [row[1:6] for row in rows_of(figures)] == [
         (None, 1, 1, 1, 0), (date(2025, 1, 1), 4, 2, 1, 1)
     ]

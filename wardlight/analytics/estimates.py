@@ -50,7 +50,7 @@ def predict_ratings(warehouse: Warehouse, test_share: float = 0.2, seed: int = 0
         indexed.selectExpr("facility_id", "overall_rating", f"array({', '.join(inputs)}) AS inputs")
     )
     labelled = F.col("overall_rating").between(1, 5)
-    tested = held_out(hospitals.where(labelled), ["facility_id"], test_share, seed)
+    tested = held_out(warehouse.hospitals, ["facility_id"], test_share, seed)
     split = F.when(labelled & tested, "test").when(labelled, "train").otherwise("unlabelled")
     hospitals = hospitals.withColumn("split", split)
 

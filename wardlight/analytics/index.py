@@ -26,6 +26,8 @@ INDEXES = tuple(INDEX_OF_CATEGORY.values())
 LOWER_IS_BETTER_CATEGORIES = (COMPLICATIONS, READMISSIONS)
 LOWER_IS_BETTER_WORDS = ("minutes", "wait", "seldom")
 
+_STEPS_PER_PLAN = 10
+
 
 def _pair_totals(warehouse: Warehouse) -> DataFrame:
     """The score totals of each known hospital on each known measure, over all periods."""
@@ -147,7 +149,9 @@ def _measure_levels(cells: DataFrame, iterations: int) -> DataFrame:
         lambda: checkpoint(terms),
         lambda: checkpoint(per_measure.select("measure_id", "level")),
     )
-    for _ in range(iterations - 1):
+    for step in range(1, iterations):
+        if step % _STEPS_PER_PLAN == 0:
+            levels = checkpoint(levels)
         levels = (
             terms.join(levels, "measure_id")
             .groupBy("target", "facts", "excess")

@@ -69,7 +69,7 @@ def reporting_gaps(warehouse: Warehouse) -> DataFrame:
 def latest_score_change(warehouse: Warehouse) -> DataFrame:
     """Each hospital's latest score on each measure, and its change since the score before."""
     dated = scored(warehouse.facts).where("start_date IS NOT NULL")
-    newest_first = [F.desc("start_date"), F.desc("end_date")]
+    newest_first = [F.desc("start_date"), F.desc("end_date"), F.desc("score")]
     last_two = (
         top_per_group(dated, _SERIES, newest_first, 2)
         .groupBy(*_SERIES)

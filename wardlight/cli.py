@@ -9,18 +9,35 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.analytics import distributions, identity, index, peers, reporting
 from wardlight.jobs import analytics, build, files, loads, merges, quality, reports
+from wardlight.plans.conform import MissingColumnsError
 from wardlight.plans.refresh import read_csv_extracts, refresh_from_csv
 from wardlight.quality.constraints import violations
 from wardlight.quality.profiling import profile_columns
 from wardlight.reports.publishing import ALL_REPORTS, publish_reports
 from wardlight.reports.slicers import Slicers
 from wardlight.session import get_session
+from wardlight.sources.csv_files import AmbiguousHeaderError
 from wardlight.sources.database import SETTINGS_PREFIX, Database, load_database
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.warehouse_store import open_warehouse
 
-REPORTS = {report.__name__: report for report in ALL_REPORTS}
+_ANALYTICS = (
+    distributions.approx_score_quantiles,
+    distributions.measure_benchmarks,
+    distributions.measure_percentile_ranks,
+    identity.hospital_site_groups,
+    index.direction_adjusted_index,
+    index.measure_correlations,
+    index.mix_adjusted_composite,
+    peers.hospital_peer_groups,
+    peers.similar_hospitals,
+    reporting.latest_score_change,
+    reporting.reporting_coverage,
+    reporting.reporting_gaps,
+)
+REPORTS = {report.__name__: report for report in (*ALL_REPORTS, *_ANALYTICS)}
 JOBS = {
     name: job
     for module in (analytics, build, files, loads, merges, quality, reports)
@@ -71,7 +88,8 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> str | None:
     database = Database.configured(spark)
     if database is None:
         return f"Set {SETTINGS_PREFIX}url to the database's JDBC URL"
-    load_database(open_warehouse(spark, args.warehouse), database)
+    warehouse = open_warehouse(spark, args.warehouse)
+    load_database(warehouse, database, send_fact_ids=not args.identity)
     return None
 
 
@@ -117,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
         option, (value_type,) = f"--{field.name.replace('_', '-')}", get_args(field.type)
         report.add_argument(option, type=value_type, action="append", default=[], help="repeatable")
     add(_publish_reports, "warehouse", "reports")
-    add(_load_database, "warehouse")
+    load = add(_load_database, "warehouse")
+    load.add_argument("--identity", action="store_true", help="the database numbers the facts")
     job = add(_job, "data", shows_rows=True)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--output-dir", metavar="FOLDER", help="keep what the job writes")
@@ -129,4 +148,7 @@ def main(argv: Sequence[str] | None = None) -> str | None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or get_session(), args)
+    try:
+        return args.run(SparkSession.getActiveSession() or get_session(), args)
+    except (FileNotFoundError, AmbiguousHeaderError, MissingColumnsError) as error:
+        return str(error)

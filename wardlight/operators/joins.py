@@ -45,7 +45,7 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on like-named columns in which a null matches a null."""
+    """An inner, left or anti join on like-named columns in which a null matches a null."""
     renamed = {column: f"_right_{column}" for column in key}
     same = reduce(operator.and_, (F.equal_null(column, other) for column, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -46,18 +46,15 @@ def merge_versions(history: DataFrame, hospitals: DataFrame, release: int) -> Da
 def start_history(hospitals: DataFrame, release: int, warehouse_dir: str) -> DataFrame:
     """Publish a new history that begins with the given release, and return it."""
     snapshot = Snapshot.latest(hospitals.sparkSession, warehouse_dir)
-    return _publish(snapshot, first_versions(hospitals, release))
+    history = first_versions(hospitals, release)
+    return snapshot.replace_table(HISTORY_TABLE, history).read(HISTORY_TABLE)
 
 
 def record_release(hospitals: DataFrame, release: int, warehouse_dir: str) -> DataFrame:
     """Merge a release into the published history, and return it. Doing so twice adds nothing."""
     snapshot = Snapshot.latest(hospitals.sparkSession, warehouse_dir)
-    return _publish(snapshot, merge_versions(snapshot.read(HISTORY_TABLE), hospitals, release))
-
-
-def _publish(snapshot: Snapshot, history: DataFrame) -> DataFrame:
-    files = snapshot.write(HISTORY_TABLE, history)
-    return snapshot.publish({HISTORY_TABLE: files}).read(HISTORY_TABLE)
+    history = merge_versions(snapshot.read(HISTORY_TABLE), hospitals, release)
+    return snapshot.replace_table(HISTORY_TABLE, history).read(HISTORY_TABLE)
 
 
 def rating_moves(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -112,15 +112,12 @@ def _commit(snapshot: Snapshot, stored: DataFrame, rows: DataFrame, replacing: s
 
 def diff_by_measure(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Per measure, how many stored facts a refresh with `facts` would add, remove and revise."""
-    key = FACTS.natural_key
-    both = stored.selectExpr(*key, "true AS was", "score AS old_score").unionByName(
-        facts.selectExpr(*key, "true AS stays", "score AS new_score"), allowMissingColumns=True
-    )
-    # Each side has a key at most once, so one aggregate lines them up and needs no sort.
-    sides = [F.max(column).alias(column) for column in ("was", "stays", "old_score", "new_score")]
+    # The dates may be null, and within a struct a null equals a null.
+    key = ("facility_id", "measure_id", "struct(start_date, end_date) AS dates")
+    old = stored.selectExpr(*key, "true AS was", "score AS old_score")
+    new = facts.selectExpr(*key, "true AS stays", "score AS new_score")
     return (
-        both.groupBy(*key)
-        .agg(*sides)
+        old.join(new, ["facility_id", "measure_id", "dates"], "full")
         .groupBy("measure_id")
         .agg(
             F.expr("count_if(was IS NULL) AS added"),

@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and a way to overlap independent actions."""
+"""The Spark session: its settings, and a way to overlap independent actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,22 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlight").config(map=options).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -16,6 +16,9 @@ from wardlight.sources.files import exists, has_file_over
 OVERLONG = "_overlong_record"
 LIST_SEPARATOR = ";"
 
+# A quote is escaped by doubling it; by default Spark gives backslashes and NULs a meaning too.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class AmbiguousHeaderError(ValueError):
     """Two header cells give the same column name."""
@@ -39,14 +42,16 @@ def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 1 << 30) -> D
     positions count lines, not records, as closing the gaps would take a shuffle of all the text.
     """
     if not exists(spark, path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no CSV file or folder {path}")
     read = _read_split if has_file_over(spark, path, max_task_bytes) else _read_whole
     return read(spark, path).withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
 
 
 def _read_whole(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(escape='"', multiLine=True, columnNameOfCorruptRecord=OVERLONG)
-    header = reader.csv(path).first() or ()
+    reader = spark.read.options(**_QUOTING, multiLine=True, columnNameOfCorruptRecord=OVERLONG)
+    header = reader.csv(path).first()
+    if header is None:
+        return spark.range(0).toDF(LINE_NO)
     names = normalize_header(header)
 
     # Given the header as typed, Spark refuses a part whose columns stand in another order.
@@ -92,7 +97,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         path,
         mode="overwrite",
         header=True,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **_QUOTING,
     )

@@ -53,20 +53,27 @@ class Database:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url}
 
 
-def load_database(warehouse: Warehouse, database: Database) -> dict[str, int]:
+def load_database(
+    warehouse: Warehouse, database: Database, *, send_fact_ids: bool = True
+) -> dict[str, int]:
     """Replace what the database's five tables hold, creating those it lacks; return row counts.
 
+    Turn `send_fact_ids` off if the database numbers the facts itself, in an identity column.
+
     Each task inserts its rows in one transaction. An executor that is lost just after committing
     makes Spark insert them again, so the counts are checked and such a load is done over.
     """
     expected = {table.name: warehouse[table].count() for table in TABLES}
+    rows = {table: warehouse[table].select(*table.columns) for table in TABLES}
+    if not send_fact_ids:
+        rows[FACTS] = rows[FACTS].drop(FACTS.key)
     with _connect(warehouse.spark, database) as connection:
         for table in TABLES:
-            _insert(warehouse[table].limit(0), table, database)
+            _insert(rows[table].limit(0), table, database)
         for _ in range(_LOAD_ATTEMPTS):
             _empty_tables(connection)
             for table in TABLES:
-                _insert(warehouse[table], table, database)
+                _insert(rows[table], table, database)
             loaded = {
                 table.name: _number(connection, f"SELECT COUNT(*) FROM {table.name}")
                 for table in TABLES
@@ -92,8 +99,9 @@ def read_database(spark: SparkSession, database: Database) -> Warehouse:
 
 
 def _insert(rows: DataFrame, table: Table, database: Database) -> None:
+    """Append rows to a table, which Spark first creates if it is absent."""
     sized = [f"`{f.name}` VARCHAR({2 * f.width})" for f in table.fields if _is_sized(f, database)]
-    writer = rows.select(*table.columns).write.format("jdbc").options(**database.jdbc_options)
+    writer = rows.write.format("jdbc").options(**database.jdbc_options)
     writer.save(mode="append", dbtable=table.name, createTableColumnTypes=", ".join(sized))
 
 

@@ -106,6 +106,10 @@ class Snapshot:
         create_text(self.spark, path, json.dumps(manifest))
         return following
 
+    def replace_table(self, name: str, rows: DataFrame) -> Self:
+        """`write` and `publish` one whole table."""
+        return self.publish({name: self.write(name, rows)})
+
     def unused_folders(self) -> list[str]:
         """Loads that this version doesn't read: superseded, abandoned or still being written."""
         unused = []

@@ -1,8 +1,8 @@
-"""Running figures over a stream, held in Spark's state store and published after each batch."""
+"""Running figures over a stream, published after each batch."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,23 +11,53 @@ from wardlight.model.warehouse import Warehouse
 from wardlight.reports.measures import ER_WAIT, RECORDS, is_emergency_measure, scored
 from wardlight.streaming.target import StreamTarget
 
-ER_WAIT_TABLE = "er_wait_by_period"
-DELIVERY_TABLE = "daily_deliveries"
+_ER_WAIT_TABLE = "er_wait_by_period"
+_DELIVERY_TABLE = "daily_deliveries"
+_LONGEST = "max_er_wait_score"
+
+
+def er_wait_figures(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """What `monitor_er_wait` has counted so far."""
+    table = target.snapshot(spark).read(_ER_WAIT_TABLE)
+    return table.select("region", "date_key", RECORDS, ER_WAIT.name, _LONGEST)
 
 
 def monitor_er_wait(warehouse: Warehouse, target: StreamTarget) -> StreamingQuery:
-    """Keep the emergency-wait figures of each region and period, for facts that are a stream."""
-    figures = (
-        scored(warehouse.facts)
-        .join(warehouse.measures.where(is_emergency_measure()), "measure_id", "semi")
-        .join(warehouse.hospitals, "facility_id")
-        .join(warehouse.geography, "state")
-        .groupBy("region", "date_key")
-        .agg(*ER_WAIT.of("score"), F.max("score").alias("max_er_wait_score"))
-        .withColumn(RECORDS, F.col(ER_WAIT.count))
-        .select("region", "date_key", RECORDS, ER_WAIT.value(), "max_er_wait_score")
-    )
-    return target.keep_current(figures, ER_WAIT_TABLE)
+    """Keep the emergency-wait figures of each region and period, for facts that are a stream.
+
+    A batch is summed per facility before it meets the hospitals, which a streaming aggregate
+    couldn't do, and is then added to the published totals. Batch n publishes version n + 1, so a
+    replayed batch is recognised and not added twice.
+    """
+    emergency = warehouse.measures.where(is_emergency_measure())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        snapshot = target.snapshot(batch.sparkSession)
+        if snapshot.version > batch_id:
+            return
+        totals = (
+            batch.join(emergency, "measure_id", "semi")
+            .groupBy("facility_id", "date_key")
+            .agg(*ER_WAIT.of("score"), F.max("score").alias(_LONGEST))
+            .join(warehouse.hospitals.select("facility_id", "state"), "facility_id")
+            .join(warehouse.geography, "state")
+        )
+        if _ER_WAIT_TABLE in snapshot.tables:
+            totals = totals.unionByName(snapshot.read(_ER_WAIT_TABLE), allowMissingColumns=True)
+        figures = (
+            totals.groupBy("region", "date_key")
+            .agg(*ER_WAIT.rolled_up(), F.max(_LONGEST).alias(_LONGEST))
+            .select("*", F.col(ER_WAIT.count).alias(RECORDS), ER_WAIT.value())
+        )
+        snapshot.replace_table(_ER_WAIT_TABLE, figures)
+
+    facts = scored(warehouse.facts).select("facility_id", "measure_id", "date_key", "score")
+    return target.start(facts, add)
+
+
+def delivery_figures(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """What `monitor_deliveries` has counted so far."""
+    return target.snapshot(spark).read(_DELIVERY_TABLE)
 
 
 def monitor_deliveries(
@@ -59,4 +89,8 @@ def monitor_deliveries(
             F.expr("max(received_at) AS last_received_at"),
         )
     )
-    return target.keep_current(figures, DELIVERY_TABLE)
+
+    def publish(all_figures: DataFrame, batch_id: int) -> None:
+        target.snapshot(all_figures.sparkSession).replace_table(_DELIVERY_TABLE, all_figures)
+
+    return target.start(figures, publish, "complete")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardlight.session import temporary_settings
 from wardlight.sources.csv_files import write_csv
 from wardlight.sources.snapshots import Snapshot
 
@@ -25,10 +26,12 @@ class StreamTarget:
 
     A query started on a folder that was used before resumes from its progress. With an `interval`,
     such as '5 minutes', it runs until stopped; without, it ends when it has caught up.
+    `partitions` sizes its state and shuffles, if the session's are meant for much larger jobs.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def snapshot(self, spark: SparkSession) -> Snapshot:
         """The stream's tables after its last complete batch."""
@@ -44,13 +47,6 @@ class StreamTarget:
         """Run `on_batch` for each batch. After a stop, it may see the last batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
-
-    def keep_current(self, figures: DataFrame, name: str) -> StreamingQuery:
-        """Publish a streaming aggregate of few groups whole after each batch."""
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            snapshot = self.snapshot(figures.sparkSession)
-            snapshot.publish({name: snapshot.write(name, batch)})
-
-        return self.start(figures, publish, "complete")
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)}
+        with temporary_settings(stream.sparkSession, sizing if self.partitions else {}):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
