@@ -75,5 +75,5 @@ def test_the_database_load_needs_settings(spark, home, tmp_path):
 def test_a_job_keeps_its_output_where_it_is_told(spark, small_folder, tmp_path):
     options = [f"--data={small_folder}", f"--output-dir={tmp_path}"]
     assert main(["job", "hospital_rejects", *options]) is None
-    assert (tmp_path / "rejected_dim_hospital").is_dir()
+    assert (tmp_path / "run-000001" / "rejected_dim_hospital").is_dir()
     assert "--save" in main(["job", "national_kpis", *options])

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import read_csv_folder, rows_of
 from wardlight.session import temporary_settings
 from wardlight.sources.csv_files import OVERLONG, AmbiguousHeaderError, read_csv, write_csv
 from wardlight.sources.csv_lines import read_records
+from wardlight.sources.rejects import current_rejects, publish_rejects, reject_run
 
 WHOLE, SPLIT = 1 << 30, 0
 
@@ -88,12 +90,18 @@ def test_written_cells_come_back_exactly(spark, read, tmp_path):
     assert rows_of(read(str(tmp_path / "out")), "line_no", "a", "b") == rows
 
 
-def test_an_empty_output_replaces_the_previous_one(spark, tmp_path):
+def test_only_a_complete_run_replaces_the_rejects_even_with_none(spark, tmp_path):
+    def current() -> list[dict]:
+        return read_csv_folder(Path(current_rejects(spark, str(tmp_path))))
+
     rows = frame(spark, [("x", ["a", "b"])], "id string, rules array<string>")
-    write_csv(rows, str(tmp_path / "out"))
-    assert read_csv_folder(tmp_path) == [{"id": "x", "rules": "a;b"}]
-    write_csv(rows.limit(0), str(tmp_path / "out"))
-    assert read_csv_folder(tmp_path) == []
+    publish_rejects(spark, str(tmp_path), {"out": rows})
+    with pytest.raises(InterruptedError), reject_run(spark, str(tmp_path)) as folder:
+        write_csv(rows.union(rows), f"{folder}/out")
+        raise InterruptedError
+    assert current() == [{"id": "x", "rules": "a;b"}]
+    publish_rejects(spark, str(tmp_path), {"out": rows.limit(0)})
+    assert current() == []
 
 
 def test_records_are_found_wherever_the_file_is_split(spark, tmp_path):

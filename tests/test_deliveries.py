@@ -80,7 +80,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         ("skipped", 1, 0),
         ("accepted", 0, 0),
     ]
-    refused = deliveries.refusals(deliveries.refuse_unknown_sources(files))
+    refused = deliveries.as_release(files, census_geography(spark)).refused_files
     assert rows_of(refused, "delivery_id", "status")[-1] == (6, "unknown_source")
 
 

@@ -34,7 +34,7 @@ class Estimates:
 
 
 def _clipped(value: str, low: int, high: int) -> str:
-    """SQL that keeps a value within bounds, and a null null."""
+    """SQL that keeps a value within bounds. Unlike `least` and `greatest`, it keeps a null."""
     return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 

@@ -52,7 +52,9 @@ Command = Callable[[SparkSession, argparse.Namespace], str | None]
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Replace the warehouse from a folder of the five CSV extracts."""
     report = refresh_from_csv(spark, args.input, args.rejects, args.warehouse, strict=args.strict)
-    return None if report.published else f"Nothing was published; see {args.rejects}/violations"
+    if not report.published:
+        return f"Nothing was published; see {report.reject_folder}/violations"
+    return None
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:

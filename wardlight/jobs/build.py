@@ -10,9 +10,9 @@ from wardlight.operators.ordering import number_rows
 from wardlight.plans import conform
 from wardlight.plans.quarantine import held_listing, quarantine
 from wardlight.session import run_together
-from wardlight.sources.csv_files import write_csv
 from wardlight.sources.data_folder import read_extract
-from wardlight.sources.scratch import checkpoint, scratch_folder
+from wardlight.sources.rejects import publish_rejects
+from wardlight.sources.scratch import checkpoint, scratch_folder, stage
 
 
 def build_dim_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,26 +58,24 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_rejects(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Write the hospital rows that lack an id, a name or a valid state, with the reason."""
-    rejects = read_hospital_rows(spark, data_dir).rejects()
-    return _set_aside(rejects, output_dir, f"rejected_{HOSPITALS.name}")
+    rejects = checkpoint(read_hospital_rows(spark, data_dir).rejects())
+    output_dir = output_dir or scratch_folder(spark, "rejects")
+    publish_rejects(spark, output_dir, {f"rejected_{HOSPITALS.name}": rejects})
+    return rejects
 
 
 def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Write the measure rows that lack a key, a parent, a date or a score, with the reason."""
-    rejects = read_release(spark, data_dir).fact_rejects()
-    return _set_aside(rejects, output_dir, f"rejected_{FACTS.name}")
+    rejects = stage(read_release(spark, data_dir).fact_rejects())
+    output_dir = output_dir or scratch_folder(spark, "rejects")
+    publish_rejects(spark, output_dir, {f"rejected_{FACTS.name}": rejects})
+    return rejects
 
 
 def constraint_quarantine(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Write the built rows that break a declared constraint, and list their keys and rules."""
-    output_dir = output_dir or scratch_folder(spark, "quarantine")
     held = quarantine(read_release(spark, data_dir).tables()).held
-    writes = [partial(_set_aside, held[t], output_dir, f"quarantined_{t.name}") for t in held]
-    return held_listing(dict(zip(held, run_together(spark, *writes))))
-
-
-def _set_aside(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write rows as CSV and return them with their types, having computed them once."""
-    rows = checkpoint(rows)
-    write_csv(rows, f"{output_dir or scratch_folder(rows.sparkSession, 'rejects')}/{name}")
-    return rows
+    held = dict(zip(held, run_together(spark, *(partial(checkpoint, held[t]) for t in held))))
+    outputs = {f"quarantined_{table.name}": rows for table, rows in held.items()}
+    publish_rejects(spark, output_dir or scratch_folder(spark, "quarantine"), outputs)
+    return held_listing(held)

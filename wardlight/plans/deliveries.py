@@ -178,13 +178,12 @@ def measure_rows(files: DataFrame) -> MeasureRows:
     return MeasureRows(type_measure_cells(cells), position=POSITION)
 
 
-def refuse_unknown_sources(files: DataFrame) -> DataFrame:
-    """Withdraw the acceptance of files whose measures the warehouse has no category for."""
+def as_release(files: DataFrame, geography: DataFrame) -> Release:
+    """The accepted files as one release, in which the earlier delivery of a source comes first.
+
+    Measures need a category, so a file of any other source is refused as an 'unknown_source'.
+    """
     keys = tuple(source.key for source in SOURCES)
     status = f"if(status = 'accepted' AND source_key NOT IN {keys}, 'unknown_source', status)"
-    return files.withColumn("status", F.expr(status))
-
-
-def as_release(files: DataFrame, geography: DataFrame) -> Release:
-    """All accepted files as one release, in which the earlier delivery of a source comes first."""
-    return Release(hospital_rows(files, geography), measure_rows(files))
+    files = files.withColumn("status", F.expr(status))
+    return Release(hospital_rows(files, geography), measure_rows(files), refusals(files))

@@ -184,10 +184,14 @@ class FactScreen:
 
 @dataclass(frozen=True)
 class Release:
-    """One publication: its hospitals and the measure results that refer to them."""
+    """One publication: its hospitals and the measure results that refer to them.
+
+    `refused_files` lists the files that were left out, for a release made of delivered files.
+    """
 
     hospitals: HospitalRows
     measures: MeasureRows
+    refused_files: DataFrame | None = None
 
     @classmethod
     def of_extracts(cls, extracts: Mapping[str, DataFrame], geography: DataFrame) -> Self:

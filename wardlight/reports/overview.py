@@ -1,5 +1,7 @@
 """The national overview page: headline figures, the map, regions and the slicer cube."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,7 +133,7 @@ def slicer_cube(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def kpi_reconciliation(warehouse: Warehouse, tolerance: str = "0.005") -> DataFrame:
+def kpi_reconciliation(warehouse: Warehouse, tolerance: Decimal = Decimal("0.005")) -> DataFrame:
     """Four headline figures beside those of the state summary taken as a whole.
 
     Counts and the mean score differ where rows are orphans. The mean rating also differs because

@@ -10,24 +10,23 @@ from wardlight.model.tables import DIMENSIONS, FACTS, TABLES, Table
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import union_all
 from wardlight.session import run_together
+from wardlight.sources.files import make_folder
 
 # Parquet tables forget NOT NULL, so a required column says so in its comment.
 REQUIRED_COMMENT = "required"
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
     """Drop the five tables of a database, the fact first, and create them empty and typed.
 
-    With a `location`, the tables are external and each gets a new folder under it, so dropping one
-    deletes no file. Without, the catalog manages them.
+    The tables are external, each in a new folder under `location`, so dropping one deletes no file.
     """
-    place = " LOCATION :location" if location else ""
     names = {"database": database, "location": location}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){place}", names)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location", names)
     for table in reversed(TABLES):
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": _name(database, table)})
     for table in TABLES:
-        path = f"{location}/{table.name}-{uuid4().hex[:12]}" if location else None
+        path = make_folder(spark, f"{location}/{table.name}-{uuid4().hex[:12]}")
         spark.catalog.createTable(_name(database, table), path, "parquet", _schema(table))
 
 

@@ -87,7 +87,7 @@ def _read_split(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a folder of headed CSV files in place of the previous ones, even if empty.
+    """Write rows as a new folder of headed CSV files; no rows give a header alone.
 
     A null is an empty cell, the empty string is a quoted one, and a list is joined into one cell.
     """
@@ -95,7 +95,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     flat = rows.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in lists})
     flat.write.csv(
         path,
-        mode="overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

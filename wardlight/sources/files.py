@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, with its parents, and return its full path."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     """Whether a file, or any data file of a folder, has more than `size` bytes."""
     system, location = locate(spark, path)

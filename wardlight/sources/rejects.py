@@ -1,0 +1,54 @@
+"""The rows that a run sets aside, as CSV for people to open.
+
+    <reject_dir>/run-000002/<output>/part-*.csv
+
+The outputs of a run replace those of the run before all at once, when it marks its folder complete,
+even if they hold no rows. Earlier runs are left on disk as a record.
+"""
+
+import logging
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlight.session import run_together
+from wardlight.sources.csv_files import write_csv
+from wardlight.sources.files import create_text, exists, list_names
+
+log = logging.getLogger(__name__)
+
+_RUN = "run-"
+_COMPLETE = "_COMPLETE"
+
+
+@contextmanager
+def reject_run(spark: SparkSession, reject_dir: str) -> Iterator[str]:
+    """Give a new folder for a run's outputs. It becomes the current one if the block succeeds."""
+    earlier = _runs(spark, reject_dir)
+    number = int(earlier[-1].removeprefix(_RUN)) + 1 if earlier else 1
+    folder = f"{reject_dir}/{_RUN}{number:06d}"
+    yield folder
+    create_text(spark, f"{folder}/{_COMPLETE}", "")
+    log.info("What was set aside is in %s", folder)
+
+
+def publish_rejects(spark: SparkSession, reject_dir: str, outputs: Mapping[str, DataFrame]) -> None:
+    """Write named outputs as one run."""
+    with reject_run(spark, reject_dir) as folder:
+        writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in outputs.items()]
+        run_together(spark, *writes)
+
+
+def current_rejects(spark: SparkSession, reject_dir: str) -> str:
+    """The folder of the latest complete run."""
+    for run in reversed(_runs(spark, reject_dir)):
+        if exists(spark, f"{reject_dir}/{run}/{_COMPLETE}"):
+            return f"{reject_dir}/{run}"
+    raise FileNotFoundError(f"No run has left its rejects under {reject_dir}")
+
+
+def _runs(spark: SparkSession, reject_dir: str) -> list[str]:
+    return [name for name in list_names(spark, reject_dir) if re.fullmatch(rf"{_RUN}\d+", name)]

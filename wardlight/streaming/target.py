@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardlight.session import temporary_settings
 from wardlight.sources.csv_files import write_csv
+from wardlight.sources.files import exists, rename
 from wardlight.sources.snapshots import Snapshot
 
 
@@ -38,8 +40,12 @@ class StreamTarget:
         return Snapshot.latest(spark, f"{self.folder}/tables")
 
     def write_rejects(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        """Write one batch's rejects. A replayed batch replaces its own, so each is there once."""
-        write_csv(rows, f"{self.folder}/rejects/{name}/batch={batch_id}")
+        """Write one batch's rejects. They appear whole, and a replayed batch finds them there."""
+        spark, folder = rows.sparkSession, f"{self.folder}/rejects/{name}"
+        draft, final = f"{folder}/_draft-{uuid4().hex}", f"{folder}/batch={batch_id}"
+        if not exists(spark, final):
+            write_csv(rows, draft)
+            rename(spark, draft, final)
 
     def start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
