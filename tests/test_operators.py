@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, pairwise, product
 
@@ -17,7 +18,7 @@ from wardlight.operators.dedup import first_per_key
 from wardlight.operators.edit_distance import near_matches
 from wardlight.operators.joins import dense_grid
 from wardlight.operators.neighbours import nearest_neighbours
-from wardlight.operators.pairs import pair_sums
+from wardlight.operators.pairs import pair_correlations, pair_products
 from wardlight.operators.rules import failing, passing
 from wardlight.operators.sampling import held_out, sample_per_group
 from wardlight.session import temporary_settings
@@ -91,26 +92,28 @@ def test_a_grid_has_every_cell_once_in_one_block_or_many(spark, block_bytes):
     assert rows_of(grid) == list(product(range(5), range(30)))
 
 
-def test_pair_sums_equal_the_sums_over_all_pairs(spark, chance):
+def test_pair_statistics_equal_those_over_all_pairs(spark, chance):
     items = ["a", "B", "é", "\N{HOSPITAL}", "\N{REPLACEMENT CHARACTER}", ""]
     owners = [
         {item: float(chance.randint(-9, 9)) for item in chance.sample(items, chance.randint(1, 5))}
         for _ in range(80)
     ]
+    owners += [{"a": 1e9}, *({"a": float(n), "constant": 0.1, "far": 1e6 - n} for n in range(20))]
     shared = defaultdict(list)
     for values in owners:
         for a, b in combinations_with_replacement(sorted(values), 2):
             shared[a, b].append((values[a], values[b]))
-    expected = []
+    products, correlations = [], []
     for pair, points in sorted(shared.items()):
         xs, ys = zip(*points)
-        products = (math.sumprod(u, v) for u, v in ((xs, xs), (ys, ys), (xs, ys)))
-        extremes = (min(xs), min(ys), max(xs), max(ys))
-        expected.append((*pair, len(points), sum(xs), sum(ys), *products, *extremes))
+        pearson = None if "constant" in pair else statistics.correlation(xs, ys)
+        products.append((*pair, len(points), pytest.approx(math.sumprod(xs, ys), 1e-12, 1e-9)))
+        correlations.append((*pair, len(points), pytest.approx(pearson, abs=1e-9)))
 
     cells = [(n, item, value) for n, values in enumerate(owners) for item, value in values.items()]
     values = frame(spark, cells, "owner int, item string, value double")
-    assert rows_of(pair_sums(values, "owner", "item", "value")) == expected
+    assert rows_of(pair_products(values, "owner", "item", "value")) == products
+    assert rows_of(pair_correlations(values, "owner", "item", "value")) == correlations
 
 
 def test_components_follow_long_chains_rings_and_hubs(spark, chance):

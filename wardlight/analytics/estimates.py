@@ -94,7 +94,7 @@ def estimate_scores(
     measure's train mean. That mean is also the estimate for a measure that is constant, or rarer
     than the `max_modelled_measures` most reported ones.
     """
-    values = measure_values(warehouse)
+    values = checkpoint(measure_values(warehouse))
     tested = held_out(values, ["facility_id", "measure_id"], test_share, seed)
     pairs = values.withColumn("tested", tested)
     scales = lookup_table(_train_scales(pairs, max_modelled_measures))

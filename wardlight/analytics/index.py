@@ -9,7 +9,7 @@ from wardlight.functions.means import spread
 from wardlight.model.layouts import COMPLICATIONS, PATIENT_EXPERIENCE, READMISSIONS, TIMELY_CARE
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import lookup_table
-from wardlight.operators.pairs import pair_sums
+from wardlight.operators.pairs import pair_correlations, pair_products
 from wardlight.reports.measures import SCORE, named_with, scored
 from wardlight.session import run_together
 from wardlight.sources.scratch import checkpoint
@@ -41,9 +41,9 @@ def _pair_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def measure_values(warehouse: Warehouse) -> DataFrame:
-    """A checkpoint of each hospital's `value` on each measure that it reports: its mean score."""
+    """Each hospital's `value` on each measure that it reports: its mean score."""
     totals = _pair_totals(warehouse)
-    return checkpoint(totals.select("facility_id", "measure_id", SCORE.value().alias("value")))
+    return totals.select("facility_id", "measure_id", SCORE.value().alias("value"))
 
 
 def direction_adjusted_index(
@@ -53,7 +53,7 @@ def direction_adjusted_index(
 
     A measure on which all hospitals have the same value says nothing and is left out.
     """
-    values = measure_values(warehouse)
+    values = checkpoint(measure_values(warehouse))
     turned = F.col("category").isin(*LOWER_IS_BETTER_CATEGORIES) | named_with(lower_is_better)
     scales = (
         values.groupBy("measure_id")
@@ -79,23 +79,10 @@ def direction_adjusted_index(
 
 def measure_correlations(warehouse: Warehouse, min_hospitals: int = 30) -> DataFrame:
     """The Pearson correlation of each two measures, over the hospitals that report both."""
-    values = measure_values(warehouse)
-    means = lookup_table(values.groupBy("measure_id").agg(F.avg("value").alias("mean")))
-    # Centring first keeps the sums of squares from swamping a small variance.
-    centred = values.join(means, "measure_id").withColumn("value", F.expr("value - mean"))
-    pearson = """try_divide(
-        count * sum_ab - sum_a * sum_b,
-        sqrt(abs((count * sum_aa - sum_a * sum_a) * (count * sum_bb - sum_b * sum_b))))"""
     return (
-        pair_sums(centred, "facility_id", "measure_id", "value")
+        pair_correlations(measure_values(warehouse), "facility_id", "measure_id", "value")
         .where(f"a < b AND count >= {min_hospitals:d}")
-        .withColumn("r", F.expr(f"if(min_a < max_a AND min_b < max_b, {pearson}, NULL)"))
-        .selectExpr(
-            "a AS measure_a",
-            "b AS measure_b",
-            "count AS hospital_count",
-            "if(abs(r) > 1, sign(r), r) AS correlation",
-        )
+        .toDF("measure_a", "measure_b", "hospital_count", "correlation")
     )
 
 
@@ -139,9 +126,9 @@ def _measure_levels(cells: DataFrame, iterations: int) -> DataFrame:
         F.expr("sum(total - n * composite_score) AS excess"),
         F.expr("sum(total) / sum(n) AS level"),
     )
-    overlaps = pair_sums(cells, "facility_id", "measure_id", F.expr("n / sqrt(fact_count)"))
+    overlaps = pair_products(cells, "facility_id", "measure_id", F.expr("n / sqrt(fact_count)"))
     both_ways = overlaps.selectExpr(
-        "stack(2, a, b, b, a) AS (target, measure_id)", "sum_ab / if(a = b, 2, 1) AS overlap"
+        "stack(2, a, b, b, a) AS (target, measure_id)", "product / if(a = b, 2, 1) AS overlap"
     )
     terms = both_ways.join(per_measure.selectExpr("measure_id target", "facts", "excess"), "target")
     terms, levels = run_together(

@@ -113,7 +113,7 @@ SELECT facility_id, measure_id, len(scores) AS period_count,
        days[-2] AS previous_start_date, scores[-2] AS previous_score,
        (latest_score - previous_score)::DECIMAL(13,4) AS score_change
 FROM (SELECT facility_id, measure_id, list(start_date ORDER BY start_date) AS days,
-             list(score ORDER BY start_date, end_date NULLS FIRST) AS scores
+             list(score ORDER BY start_date, end_date NULLS FIRST, score) AS scores
       FROM stored_facts WHERE score IS NOT NULL AND start_date IS NOT NULL GROUP BY ALL)"""
 
 HOSPITAL_SITE_GROUPS = f"""

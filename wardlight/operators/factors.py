@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from wardlight.operators.pairs import pair_sums
+from wardlight.operators.pairs import pair_products
 
 # Pulls the covariance of items that few owners share towards zero.
 _PRIOR_OWNERS = 10
@@ -32,8 +32,8 @@ class FactorModel(NamedTuple):
 
 def fit_factors(values: DataFrame, owner: str, item: str, value: str, rank: int) -> FactorModel:
     """Learn `rank` factors. The covariance is collected, so the caller must bound the items."""
-    pairs = pair_sums(values, owner, item, value)
-    found = pairs.selectExpr("a", "b", f"sum_ab / (count + {_PRIOR_OWNERS}) AS value").toArrow()
+    pairs = pair_products(values, owner, item, value)
+    found = pairs.selectExpr("a", "b", f"product / (count + {_PRIOR_OWNERS}) AS value").toArrow()
     items = pc.unique(found["a"]).sort()
     a, b = (pc.index_in(found[side], items).to_numpy() for side in "ab")
     covariance = np.zeros((len(items), len(items)))

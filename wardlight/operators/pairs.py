@@ -1,43 +1,63 @@
-"""Sums over the items that occur together, without ever making a row for each co-occurrence."""
+"""Statistics of the items that occur together, without making a row for each co-occurrence.
+
+Both operators take `values` with at most one row per owner and item, where the items are the text
+keys of a dimension. They return one row for each two items `a` <= `b` that some owner has, with the
+`count` of such owners. Thousands of owners at a time are reduced to one row per pair in their task.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_LOWS = ("min_a", "min_b")
-_HIGHS = ("max_a", "max_b")
-_FIGURES = (*_SUMS, *_LOWS, *_HIGHS)
+# For each side its mean, squared deviations and extremes; then the products of both deviations.
+_MOMENTS = (
+    *(f"{moment}_{side}" for side in "ab" for moment in ("mean", "squares", "min", "max")),
+    "products",
+)
+
 
+def pair_products(values: DataFrame, owner: str, item: str, value: Column | str) -> DataFrame:
+    """Each pair's `product`: the sum, over its owners, of one value times the other."""
+    product = F.expr("sum(products + count * mean_a * mean_b) AS product")
+    moments = _batch_moments(values, owner, item, value)
+    return moments.groupBy("a", "b").agg(F.sum("count").alias("count"), product)
 
-def pair_sums(values: DataFrame, owner: str, item: str, value: Column | str) -> DataFrame:
-    """For items `a` <= `b`, figures over the owners that have a value for both.
 
-    `values` has at most one row per owner and item, and the items are the text keys of a dimension.
-    The result has the `count` of owners, the sums of both values, of their squares and of their
-    product (`sum_a`, `sum_aa`, `sum_ab`, ...), and their extremes (`min_a`, `max_b`, ...).
+def pair_correlations(values: DataFrame, owner: str, item: str, value: Column | str) -> DataFrame:
+    """Each pair's Pearson `correlation`; null if a value is the same for all its owners.
 
-    Each batch of owners is reduced to one row per pair of items inside its task. So what is
-    shuffled depends on the number of items, not on the number of owners.
+    Deviations are taken from each batch's own means and then shifted to the overall ones, so large
+    values can't swamp a small variance.
     """
-    cells = values.groupBy(owner).agg(F.collect_list(F.struct(item, value)).alias("cells"))
-    schema = "a string, b string, count bigint, " + ", ".join(f"{n} double" for n in _FIGURES)
+    pair = Window.partitionBy("a", "b")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(F.col("count") * mean).over(pair) / F.sum("count").over(pair)
+
+    varies = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
+    pearson = """sum(products + count * da * db)
+        / sqrt(sum(squares_a + count * da * da) * sum(squares_b + count * db * db))"""
     return (
-        cells.select("cells")
-        .mapInArrow(_reduce_batches, schema)
+        _batch_moments(values, owner, item, value)
+        .withColumns({"da": shift(F.col("mean_a")), "db": shift(F.col("mean_b"))})
         .groupBy("a", "b")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("count", *_SUMS)),
-            *(F.expr(f"min({name}) AS {name}") for name in _LOWS),
-            *(F.expr(f"max({name}) AS {name}") for name in _HIGHS),
+            F.sum("count").alias("count"),
+            F.expr(f"if({varies}, greatest(-1, least(1, {pearson})), NULL) AS correlation"),
         )
     )
 
 
+def _batch_moments(values: DataFrame, owner: str, item: str, value: Column | str) -> DataFrame:
+    cells = values.groupBy(owner).agg(F.collect_list(F.struct(item, value)).alias("cells"))
+    schema = "a string, b string, count bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
+    return cells.select("cells").mapInArrow(_reduce_batches, schema)
+
+
 def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -64,17 +84,21 @@ def _reduce(cells: pa.ListArray) -> pa.RecordBatch:
         by_b = np.argsort(codes[right])
         left, right = left[by_b], right[by_b]
         starts = np.flatnonzero(np.diff(codes[right], prepend=-1))
-        a, b = values[left], values[right]
-        rows.append(
-            (
-                codes[left[starts]],
-                codes[right[starts]],
-                np.diff(starts, append=len(left)),
-                *(np.add.reduceat(terms, starts) for terms in (a, b, a * a, b * b, a * b)),
-                *(np.minimum.reduceat(terms, starts) for terms in (a, b)),
-                *(np.maximum.reduceat(terms, starts) for terms in (a, b)),
-            )
-        )
+        pair = (codes[left[starts]], codes[right[starts]])
+        rows.append((*pair, *_moments(values[left], values[right], starts)))
     first, second, *figures = map(np.concatenate, zip(*rows))
     columns = [items.take(first), items.take(second), *figures]
-    return pa.record_batch(columns, names=["a", "b", "count", *_FIGURES])
+    return pa.record_batch(columns, names=["a", "b", "count", *_MOMENTS])
+
+
+def _moments(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """The count and the `_MOMENTS` of each stretch of two arrays."""
+    counts, products = np.diff(starts, append=len(a)), 1
+    yield counts
+    for side in (a, b):
+        means = np.add.reduceat(side, starts) / counts
+        deviations = side - np.repeat(means, counts)
+        products = products * deviations
+        yield from (means, np.add.reduceat(deviations**2, starts))
+        yield from (np.minimum.reduceat(side, starts), np.maximum.reduceat(side, starts))
+    yield np.add.reduceat(products, starts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.model.tables import FACT_VALUES, FACTS
 from wardlight.operators.joins import join_null_safe
-from wardlight.sources.scratch import stage
+from wardlight.sources.scratch import stage, work_folder
 from wardlight.sources.snapshots import Snapshot
 from wardlight.sources.warehouse_store import write_table
 
@@ -42,7 +42,9 @@ def append_facts(facts: DataFrame, warehouse_dir: str) -> Load:
     snapshot = Snapshot.latest(facts.sparkSession, warehouse_dir)
     stored = snapshot.read(FACTS.name)
     unseen = join_null_safe(facts, stored.select(*FACTS.natural_key), FACTS.natural_key, "anti")
-    return _commit(snapshot, stored, unseen, replacing=set())
+    # The write reads its rows twice, once to sample them, and the join is too costly to repeat.
+    with work_folder(snapshot.spark, "append") as work:
+        return _commit(snapshot, stored, stage(unseen, f"{work}/unseen"), replacing=set())
 
 
 def backfill_periods(facts: DataFrame, warehouse_dir: str, first_key: int, last_key: int) -> Load:
