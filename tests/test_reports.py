@@ -124,8 +124,10 @@ def test_a_category_slicer_removes_facts_but_no_hospital(spark):
     hospitals = [hospital("A"), hospital("B"), hospital("C", state="CA"), hospital("D", state="OH")]
     facts = _scores("WAIT", A=[10], C=[30], D=[99]) + _scores("LIKE", B=[80])
     slicers = Slicers(state=["TX", "CA"], category=[TIMELY_CARE])
-    figures = overview.headline_figures(slicers.apply(warehouse(spark, facts, hospitals))).first()
+    sample = warehouse(spark, facts, hospitals)
+    figures = overview.headline_figures(slicers.apply(sample)).first()
     assert figures[:4] == (3, None, 2, 20.0)
+    assert overview.headline_figures(sample, slicers).first() == figures
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from wardlight.analytics import distributions
 from wardlight.jobs import analytics, build, build_sql, files, reports
 from wardlight.jobs.inputs import read_release
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
+from wardlight.plans.release import Release
 from wardlight.reports import drillthrough, publishing
 from wardlight.session import temporary_settings
 from wardlight.sources.data_folder import read_warehouse
@@ -21,6 +22,7 @@ AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
@@ -57,20 +59,22 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
 )
 def test_row_level_joins_split_a_hot_key(spark, small_folder, report):
     stored = read_warehouse(spark, small_folder)
-    hot = stored.facts.where("score IS NOT NULL").select(
-        "facility_id", "measure_id", "score"
-    ).first()
+    join_keys = ("facility_id", "measure_id", "date_key", "score")
+    hot = stored.facts.select(*join_keys).dropna().first()
     skewed = replace(stored, facts=_crowd(stored.facts, "fact_id", **hot.asDict()))
     with temporary_settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(report(skewed))
 
 
-def test_the_search_for_rejects_splits_a_hot_facility(spark, small_folder):
-    release = read_release(spark, small_folder)
-    records = _crowd(release.measures.records, "line_no", facility_id="network")
+@pytest.mark.parametrize("part", [Release.facts, Release.fact_rejects])
+def test_validation_splits_a_hot_facility(spark, medium_folder, part):
+    release = read_release(spark, medium_folder)
+    distinct_ends = F.expr("date_add(DATE '2030-01-01', int(line_no))")
+    records = release.measures.records.withColumn("end_date", distinct_ends)
+    records = _crowd(records, "line_no", facility_id="network")
     with temporary_settings(spark, AS_IF_HUGE):
         skewed = replace(release, measures=replace(release.measures, records=records))
-        assert "skew=true" in final_plan(skewed.fact_rejects())
+        assert "skew=true" in final_plan(part(skewed))
 
 
 def test_validation_gives_the_same_facts_without_any_broadcast(spark, rough_folder):

@@ -8,71 +8,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.means import spread
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import lookup_table
 from wardlight.operators.ordering import cumulate, percent_below
 from wardlight.reports.measures import RECORDS, SCORE, scored, with_category
-from wardlight.session import run_together
+from wardlight.sources.scratch import checkpoint
 
-_QUARTILES = {"q1_score": "0.25", "median_score": "0.5", "q3_score": "0.75"}
+_QUARTILES = {"q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75}
 # 2^14 registers give a distinct count with a standard error under 1%.
 _SKETCH_BITS = 14
 
 
-def _score_histogram(facts: DataFrame, *group: str) -> DataFrame:
-    """Each group's distinct scores, with their `count`, the number `below` and the `total`."""
+def _cumulated(histogram: DataFrame, *group: str) -> DataFrame:
+    """Add the number of a group's scores `below` each of its distinct ones, and their `total`."""
     # Scores have four places, so a band of width 100 holds at most a million distinct ones.
-    band = F.floor(F.col("score").cast("double") / 100)
-    return cumulate(facts.groupBy(*group, "score").count(), group, "score", band)
+    return cumulate(histogram, group, "score", band=F.floor(F.col("score").cast("double") / 100))
 
 
 def measure_percentile_ranks(warehouse: Warehouse) -> DataFrame:
     """Each scored fact's exact percentile within its measure, overall and in its period."""
-    facts = scored(warehouse.facts)
-
-    def percentiles(name: str, *group: str) -> DataFrame:
-        histogram = _score_histogram(facts, *group)
-        return lookup_table(histogram.select(*group, "score", percent_below().alias(name)))
-
-    overall, by_period = run_together(
-        warehouse.spark,
-        lambda: percentiles("overall_percentile", "measure_id"),
-        lambda: percentiles("period_percentile", "measure_id", "date_key"),
-    )
-    copied = ("fact_id", "facility_id", "measure_id", "date_key", "score")
-    return (
-        facts.join(overall, ["measure_id", "score"])
-        .join(by_period, ["measure_id", "date_key", "score"])
-        .select(*copied, "overall_percentile", "period_percentile")
+    facts, cell = scored(warehouse.facts), ["measure_id", "date_key", "score"]
+    per_period = checkpoint(facts.groupBy(*cell).count())
+    per_measure = per_period.groupBy("measure_id", "score").agg(F.sum("count").alias("count"))
+
+    def percentiles(histogram: DataFrame, name: str, *group: str) -> DataFrame:
+        return _cumulated(histogram, *group).select(*group, "score", percent_below().alias(name))
+
+    overall = percentiles(per_measure, "overall_percentile", "measure_id")
+    in_period = percentiles(per_period, "period_percentile", "measure_id", "date_key")
+    both = lookup_table(in_period.join(overall, ["measure_id", "score"]))
+    return facts.join(both, cell).select(
+        "fact_id", "facility_id", *cell, "overall_percentile", "period_percentile"
     )
 
 
 def measure_benchmarks(warehouse: Warehouse) -> DataFrame:
     """Each measure's exact mean, spread, quartiles, and mean weighted by cases."""
-    facts = scored(warehouse.facts)
-    cases = "if(denominator > 0, denominator, NULL)"
-    moments = facts.groupBy("measure_id").agg(
-        *SCORE.of("score"),
-        spread(F.expr("double(score)")).alias("stddev_score"),
-        F.expr(f"sum(double(score) * {cases}) / sum(double({cases})) AS weighted_mean_score"),
-    )
-    quartiles = (
-        _score_histogram(facts, "measure_id")
-        .groupBy("measure_id", "total")
-        .agg(*(F.expr(f"{_interpolated(share)} AS {name}") for name, share in _QUARTILES.items()))
-    )
-    return moments.join(quartiles, "measure_id").select(
-        "measure_id",
-        F.col(SCORE.count).alias("score_count"),
-        SCORE.value().alias("mean_score"),
-        "stddev_score",
-        *_QUARTILES,
-        "weighted_mean_score",
+    cases = F.expr("sum(double(if(denominator > 0, denominator, NULL))) AS cases")
+    scores = scored(warehouse.facts).groupBy("measure_id", "score")
+    histogram = checkpoint(scores.agg(F.count("*").alias("count"), cases))
+    totals = histogram.groupBy("measure_id").agg(*SCORE.of("score", weight="count"))
+    means = totals.select("measure_id", SCORE.value().alias("mean_score"))
+    squares = "sum(count * pow(score - mean_score, 2))"
+    return (
+        _cumulated(histogram, "measure_id")
+        .join(lookup_table(means), "measure_id")
+        .groupBy("measure_id", "total", "mean_score")
+        .agg(
+            F.expr(f"sqrt(try_divide({squares}, total - 1)) AS stddev_score"),
+            *(F.expr(f"{_interpolated(share)} AS {name}") for name, share in _QUARTILES.items()),
+            F.expr("sum(score * cases) / sum(cases) AS weighted_mean_score"),
+        )
+        .withColumnRenamed("total", "score_count")
     )
 
 
-def _interpolated(share: str) -> str:
+def _interpolated(share: float) -> str:
     """SQL that reads a quantile off a histogram, between the two scores around its position."""
     position = f"({share}D * (total - 1))"
     lower = f"double(max(if(below <= floor{position}, score, NULL)))"

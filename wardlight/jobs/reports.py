@@ -57,7 +57,7 @@ def sliced_kpis(
     spark: SparkSession, data_dir: str, slicers: Slicers = WELL_RATED_IN_LARGE_STATES
 ) -> DataFrame:
     """The overview page's cards for a selection of hospitals and measures."""
-    figures = overview.headline_figures(slicers.apply(read_warehouse(spark, data_dir)))
+    figures = overview.headline_figures(read_warehouse(spark, data_dir), slicers)
     return figures.drop(EXPERIENCE.name, READMISSION.name)
 
 

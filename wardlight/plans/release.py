@@ -4,12 +4,12 @@ Rows are validated first and deduplicated second, so an invalid row never blocks
 Among valid rows with one key, the first in source order wins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import calendar_parts, date_key
@@ -155,14 +155,22 @@ class MeasureRows(TypedRecords):
 
 @dataclass(frozen=True)
 class FactScreen:
-    """Tells valid facts from rejects. Without a dimension, any non-null id counts as known."""
+    """A valid fact has a start date, a score, and a hospital and a measure of these dimensions.
+
+    Where no dimension is given, any non-null id counts as known.
+    """
 
     hospitals: DataFrame | None = None
     measures: DataFrame | None = None
 
-    def valid(self, candidates: DataFrame) -> DataFrame:
-        """The rows that have a start date and a score, and whose hospital and measure are known."""
-        return passing(self._marked(candidates), _fact_rules()).select(*candidates.columns)
+    def winners(self, candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """The valid row of each natural key that comes first in `order`.
+
+        Rows with one key can only differ in validity by their score. So repeats are dropped right
+        after that test, and a flood of copies is gone before any join sees it.
+        """
+        first = first_per_key(candidates.where("score IS NOT NULL"), FACTS.natural_key, order)
+        return passing(self._marked(first), _fact_rules()).select(*candidates.columns)
 
     def flagged(self, candidates: DataFrame) -> DataFrame:
         """All rows, with `valid`."""
@@ -170,7 +178,7 @@ class FactScreen:
         return self._marked(candidates).select(*candidates.columns, valid.alias("valid"))
 
     def rejects(self, candidates: DataFrame) -> DataFrame:
-        """All other rows, with `failed_rules` and `rejection_reason`."""
+        """The invalid rows, with `failed_rules` and `rejection_reason`."""
         return (
             failing(self._marked(candidates), _fact_rules(), "failed_rules")
             .select(*candidates.columns, "failed_rules")
@@ -212,13 +220,8 @@ class Release:
         return FactScreen(*run_together(self.spark, *(partial(lookup_table, keys) for keys in ids)))
 
     def winning_rows(self) -> DataFrame:
-        """The first valid measure row of each natural key.
-
-        Rows with one key can only differ in validity by their score. So repeats are dropped right
-        after that test, and a flood of copies is gone before any join sees it.
-        """
-        scored = self.measures.rows.where("score IS NOT NULL")
-        return self.screen.valid(first_per_key(scored, FACTS.natural_key, self.measures.order))
+        """The first valid measure row of each natural key, with where it came from."""
+        return self.screen.winners(self.measures.rows, self.measures.order)
 
     def facts(self) -> DataFrame:
         """The validated facts, without ids."""

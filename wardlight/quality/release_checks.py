@@ -108,7 +108,7 @@ def _too_wide(rows: DataFrame, widths: _Widths) -> DataFrame:
 
 def conflicting_definitions(measures: MeasureRows) -> DataFrame:
     """Every name and category of the measures that have several, and which one is `chosen`."""
-    definitions = measures.definitions().withColumn("place", F.struct(*measures.order))
+    definitions = checkpoint(measures.definitions()).withColumn("place", F.struct(*measures.order))
     disputed = (
         definitions.groupBy("measure_id")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("wordings"))

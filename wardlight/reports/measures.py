@@ -78,9 +78,10 @@ def scoped_totals(warehouse: Warehouse, scopes: Scopes, *by: str) -> DataFrame:
     return facts.groupBy(*by).agg(F.count("*").alias(RECORDS), *SCORE.of("score"), *parts)
 
 
-def rolled_up_totals() -> list[Column]:
-    """Aggregates that combine `score_totals` into those of a coarser group."""
-    return [total(RECORDS).alias(RECORDS), *SCORE.rolled_up()]
+def rolled_up_totals(*scoped: Mean) -> list[Column]:
+    """Aggregates that combine `score_totals` or `scoped_totals` into those of a coarser group."""
+    parts = [part for mean in (SCORE, *scoped) for part in mean.rolled_up()]
+    return [total(RECORDS).alias(RECORDS), *parts]
 
 
 def hospital_totals(warehouse: Warehouse) -> DataFrame:

@@ -26,11 +26,22 @@ def _rating_totals(hospitals: DataFrame, *by: str) -> DataFrame:
     return hospitals.groupBy(*by).agg(counted, *RATING.of("overall_rating"))
 
 
-def headline_figures(warehouse: Warehouse) -> DataFrame:
-    """One row: the hospitals and their mean rating, the facts and their mean scores."""
-    scopes = measures.headline_scopes()
-    facts = measures.scoped_totals(warehouse, scopes)
-    return _side_by_side(facts, _rating_totals(warehouse.hospitals)).select(
+def headline_figures(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
+    """One row: the chosen hospitals and their mean rating, their facts and their mean scores.
+
+    Facts of unknown hospitals count as long as no slicer chooses among hospitals.
+    """
+    scopes, hospitals = measures.headline_scopes(), slicers.hospitals(warehouse)
+    national = slicers.apply_nationally(warehouse)
+    if hospitals is warehouse.hospitals:
+        facts = measures.scoped_totals(national, scopes)
+    else:
+        facts = (
+            measures.scoped_totals(national, scopes, "facility_id")
+            .join(hospitals, "facility_id", "semi")
+            .agg(*measures.rolled_up_totals(*scopes))
+        )
+    return _side_by_side(facts, _rating_totals(hospitals)).select(
         "total_hospitals",
         RATING.value(),
         F.col(RECORDS).alias("total_measure_records"),

@@ -24,7 +24,7 @@ class Slicers:
     year: Sequence[int] = ()
 
     def hospitals(self, warehouse: Warehouse) -> DataFrame:
-        """The chosen hospitals. Measure and time slicers never remove one."""
+        """The chosen hospitals: the warehouse's own frame if no slicer is about hospitals."""
         return self._chosen(warehouse.hospitals)
 
     def apply(self, warehouse: Warehouse) -> Warehouse:

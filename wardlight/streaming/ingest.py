@@ -37,7 +37,7 @@ def ingest_measure_rows(
         spark = batch.sparkSession
         with work_folder(spark, "batch") as work:
             rows, months = _parse_once(batch, work)
-            valid, invalid = screen.valid(rows), screen.rejects(rows)
+            valid, invalid = screen.winners(rows, order), screen.rejects(rows)
             run_together(
                 spark,
                 lambda: merge_facts(target.snapshot(spark), valid, months, order, work),
@@ -68,7 +68,7 @@ def ingest_measure_files(deliveries: DataFrame, target: StreamTarget) -> Streami
             parsed = delivered.measure_rows(files).records.select(*columns, "source_file", OVERLONG)
             staged, months = _parse_once(parsed, work)
             records = MeasureRows(staged, position=delivered.POSITION)
-            valid = screen.valid(records.rows).select(*columns)
+            valid = screen.winners(records.rows, order).select(*columns)
             invalid = screen.rejects(records.rows)
             run_together(
                 spark,

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.model.tables import FACTS
-from wardlight.operators.dedup import first_per_key
 from wardlight.operators.joins import join_null_safe
 from wardlight.sources.scratch import measured_stage
 from wardlight.sources.snapshots import Snapshot, TableFiles
@@ -26,12 +25,13 @@ def merge_facts(
 ) -> None:
     """Publish the rows that are new, or that come before the stored row of their key in `order`.
 
-    `months` covers the `start_month` of all rows, and only those months are searched. New keys are
-    appended; a month is rewritten only if a row in it is displaced. As no row displaces itself, a
-    replayed batch writes nothing. `work` is a folder for intermediate results.
+    The rows are unique in their key. `months` covers the `start_month` of them all, and only those
+    months are searched. New keys are appended; a month is rewritten only if a row in it is
+    displaced. As no row displaces itself, a replayed batch writes nothing. `work` is a folder for
+    intermediate results.
     """
     key, precedence = FACTS.natural_key, F.struct(*order)
-    winners = first_per_key(rows, key, order).withColumn(PARTITION, start_month())
+    winners = rows.withColumn(PARTITION, start_month())
     if FACTS.name not in snapshot.tables:
         snapshot.publish({FACTS.name: _write(snapshot, winners)})
         return
