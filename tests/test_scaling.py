@@ -20,6 +20,7 @@ from wardlight.sources.scratch import stage
 # Makes small tables behave like huge ones: nothing fits a broadcast, and a few kilobytes are skew.
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.shuffle.partitions": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",

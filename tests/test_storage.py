@@ -1,5 +1,6 @@
 """Snapshots, the file layout, scratch space, the catalog and the database."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,9 +8,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.factories import fact, hospital, warehouse
+from tests.factories import fact, fact_frame, hospital, warehouse
 from tests.support import rows_of, table_rows
-from wardlight.model.tables import DIMENSIONS, FACTS, HOSPITALS, TABLES
+from wardlight.model.tables import FACTS, HOSPITALS, TABLES
 from wardlight.session import temporary_settings
 from wardlight.sources import catalog, database, scratch
 from wardlight.sources.data_folder import read_warehouse
@@ -102,21 +103,26 @@ def test_a_database_load_replaces_the_earlier_one_and_keeps_every_value(spark, s
     assert _contents(read_database(spark, target)) == _contents(sample)
 
 
-def test_a_database_may_enforce_foreign_keys_and_number_the_facts(spark, sample, tmp_path):
+def test_a_created_schema_takes_repeated_loads_and_refuses_unsound_rows(spark, sample, tmp_path):
     target = Database.embedded(spark, str(tmp_path))
-    load_database(warehouse(spark), target)
-    changes = [f"{table.name} ALTER {table.key!r} NOT NULL" for table in DIMENSIONS]
-    changes += [f"{table.name} ADD PRIMARY KEY ({table.key!r})" for table in DIMENSIONS]
-    changes += [
-        f"{table.name} ADD FOREIGN KEY ({link.column!r}) REFERENCES {link.parent.name}"
-        for table in TABLES
-        for link in table.foreign_keys
-    ]
-    changes.append(f"{FACTS.name} DROP 'fact_id'")
-    changes.append(f"{FACTS.name} ADD 'fact_id' BIGINT GENERATED ALWAYS AS IDENTITY")
+    database.create_schema(spark, target)
+    for _ in range(2):
+        load_database(sample, target)
+    assert _contents(read_database(spark, target)) == _contents(sample)
+
+    unsound = {"NEGATIVE_DENOMINATOR": {"denominator": -1}, "foreign key": {"date_key": 1}}
+    for complaint, values in unsound.items():
+        facts = fact_frame(spark, [fact("007", "WAIT", 1, **values)])
+        with pytest.raises(Exception, match=complaint):
+            load_database(replace(sample, facts=facts), target)
+
+
+def test_a_database_may_number_the_facts_itself(spark, sample, tmp_path):
+    target = Database.embedded(spark, str(tmp_path))
+    database.create_schema(spark, target)
     with database._connect(spark, target) as connection:
-        for change in changes:
-            connection.createStatement().execute("ALTER TABLE " + change.replace("'", '"'))
+        for change in ('DROP "fact_id"', 'ADD "fact_id" BIGINT GENERATED ALWAYS AS IDENTITY'):
+            connection.createStatement().execute(f"ALTER TABLE {FACTS.name} {change}")
 
     for _ in range(2):
         load_database(sample, target, send_fact_ids=False)

@@ -26,6 +26,7 @@ INDEXES = tuple(INDEX_OF_CATEGORY.values())
 LOWER_IS_BETTER_CATEGORIES = (COMPLICATIONS, READMISSIONS)
 LOWER_IS_BETTER_WORDS = ("minutes", "wait", "seldom")
 
+# Iterations are chained into one plan, which is cut when it has grown by this many.
 _STEPS_PER_PLAN = 10
 
 

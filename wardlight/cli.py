@@ -19,7 +19,7 @@ from wardlight.reports.publishing import ALL_REPORTS, publish_reports
 from wardlight.reports.slicers import Slicers
 from wardlight.session import get_session
 from wardlight.sources.csv_files import AmbiguousHeaderError
-from wardlight.sources.database import SETTINGS_PREFIX, Database, load_database
+from wardlight.sources.database import SETTINGS_PREFIX, Database, create_schema, load_database
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.warehouse_store import open_warehouse
 
@@ -91,6 +91,8 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> str | None:
     if database is None:
         return f"Set {SETTINGS_PREFIX}url to the database's JDBC URL"
     warehouse = open_warehouse(spark, args.warehouse)
+    if args.create_schema:
+        create_schema(spark, database)
     load_database(warehouse, database, send_fact_ids=not args.identity)
     return None
 
@@ -137,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         option, (value_type,) = f"--{field.name.replace('_', '-')}", get_args(field.type)
         report.add_argument(option, type=value_type, action="append", default=[], help="repeatable")
     add(_publish_reports, "warehouse", "reports")
-    load = add(_load_database, "warehouse")
+    load = add(_load_database, "warehouse").add_mutually_exclusive_group()
+    load.add_argument("--create-schema", action="store_true", help="with constraints and indexes")
     load.add_argument("--identity", action="store_true", help="the database numbers the facts")
     job = add(_job, "data", shows_rows=True)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of: %(choices)s")

@@ -6,11 +6,33 @@ from pyspark.sql import functions as F
 from wardlight.model.layouts import Kind
 from wardlight.model.tables import SCORE_TYPE
 
-# Whole-cell texts that mean "no value": the publisher's, then those of spreadsheets and exports.
-PUBLISHER_TOKENS = ("", " ", "Not Available", "Not Available ", "Not Applicable", "Not Applicable ")
-EXPORT_TOKENS = ("N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>")
-SPREADSHEET_TOKENS = ("#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
-MISSING_TOKENS = PUBLISHER_TOKENS + EXPORT_TOKENS + SPREADSHEET_TOKENS
+# The whole-cell texts that publishers, spreadsheets and export tools write for "no value".
+MISSING_TOKENS = (
+    "",
+    " ",
+    "Not Available",
+    "Not Available ",
+    "Not Applicable",
+    "Not Applicable ",
+    "N/A",
+    "NA",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (

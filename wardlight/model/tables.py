@@ -44,13 +44,17 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its primary key. `natural_key` is a second unique key."""
+    """A table whose first field is its primary key. `natural_key` is a second unique key.
+
+    `lookups` are the columns that reports filter or join on, for a database to index.
+    """
 
     name: str
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     rules: tuple[ValueRule, ...] = ()
+    lookups: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -73,6 +77,7 @@ GEOGRAPHY = Table(
     "dim_geography",
     (Field("state", width=2, required=True), Field("region", width=20, required=True)),
     rules=(ValueRule("region_domain", f"region NOT IN {REGIONS}", "region"),),
+    lookups=("region",),
 )
 
 HOSPITALS = Table(
@@ -93,6 +98,7 @@ HOSPITALS = Table(
     ),
     foreign_keys=(ForeignKey("hospital_state", "state", GEOGRAPHY),),
     rules=(ValueRule("rating_range", "overall_rating NOT BETWEEN 1 AND 5", "overall_rating"),),
+    lookups=("state", "overall_rating", "type", "ownership"),
 )
 
 MEASURES = Table(
@@ -104,6 +110,7 @@ MEASURES = Table(
         Field("category", width=100, required=True),
     ),
     rules=(ValueRule("category_domain", f"category NOT IN {CATEGORIES}", "category"),),
+    lookups=("category",),
 )
 
 PERIODS = Table(
@@ -148,6 +155,7 @@ FACTS = Table(
         ValueRule("negative_denominator", "denominator < 0", "denominator"),
         ValueRule("date_order", "start_date > end_date", "datediff(start_date, end_date)"),
     ),
+    lookups=("facility_id", "measure_id", "date_key"),
 )
 
 # Parents come before their children, so this is the order to load in.

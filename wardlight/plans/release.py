@@ -1,7 +1,7 @@
 """From the typed rows of a release to dimensions, facts and rejects.
 
-Rows are validated first and deduplicated second, so an invalid row never blocks a later valid one.
-Among valid rows with one key, the first in source order wins.
+Among the valid rows with one key, the first in source order wins. An invalid row never blocks a
+later valid one.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,6 +1,7 @@
 """The warehouse in a relational database, over JDBC."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -53,6 +54,46 @@ class Database:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url}
 
 
+def create_schema(spark: SparkSession, database: Database) -> None:
+    """Create the five tables with all declared constraints and indexes, in an empty database.
+
+    This is optional: `load_database` makes plain tables where there are none, which load faster.
+    """
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    with _connect(spark, database) as connection:
+        statement = connection.createStatement()
+        for table in TABLES:
+            types = {f.name: _column_type(spark, dialect, f, database) for f in table.fields}
+            column_name = re.compile(rf"\b({'|'.join(table.columns)})\b")
+            for sql in _definition(table, types):
+                statement.execute(column_name.sub(lambda m: dialect.quoteIdentifier(m[0]), sql))
+
+
+def _column_type(spark: SparkSession, dialect: JavaObject, column: Field, target: Database) -> str:
+    if _is_sized(column, target):
+        return _varchar(column)
+    sql = spark._jvm.org.apache.spark.sql
+    data_type = sql.types.DataType.fromDDL(column.type)
+    jdbc_type = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect)
+    return jdbc_type.databaseTypeDefinition()
+
+
+def _definition(table: Table, types: Mapping[str, str]) -> list[str]:
+    """The statements that create a table and its indexes, with column names still unquoted."""
+    parts = [f"{f.name} {types[f.name]}{' NOT NULL' if f.required else ''}" for f in table.fields]
+    parts.append(f"PRIMARY KEY ({table.key})")
+    if table.natural_key:
+        parts.append(f"UNIQUE ({', '.join(table.natural_key)})")
+    parts += [f"FOREIGN KEY ({k.column}) REFERENCES {k.parent.name}" for k in table.foreign_keys]
+    parts += [f"CONSTRAINT {rule.name} CHECK (NOT ({rule.broken_when}))" for rule in table.rules]
+    indexes = [
+        f"CREATE INDEX {table.name}_by_{column} ON {table.name} ({column})"
+        for column in table.lookups
+        if types[column] != "CLOB"
+    ]
+    return [f"CREATE TABLE {table.name} ({', '.join(parts)})", *indexes]
+
+
 def load_database(
     warehouse: Warehouse, database: Database, *, send_fact_ids: bool = True
 ) -> dict[str, int]:
@@ -100,13 +141,18 @@ def read_database(spark: SparkSession, database: Database) -> Warehouse:
 
 def _insert(rows: DataFrame, table: Table, database: Database) -> None:
     """Append rows to a table, which Spark first creates if it is absent."""
-    sized = [f"`{f.name}` VARCHAR({2 * f.width})" for f in table.fields if _is_sized(f, database)]
+    sized = [f"`{f.name}` {_varchar(f)}" for f in table.fields if _is_sized(f, database)]
     writer = rows.write.format("jdbc").options(**database.jdbc_options)
     writer.save(mode="append", dbtable=table.name, createTableColumnTypes=", ".join(sized))
 
 
+def _varchar(column: Field) -> str:
+    """A database may count UTF-16 units, of which a code point takes up to two."""
+    return f"VARCHAR({2 * column.width})"
+
+
 def _is_sized(column: Field, database: Database) -> bool:
-    """Whether a new table declares the column as a VARCHAR, of two UTF-16 units per code point."""
+    """Whether a new table declares the column as a VARCHAR."""
     # Spark hands Derby a null text as a CLOB, which a VARCHAR column refuses.
     return bool(column.width) and (column.required or not database.url.startswith("jdbc:derby"))
 
