@@ -10,7 +10,7 @@ from tests.support import rows_of
 from wardlight.model.geography import census_geography
 from wardlight.model.tables import FACTS, GEOGRAPHY, HOSPITALS, MEASURES
 from wardlight.plans import conform
-from wardlight.plans.quarantine import quarantine
+from wardlight.plans.quarantine import quarantine_release
 from wardlight.sources.data_folder import read_stored
 
 
@@ -134,7 +134,7 @@ def test_quarantine_takes_unfit_rows_and_their_facts(spark):
             raw_result(score="4", measure_id="M2", measure_name="n" * 501),
         ],
     )
-    parts = quarantine(built.tables())
+    parts = quarantine_release(built)
     assert rows_of(parts.held[HOSPITALS], "broken_rules") == [(["too_long", "rating_range"],)]
     assert rows_of(parts.held[MEASURES], "measure_id") == [("M2",)]
     assert rows_of(parts.held[FACTS], "score", "broken_rules") == [

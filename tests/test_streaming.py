@@ -20,7 +20,6 @@ from tests.factories import (
 )
 from tests.support import read_csv_folder, rows_of, utc
 from wardlight.model.tables import FACTS
-from wardlight.plans.release import FactScreen
 from wardlight.sources.data_folder import DELIVERY_SCHEMA
 from wardlight.sources.snapshots import Snapshot
 from wardlight.streaming import ingest, monitors, upsert
@@ -46,6 +45,12 @@ def target(tmp_path) -> StreamTarget:
     return StreamTarget(str(tmp_path / "target"))
 
 
+@pytest.fixture
+def dimensions(spark):
+    hospitals = [hospital(key) for key in ("H0", "H1", "H2")]
+    return warehouse(spark, hospitals=hospitals, measures={"M1": ("First measure", "Timely Care")})
+
+
 @pytest.fixture
 def crash_and_resume(monkeypatch):
     """Runs a stream so that it dies after publishing a batch, before it has noted that it did."""
@@ -66,15 +71,14 @@ def crash_and_resume(monkeypatch):
 
 
 def test_the_first_row_in_source_order_wins_even_if_it_comes_last(
-    spark, tmp_path, target, crash_and_resume
+    spark, tmp_path, dimensions, target, crash_and_resume
 ):
     schema = text_schema(raw_result())
     early, late = Inbox(spark, tmp_path / "a", schema), Inbox(spark, tmp_path / "b", schema)
-    screen = FactScreen(warehouse(spark, hospitals=[hospital("H1"), hospital("H2")]).hospitals)
 
     def start():
         streams = {"timely_care": early.stream, "readmissions": late.stream}
-        return ingest.ingest_measure_rows(streams, screen, target)
+        return ingest.ingest_measure_rows(streams, dimensions, target)
 
     def scores() -> list[tuple]:
         return rows_of(ingest.ingested_facts(spark, target), "score", "source_file", "line_no")
@@ -91,13 +95,15 @@ def test_the_first_row_in_source_order_wins_even_if_it_comes_last(
     assert reject["failed_rules"] == "unknown_facility"
 
 
-def test_new_keys_are_appended_until_a_month_is_crowded(spark, tmp_path, target, monkeypatch):
+def test_new_keys_are_appended_until_a_month_is_crowded(
+    spark, tmp_path, dimensions, target, monkeypatch
+):
     monkeypatch.setattr(upsert, "_MAX_LOADS_PER_MONTH", 2)
     inbox, loads = Inbox(spark, tmp_path / "inbox", text_schema(raw_result())), []
     for number in range(3):
         inbox.drop(raw_result(f"H{number}", line_no=number))
         streams = {"timely_care": inbox.stream}
-        ingest.ingest_measure_rows(streams, FactScreen(), target).awaitTermination()
+        ingest.ingest_measure_rows(streams, dimensions, target).awaitTermination()
         loads.append(target.snapshot(spark).tables[FACTS.name].folders)
     assert [len(folders) for folders in loads] == [1, 2, 1] and loads[0][0] in loads[1]
     assert ingest.ingested_facts(spark, target).count() == 3

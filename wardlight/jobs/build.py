@@ -8,7 +8,7 @@ from wardlight.jobs.inputs import read_hospital_rows, read_measure_rows, read_re
 from wardlight.model.tables import FACTS, HOSPITALS
 from wardlight.operators.ordering import number_rows
 from wardlight.plans import conform
-from wardlight.plans.quarantine import held_listing, quarantine
+from wardlight.plans.quarantine import held_listing, quarantine_release
 from wardlight.session import run_together
 from wardlight.sources.data_folder import read_extract
 from wardlight.sources.rejects import publish_rejects
@@ -74,7 +74,7 @@ def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str = "") -> Da
 
 def constraint_quarantine(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Write the built rows that break a declared constraint, and list their keys and rules."""
-    held = quarantine(read_release(spark, data_dir).tables()).held
+    held = quarantine_release(read_release(spark, data_dir)).held
     held = dict(zip(held, run_together(spark, *(partial(checkpoint, held[t]) for t in held))))
     outputs = {f"quarantined_{table.name}": rows for table, rows in held.items()}
     publish_rejects(spark, output_dir or scratch_folder(spark, "quarantine"), outputs)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardlight.functions.dates import calendar_parts, date_key
 from wardlight.model.layouts import HOSPITAL_SOURCE, LINE_NO, MEASURE_SOURCES
 from wardlight.model.tables import FACT_COLUMNS, FACTS, HOSPITALS, PERIODS
-from wardlight.model.warehouse import Warehouse
 from wardlight.operators.dedup import first_per_key
 from wardlight.operators.joins import lookup_table
 from wardlight.operators.rules import Rules, any_broken, failing, passing
@@ -50,10 +49,10 @@ def _fact_rules() -> Rules:
 
 
 def _mark_known(rows: DataFrame, parent: DataFrame | None, key: str) -> DataFrame:
-    """Add `<key>_known`, which is null where the parent, unique in `key`, has no such value."""
+    """Add the columns of the parent, unique in `key`, and `<key>_known`; null if it has no row."""
     if parent is None:
         return rows.withColumn(f"{key}_known", F.lit(True))
-    return rows.join(parent.selectExpr(key, f"true AS {key}_known"), key, "left")
+    return rows.join(parent.selectExpr("*", f"true AS {key}_known"), key, "left")
 
 
 @dataclass(frozen=True)
@@ -122,6 +121,10 @@ class MeasureRows(TypedRecords):
         """Every row as a would-be fact, with where it came from."""
         return self.rows.select("source_file", *self.position, *FACT_COLUMNS)
 
+    def winners(self, screen: "FactScreen") -> DataFrame:
+        """The first row of each natural key that passes the screen, with where it came from."""
+        return screen.winners(self.rows, self.order)
+
     def definitions(self) -> DataFrame:
         """Each name and category that a file gives a measure, its `row_count` and first place."""
         *file, record = self.position
@@ -157,7 +160,8 @@ class MeasureRows(TypedRecords):
 class FactScreen:
     """A valid fact has a start date, a score, and a hospital and a measure of these dimensions.
 
-    Where no dimension is given, any non-null id counts as known.
+    Pass only their keys, and any columns that the `winners` should take along. Where no dimension
+    is given, any non-null id counts as known.
     """
 
     hospitals: DataFrame | None = None
@@ -170,7 +174,8 @@ class FactScreen:
         after that test, and a flood of copies is gone before any join sees it.
         """
         first = first_per_key(candidates.where("score IS NOT NULL"), FACTS.natural_key, order)
-        return passing(self._marked(first), _fact_rules()).select(*candidates.columns)
+        valid = passing(self._marked(first), _fact_rules())
+        return valid.drop("facility_id_known", "measure_id_known")
 
     def flagged(self, candidates: DataFrame) -> DataFrame:
         """All rows, with `valid`."""
@@ -219,19 +224,9 @@ class Release:
         ids = (self.hospitals.ids(), self.measures.ids())
         return FactScreen(*run_together(self.spark, *(partial(lookup_table, keys) for keys in ids)))
 
-    def winning_rows(self) -> DataFrame:
-        """The first valid measure row of each natural key, with where it came from."""
-        return self.screen.winners(self.measures.rows, self.measures.order)
-
     def facts(self) -> DataFrame:
         """The validated facts, without ids."""
-        return self.winning_rows().select(*FACT_COLUMNS)
-
-    def tables(self) -> Warehouse:
-        """The five tables as built, before any check of lengths and ranges."""
-        hospitals, measures = self.hospitals, self.measures
-        dimensions = (hospitals.dimension(), measures.dimension(), measures.periods())
-        return Warehouse(hospitals.geography, *dimensions, self.facts())
+        return self.measures.winners(self.screen).select(*FACT_COLUMNS)
 
     def fact_rejects(self) -> DataFrame:
         """The measure rows that can't be facts, repeats included."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.model.layouts import LINE_NO
-from wardlight.model.tables import FACT_COLUMNS, FACTS
+from wardlight.model.tables import FACT_COLUMNS, FACTS, HOSPITALS, MEASURES
+from wardlight.model.warehouse import Warehouse
 from wardlight.plans import conform
 from wardlight.plans import deliveries as delivered
 from wardlight.plans.release import FactScreen, MeasureRows
@@ -24,12 +25,13 @@ def ingested_facts(spark: SparkSession, target: StreamTarget) -> DataFrame:
 
 
 def ingest_measure_rows(
-    extracts: Mapping[str, DataFrame], screen: FactScreen, target: StreamTarget
+    extracts: Mapping[str, DataFrame], warehouse: Warehouse, target: StreamTarget
 ) -> StreamingQuery:
-    """Validate streams of the measure extracts and keep one fact per natural key.
+    """Check streams of the measure extracts against a warehouse's dimensions; keep their facts.
 
-    The first valid row in source order wins, as in a full refresh, even if it arrives last.
+    A key's first valid row in source order wins, as in a full refresh, even if it arrives last.
     """
+    screen = FactScreen(*(warehouse[table].select(table.key) for table in (HOSPITALS, MEASURES)))
     order = [conform.source_rank(), F.col(LINE_NO)]
     candidates = conform.measure_rows(extracts).select(*FACT_COLUMNS, "source_file", LINE_NO)
 
