@@ -1,10 +1,12 @@
 """The command line, from CSV files to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.factories import raw_hospital, raw_result, write_extracts
 from tests.support import rows_of
-from wardlight.cli import main
+from wardlight.cli import JOBS, main
 from wardlight.session import temporary_settings
 from wardlight.sources.database import SETTINGS_PREFIX, Database, read_database
 from wardlight.sources.snapshots import Snapshot
@@ -77,3 +79,8 @@ def test_a_job_keeps_its_output_where_it_is_told(spark, small_folder, tmp_path):
     assert main(["job", "hospital_rejects", *options]) is None
     assert (tmp_path / "run-000001" / "rejected_dim_hospital").is_dir()
     assert "--save" in main(["job", "national_kpis", *options])
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}`" not in guide] == []

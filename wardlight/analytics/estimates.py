@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlight.analytics.index import INDEXES, direction_adjusted_index, measure_values
@@ -113,13 +113,7 @@ def estimate_scores(
     deviation = " + ".join(f"factors[{i}] * loading_{i}" for i in range(rank))
     estimate = f"mean + nvl(spread * ({deviation}), 0)"
 
-    errors = (
-        hospitals.selectExpr("factors", "explode(reported) AS (measure_id, pair)")
-        .where("pair.tested")
-        .join(measures.where("spread > 0"), "measure_id")
-        .selectExpr(*(f"avg(abs({guess} - pair.value) / spread)" for guess in (estimate, "mean")))
-        .first()
-    )
+    errors = _score_errors(hospitals, measures, estimate)
     log.info("Score error on test pairs: %s; of the measure's train mean: %s", *errors)
     rows = (
         dense_grid(hospitals, measures)
@@ -135,6 +129,17 @@ def estimate_scores(
     return Estimates(rows, *errors)
 
 
+def _score_errors(hospitals: DataFrame, measures: DataFrame, estimate: str) -> Row:
+    """The mean scaled error on the test pairs: of the SQL `estimate`, and of the train mean."""
+    return (
+        hospitals.selectExpr("factors", "explode(reported) AS (measure_id, pair)")
+        .where("pair.tested")
+        .join(measures.where("spread > 0"), "measure_id")
+        .selectExpr(*(f"avg(abs({guess} - pair.value) / spread)" for guess in (estimate, "mean")))
+        .first()
+    )
+
+
 def _train_scales(pairs: DataFrame, max_modelled: int) -> DataFrame:
     """Each measure's train `mean` and `spread`, and whether it is `modelled`."""
     trained = F.expr("if(tested, NULL, value)")

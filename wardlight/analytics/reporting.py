@@ -39,30 +39,27 @@ def reporting_coverage(warehouse: Warehouse) -> DataFrame:
 def reporting_gaps(warehouse: Warehouse) -> DataFrame:
     """The runs of a measure's periods that a hospital skipped between two that it reported.
 
-    A measure's calendar is the periods in which anyone reported it. Windows here hold at most one
-    row per period, so the time dimension bounds them.
+    A measure's calendar is the periods in which anyone reported it. A calendar, and a hospital's
+    list of slots in it, have at most one entry per period, so the time dimension bounds them.
     """
     reports = scored(warehouse.facts).join(warehouse.periods, "date_key")
-    in_calendar = Window.partitionBy("measure_id").orderBy("full_date")
-    calendar = reports.select("measure_id", "full_date").distinct().withColumns(
-        {
-            "slot": F.row_number().over(in_calendar),
-            "date_before": F.lag("full_date").over(in_calendar),
-            "date_after": F.lead("full_date").over(in_calendar),
-        }
-    )
-    in_series = Window.partitionBy(*_SERIES).orderBy("slot")
+    slot = F.row_number().over(Window.partitionBy("measure_id").orderBy("full_date"))
+    dates = reports.select("measure_id", "full_date").distinct()
+    calendar = lookup_table(dates.withColumn("slot", slot))
+    first_dates = calendar.toDF("measure_id", "first_missed", "first_slot")
+    last_dates = calendar.toDF("measure_id", "last_missed", "last_slot")
+    between_reports = """zip_with(slots, slice(slots, 2, size(slots)),
+        (this, next) -> struct(this + 1 AS first_slot, next - 1 AS last_slot))"""
     return (
-        reports.select(*_SERIES, "full_date")
-        .distinct()
-        .join(lookup_table(calendar), ["measure_id", "full_date"])
-        .select(
-            *_SERIES,
-            F.lag("date_after").over(in_series).alias("first_missed"),
-            F.col("date_before").alias("last_missed"),
-            (F.col("slot") - F.lag("slot").over(in_series) - 1).alias("missed_periods"),
-        )
-        .where("missed_periods > 0")
+        reports.join(calendar, ["measure_id", "full_date"])
+        .groupBy(*_SERIES)
+        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+        .selectExpr(*_SERIES, f"inline({between_reports})")
+        .where("first_slot <= last_slot")
+        .join(first_dates, ["measure_id", "first_slot"])
+        .join(last_dates, ["measure_id", "last_slot"])
+        .withColumn("missed_periods", F.expr("last_slot - first_slot + 1"))
+        .select(*_SERIES, "first_missed", "last_missed", "missed_periods")
     )
 
 

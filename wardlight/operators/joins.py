@@ -66,10 +66,8 @@ def dense_grid(
     first, and cut into as many arrays as it takes to keep each near `block_bytes`.
     """
     members, size = _measure(members)
-    blocks = max(1, math.ceil(size / block_bytes))
-    block_of = F.pmod(F.xxhash64(*members.columns), F.lit(blocks))
+    count = math.ceil(size / block_bytes)
+    block_of = F.pmod(F.xxhash64(*members.columns), F.lit(count))
+    blocks = [members.where(block_of == n) for n in range(count)] if count > 1 else [members]
     packed = F.collect_list(F.struct(*members.columns))
-    return union_all(
-        rows.select("*", F.inline(members.where(block_of == block).agg(packed).scalar()))
-        for block in range(blocks)
-    )
+    return union_all(rows.select("*", F.inline(block.agg(packed).scalar())) for block in blocks)

@@ -55,6 +55,7 @@ def ingest_measure_files(deliveries: DataFrame, target: StreamTarget) -> Streami
     Between files published at once the higher delivery wins, and within a file the first record.
     No dimension is consulted, as a hospital's own file may be yet to come.
     """
+    # Negating makes every part ascending, so that two rows can be compared as structs.
     order = [
         F.isnull("published_at"),
         F.negative(F.unix_micros("published_at")),
