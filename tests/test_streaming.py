@@ -19,7 +19,7 @@ from tests.factories import (
     warehouse,
 )
 from tests.support import read_csv_folder, rows_of, utc
-from wardlight.model.tables import FACTS
+from wardlight.model.tables import FACT_COLUMNS, FACTS
 from wardlight.sources.data_folder import DELIVERY_SCHEMA
 from wardlight.sources.snapshots import Snapshot
 from wardlight.streaming import ingest, monitors, upsert
@@ -106,7 +106,8 @@ def test_new_keys_are_appended_until_a_month_is_crowded(
         ingest.ingest_measure_rows(streams, dimensions, target).awaitTermination()
         loads.append(target.snapshot(spark).tables[FACTS.name].folders)
     assert [len(folders) for folders in loads] == [1, 2, 1] and loads[0][0] in loads[1]
-    assert ingest.ingested_facts(spark, target).count() == 3
+    facts = ingest.ingested_facts(spark, target)
+    assert (facts.count(), facts.columns) == (3, [*FACT_COLUMNS, "source_file", "line_no"])
 
 
 def test_the_most_recently_published_file_wins(spark, tmp_path, target, crash_and_resume):

@@ -175,7 +175,8 @@ class FactScreen:
         """
         first = first_per_key(candidates.where("score IS NOT NULL"), FACTS.natural_key, order)
         valid = passing(self._marked(first), _fact_rules())
-        return valid.drop("facility_id_known", "measure_id_known")
+        carried = valid.drop(*candidates.columns, "facility_id_known", "measure_id_known").columns
+        return valid.select(*candidates.columns, *carried)
 
     def flagged(self, candidates: DataFrame) -> DataFrame:
         """All rows, with `valid`."""
