@@ -1,11 +1,12 @@
 """Connected components of a graph, through chains of any length.
 
 This is the large-star, small-star method (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014), with the small-star step widened to solve each partition's whole subgraph. The
+Beyond", 2014), with the small-star step widened to solve a whole chunk of edges at once. The
 number of passes grows with the logarithm of the longest chain, and the edges never multiply.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,27 +14,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import lookup_table
-from wardlight.sources.scratch import checkpoint
+from wardlight.operators.joins import salted_join
+from wardlight.sources.scratch import stage
 
+_EDGES_AT_ONCE = 1 << 20
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE) -> DataFrame:
     """From two columns of linked nodes to each `node` and `root`, its component's smallest node.
 
-    A root has no row of its own.
+    A root has no row of its own. A task holds about `edges_at_once` edges in memory.
     """
-    # Contracting before any shuffle leaves a node with at most one edge per task, even a hub.
-    links = _contract(edges.toDF("node", "root"))
+    contract = partial(_contract, edges_at_once=edges_at_once)
+    links = edges.toDF("node", "root")
+    # Contracting before any shuffle leaves a node with at most one edge per chunk, even a hub.
+    links = links.mapInArrow(contract, links.schema)
     while True:
-        links = checkpoint(_contract(links.repartition("node")))
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = stage(by_node.mapInArrow(contract, links.schema))
         if _is_settled(links):
             return links
         links = _skip_to_grandparents(links)
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Replace each partition's edges by one edge from each node to the smallest that it reaches."""
-    return links.mapInArrow(_local_stars, links.schema)
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each position's smallest connected position, given those so far and some more edges."""
+    left, right = root[left], root[right]
+    while (apart := left != right).any():
+        left, right, root = left[apart], right[apart], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -45,26 +58,30 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = links.groupBy("node").agg(F.min("root")).toDF("root", "grandparent")
-    return links.join(lookup_table(above), "root", "left").selectExpr(
+    return salted_join(links, above, "root", "left").selectExpr(
         "node", "nvl(grandparent, root) AS root"
     )
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
+def _contract(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace each chunk of edges by one edge from each node to the smallest that it reaches."""
+    held = []
+    for batch in batches:
+        if sum(map(len, held)) >= edges_at_once:
+            stars = _stars(held)
+            # The edges of the last node may go on in the next chunk, so its new edge joins them.
+            goes_on = pc.equal(stars["node"], held[-1]["node"][-1])
+            yield stars.filter(pc.invert(goes_on))
+            held = [stars.filter(goes_on)]
+        held.append(batch)
+    if held:
+        yield _stars(held)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     edges = pa.Table.from_batches(batches)
     nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
-
-    root = np.arange(len(nodes))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
-
+    root = merge_roots(np.arange(len(nodes)), left, right)
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(children), "root": nodes.take(root[children])})
+    return pa.record_batch([nodes.take(children), nodes.take(root[children])], schema=edges.schema)

@@ -42,6 +42,18 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, seen["size"]
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of narrow rows to a table, where one key may hold most of the rows.
+
+    The rows of a key are spread over all partitions by a hash of their values. A row of the table
+    is copied only to the salts that its key really has, so an ordinary key is not multiplied.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
