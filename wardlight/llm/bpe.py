@@ -93,7 +93,7 @@ def edit(
                 values = zip(*(column[rows].to_pylist() for column in columns))
                 yield pa.array([_edited(encoder, *row) for row in values], kind)
 
-    return bpe_edit.asNondeterministic()(encoded["text"], encoded["last_tokens"], start, end, insert)
+    return bpe_edit.asNondeterministic()(encoded.text, encoded.last_tokens, start, end, insert)
 
 
 def _packed_ids(segments: pa.Array, encoder: PrefixEncoder) -> pa.Array:

@@ -68,7 +68,8 @@ def nearest_vectors(
     with its smallest vector. Vectors of different dimensions are not compared.
     """
     search = partial(_search, k=k, hashing=hashing)
-    return _scored(search_in_blocks(_items(queries), _items(vectors), k, _as_matrix, search, blocks))
+    found = search_in_blocks(_items(queries), _items(vectors), k, _as_matrix, search, blocks)
+    return found.selectExpr("query_id", "rank", "id", "0 - distance AS score")
 
 
 def measure_recall(
@@ -139,10 +140,6 @@ def _items(frame: DataFrame) -> DataFrame:
     )
 
 
-def _scored(found: DataFrame) -> DataFrame:
-    return found.selectExpr("query_id", "rank", "id", "0 - distance AS score")
-
-
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
     """Doubles, each row scaled by a power of two. That keeps its cosines and prevents overflow."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)

@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import bpe
+from wardlight.llm.chat import format_conversations
+from wardlight.llm.chat_audit import audit_conversations
 from wardlight.llm.collision_search import nearest_vectors
+from wardlight.llm.extraction import main_text, train_extractor
 from wardlight.llm.hamming_search import nearest_codes, sign_code
 from wardlight.llm.lattice import PieceModel
 from wardlight.llm.likelihood import score_documents
 from wardlight.llm.packing import pack
 from wardlight.llm.pieces import cut_into_pieces
+from wardlight.llm.pii import Detector, personal_spans, train_detector
+from wardlight.llm.pii_candidates import KINDS
+from wardlight.llm.pii_examples import built_in_examples
 from wardlight.llm.prefix_encoder import MergeVocabulary
 from wardlight.llm.simhash import near_duplicate_groups
+from wardlight.llm.toxicity import ToxicityModel, toxicity, train_classifier
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +65,13 @@ def code_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes.where("id % 100 = 0"), codes, k=10).withColumnRenamed("id", "vec_id")
 
 
+def page_articles(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The article of every row of (`page_id`, `url`, `html`), as learnt from labelled pages."""
+    text = main_text("html", train_extractor(labelled))
+    articles = pages.select("page_id", "url", text.alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others found with the largest cosine."""
     vectors = read_table(spark, data_dir, "embeddings").selectExpr(
@@ -79,6 +94,11 @@ def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training, and read each one back to prove that it is intact."""
+    return audit_conversations(format_conversations(turns))
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -92,3 +112,48 @@ def token_round_trip(
         F.expr("sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. A fifth is held out of the training."""
+    score = toxicity("text", toxicity_model(spark, data_dir))
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select("doc_id", in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A folder's classifier. It sees neither the labels nor the texts of the held-out fifth."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_classifier(documents.where(~in_fold(0, 5)), labels.where(~in_fold(0, 5)))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and digested, and all its spans as text.
+
+    A span is written `kind:start:end`. They are joined by commas, by kind and then by start.
+    """
+    spans = personal_spans("text", personal_data_detector(spark))
+    found = read_table(spark, data_dir, "documents").select("doc_id", spans.alias("spans"))
+    base = F.filter("spans", lambda span: span.is_base)
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_detector(spark: SparkSession) -> Detector:
+    """The detector that the built-in examples give."""
+    return train_detector(built_in_examples(spark))
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span.kind == kind)
+
+
+def _listed(spans: Column) -> Column:
+    in_order = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    written = F.transform(in_order, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")

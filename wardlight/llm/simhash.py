@@ -98,7 +98,8 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
 
     # With a space before every word, each shingle is a stretch of one buffer.
     data, offsets = bytes_of(pc.binary_replace_slice(words, 0, 0, " "))
-    starts, ends, spaced = offsets[first] + 1, offsets[first + widths.repeat(counts)], data.tobytes()
+    starts, ends = offsets[first] + 1, offsets[first + widths.repeat(counts)]
+    spaced = data.tobytes()
     shingles = [spaced[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
     return np.fromiter(hashes, "<u8", len(shingles)), counts
