@@ -42,13 +42,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """The smallest of the given data folders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
     """A given data folder with enough hospitals to judge a model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,5 +81,11 @@ def rough_folder(small_folder: str, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def _tables(folder: str) -> list[Path]:
     return sorted(path for pattern in TABLE_PATTERNS for path in Path(folder).glob(pattern))

@@ -68,9 +68,9 @@ def _close(left: object, right: object) -> bool:
 
 
 def read_csv_folder(folder: Path) -> list[dict[str, str]]:
-    """The records of all CSV files under a folder, as Python's own reader sees them."""
+    """The records of all current CSV files under a folder, as Python's own reader sees them."""
     records = []
-    for path in sorted(folder.rglob("part-*.csv")):
+    for path in sorted({*folder.rglob("part-*.csv")} - {*folder.rglob("_earlier/**/*.csv")}):
         with path.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file)
     return records

@@ -4,25 +4,30 @@ import csv
 import io
 import random
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 from tests.factories import frame
 from tests.support import read_csv_folder, rows_of
 from wardlight.session import temporary_settings
-from wardlight.sources.csv_files import OVERLONG, AmbiguousHeaderError, read_csv, write_csv
-from wardlight.sources.csv_lines import read_records
-from wardlight.sources.rejects import current_rejects, publish_rejects, reject_run
+from wardlight.sources.csv_files import (
+    OVERLONG,
+    AmbiguousHeaderError,
+    read_csv,
+    read_written_csv,
+    write_csv,
+)
+from wardlight.sources.csv_records import MalformedCsvError, read_records
+from wardlight.sources.outputs import publish_outputs, replacing_outputs
 
-WHOLE, SPLIT = 1 << 30, 0
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
-@pytest.fixture(params=[WHOLE, SPLIT], ids=["whole", "split"])
+@pytest.fixture(params=["1g", "100"], ids=["whole", "split"])
 def read(spark, request):
-    """Both ways of reading: a task per file, and a task per hundred bytes of a file."""
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        yield partial(read_csv, spark, max_task_bytes=request.param)
+    """The reader, with a task per file and with a task per hundred bytes of a file."""
+    with temporary_settings(spark, {SPLIT_BYTES: request.param}):
+        yield partial(read_csv, spark)
 
 
 def _file(tmp_path, text: str, name: str = "extract.csv") -> str:
@@ -38,36 +43,28 @@ def test_cells_are_untouched_text_under_uniform_names(read, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(
-    ("read", "numbers"), [(WHOLE, (1, 2, 3)), (SPLIT, (2, 4, 5))], indirect=["read"]
-)
-def test_short_records_are_padded_and_long_ones_marked(read, numbers, tmp_path):
+def test_short_records_are_padded_and_long_ones_marked(read, tmp_path):
     rows = read(_file(tmp_path, "a,b\r\n1\r\n\r\n2,3,\r\n4,5\r\n"))
     assert rows_of(rows, "line_no", "a", "b", OVERLONG) == [
-        (numbers[0], "1", None, None),
-        (numbers[1], "2", "3", "2,3,"),
-        (numbers[2], "4", "5", None),
+        (1, "1", None, None),
+        (2, "2", "3", "2,3,"),
+        (3, "4", "5", None),
     ]
 
 
-@pytest.mark.parametrize(
-    ("read", "numbers"),
-    [(WHOLE, range(1, 501)), (SPLIT, [2, 3, *range(5, 502), 503])],
-    indirect=["read"],
-)
-def test_records_of_a_folder_are_numbered_in_file_order(read, numbers, tmp_path):
+def test_records_of_a_folder_are_numbered_in_file_order(read, tmp_path):
     _file(tmp_path, "n\n1\n2\n", "a.csv")
     _file(tmp_path, "n\n" + "".join(f"{n}\n" for n in range(3, 500)), "b.csv")
     _file(tmp_path, "n\n500\n", "c.csv")
-    expected = [(number, str(n)) for n, number in enumerate(numbers, start=1)]
+    expected = [(n, str(n)) for n in range(1, 501)]
     assert rows_of(read(str(tmp_path)), "line_no", "n") == expected
 
 
 def test_a_part_with_its_columns_in_another_order_is_refused(read, tmp_path):
     _file(tmp_path, "a,b\n1,2\n", "first.csv")
     _file(tmp_path, "b,a\n2,1\n", "second.csv")
-    with pytest.raises(Exception, match="header"):
-        read(str(tmp_path)).collect()
+    with pytest.raises(MalformedCsvError, match="header"):
+        read(str(tmp_path))
 
 
 def test_a_missing_file_is_fatal(read, tmp_path):
@@ -92,15 +89,15 @@ def test_written_cells_come_back_exactly(spark, read, tmp_path):
 
 def test_only_a_complete_run_replaces_the_rejects_even_with_none(spark, tmp_path):
     def current() -> list[dict]:
-        return read_csv_folder(Path(current_rejects(spark, str(tmp_path))))
+        return [row.asDict() for row in spark.read.csv(f"{tmp_path}/out", header=True).collect()]
 
     rows = frame(spark, [("x", ["a", "b"])], "id string, rules array<string>")
-    publish_rejects(spark, str(tmp_path), {"out": rows})
-    with pytest.raises(InterruptedError), reject_run(spark, str(tmp_path)) as folder:
+    publish_outputs(spark, str(tmp_path), {"out": rows})
+    with pytest.raises(InterruptedError), replacing_outputs(spark, str(tmp_path)) as folder:
         write_csv(rows.union(rows), f"{folder}/out")
         raise InterruptedError
     assert current() == [{"id": "x", "rules": "a;b"}]
-    publish_rejects(spark, str(tmp_path), {"out": rows.limit(0)})
+    publish_outputs(spark, str(tmp_path), {"out": rows.limit(0)})
     assert current() == []
 
 
@@ -112,5 +109,42 @@ def test_records_are_found_wherever_the_file_is_split(spark, tmp_path):
         csv.writer(text, lineterminator="\n").writerow(cells)
         expected.append(chance.choice(["", '5" pipe,']) + text.getvalue()[:-1])
     path = _file(tmp_path, "".join(record + chance.choice(["\n", "\r\n\n"]) for record in expected))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert [record for _, record in rows_of(read_records(spark, path, 7))] == expected
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with temporary_settings(spark, {SPLIT_BYTES: "300", **small_batches}):
+        headers, records = read_records(spark, path, 1000)
+    assert (headers, rows_of(records)) == (expected[:1], list(enumerate(expected))[1:])
+
+
+@pytest.mark.parametrize("read", ["1g", "16", "5"], indirect=True)
+def test_awkward_records_are_the_same_at_every_split_size(read, tmp_path):
+    text = '\n"a\n",b\r\n1,lf\n"a\n",b\n"St. Mary" Hospital,5" pipe\r2,cr\r3,crlf\r\n,\n'
+    rows = read(_file(tmp_path, text + '"x\r\n\n\n\n\n\n\n\n\n\ny\r","""\n"'))
+    assert rows_of(rows) == [
+        (1, "1", "lf", None),
+        (2, "a\n", "b", None),
+        (3, '"St. Mary" Hospital', '5" pipe', None),
+        (4, "2", "cr", None),
+        (5, "3", "crlf", None),
+        (6, None, None, None),
+        (7, "x\r" + 10 * "\n" + "y\r", '"\n', None),
+    ]
+
+
+def test_a_file_whose_lines_end_in_cr_alone_is_split_too(read, tmp_path):
+    rows = read(_file(tmp_path, "n,text\r" + "".join(f'{n},"a\rb"\r' for n in range(1, 60))))
+    assert rows_of(rows, "line_no", "n", "text") == [(n, str(n), "a\rb") for n in range(1, 60)]
+    tasks = rows.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == (6 if rows.sparkSession.conf.get(SPLIT_BYTES) == "100" else 1)
+
+
+@pytest.mark.parametrize(("limit", "message"), [(1000, "never closes"), (150, "over 150 bytes")])
+def test_a_stray_quote_is_fatal_and_gathers_no_more_than_a_record(read, tmp_path, limit, message):
+    with pytest.raises(MalformedCsvError, match=message):
+        read(_file(tmp_path, 'a,b\n1,"open\n' + "2,3\n" * 100), max_record_bytes=limit)
+
+
+def test_written_rows_come_back_typed_with_empty_text_apart_from_null(spark, tmp_path):
+    rows = [("", 1), (None, None), ("x", -2)]
+    write_csv(frame(spark, rows, "id string, n int"), str(tmp_path / "out"))
+    back = read_written_csv(spark, str(tmp_path / "out"), {"id": "string", "n": "int"})
+    assert rows_of(back) == [(None, None), ("", 1), ("x", -2)]

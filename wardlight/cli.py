@@ -19,6 +19,7 @@ from wardlight.reports.publishing import ALL_REPORTS, publish_reports
 from wardlight.reports.slicers import Slicers
 from wardlight.session import get_session
 from wardlight.sources.csv_files import AmbiguousHeaderError
+from wardlight.sources.csv_records import MalformedCsvError
 from wardlight.sources.database import SETTINGS_PREFIX, Database, create_schema, load_database
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.warehouse_store import open_warehouse
@@ -45,6 +46,8 @@ JOBS = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_INPUT_ERRORS = (FileNotFoundError, AmbiguousHeaderError, MalformedCsvError, MissingColumnsError)
+
 # A command returns a message if it failed; it becomes the process's error output and exit status.
 Command = Callable[[SparkSession, argparse.Namespace], str | None]
 
@@ -53,7 +56,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Replace the warehouse from a folder of the five CSV extracts."""
     report = refresh_from_csv(spark, args.input, args.rejects, args.warehouse, strict=args.strict)
     if not report.published:
-        return f"Nothing was published; see {report.reject_folder}/violations"
+        return f"Nothing was published; see {args.rejects}/violations"
     return None
 
 
@@ -155,5 +158,5 @@ def main(argv: Sequence[str] | None = None) -> str | None:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (FileNotFoundError, AmbiguousHeaderError, MissingColumnsError) as error:
+    except _INPUT_ERRORS as error:
         return str(error)

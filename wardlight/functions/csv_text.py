@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!{_BYTE_ORDER_MARK}|\r?\n|\z){_CELL}(?:,{_CELL})*+"
-_OPEN_CELL = r'"(?:[^"]++|"")*+\z'
-_OPEN_RECORD = rf"\A(?:(?!{_OPEN_CELL}){_CELL},)*+{_OPEN_CELL}"
+_WHOLLY_QUOTED = r'\A(?:"[^"]*+")++\z'
 _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
 
@@ -28,11 +27,6 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted cell open, for the next to continue."""
-    return line.rlike(_OPEN_RECORD)
-
-
 def quoted_cells(record: Column) -> Column:
     """The cells of a record as written, so that callers `unquote` only those they use."""
     any_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -40,9 +34,9 @@ def quoted_cells(record: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """The value of one of the `quoted_cells`."""
+    """The value of one of the `quoted_cells`. One that goes on after its quotes stays as it is."""
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    return F.when(cell.startswith('"') & cell.rlike(_WHOLLY_QUOTED), inner).otherwise(cell)
 
 
 def pick_cells(cells: Column, places: Column) -> Column:
@@ -59,3 +53,8 @@ def column_name(header: Column) -> Column:
 def normalize_name(header: str) -> str:
     """`column_name` for a header that is already part of a schema."""
     return re.sub(_NOT_ALPHANUMERIC, "_", header.lower()).strip("_")
+
+
+def header_cells(header: str) -> list[str]:
+    """`quoted_cells` for a header that is to become a schema."""
+    return re.findall(f",({_CELL})", f",{header}")

@@ -11,7 +11,7 @@ from wardlight.plans import conform
 from wardlight.plans.quarantine import held_listing, quarantine_release
 from wardlight.session import run_together
 from wardlight.sources.data_folder import read_extract
-from wardlight.sources.rejects import publish_rejects
+from wardlight.sources.outputs import publish_outputs
 from wardlight.sources.scratch import checkpoint, scratch_folder, stage
 
 
@@ -60,7 +60,7 @@ def hospital_rejects(spark: SparkSession, data_dir: str, output_dir: str = "") -
     """Write the hospital rows that lack an id, a name or a valid state, with the reason."""
     rejects = checkpoint(read_hospital_rows(spark, data_dir).rejects())
     output_dir = output_dir or scratch_folder(spark, "rejects")
-    publish_rejects(spark, output_dir, {f"rejected_{HOSPITALS.name}": rejects})
+    publish_outputs(spark, output_dir, {f"rejected_{HOSPITALS.name}": rejects})
     return rejects
 
 
@@ -68,7 +68,7 @@ def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str = "") -> Da
     """Write the measure rows that lack a key, a parent, a date or a score, with the reason."""
     rejects = stage(read_release(spark, data_dir).fact_rejects())
     output_dir = output_dir or scratch_folder(spark, "rejects")
-    publish_rejects(spark, output_dir, {f"rejected_{FACTS.name}": rejects})
+    publish_outputs(spark, output_dir, {f"rejected_{FACTS.name}": rejects})
     return rejects
 
 
@@ -77,5 +77,5 @@ def constraint_quarantine(spark: SparkSession, data_dir: str, output_dir: str =
     held = quarantine_release(read_release(spark, data_dir)).held
     held = dict(zip(held, run_together(spark, *(partial(checkpoint, held[t]) for t in held))))
     outputs = {f"quarantined_{table.name}": rows for table, rows in held.items()}
-    publish_rejects(spark, output_dir or scratch_folder(spark, "quarantine"), outputs)
+    publish_outputs(spark, output_dir or scratch_folder(spark, "quarantine"), outputs)
     return held_listing(held)

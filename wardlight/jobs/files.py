@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.model.tables import FACT_COLUMNS, GEOGRAPHY
 from wardlight.plans import deliveries
 from wardlight.sources.data_folder import read_deliveries, read_stored
-from wardlight.sources.rejects import publish_rejects
+from wardlight.sources.outputs import publish_outputs
 from wardlight.sources.scratch import scratch_folder
 
 
@@ -37,7 +37,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFr
     """Every record of every file as text cells. Writes the over-long ones to a quarantine."""
     files = _files(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "scan")
-    publish_rejects(spark, output_dir, {"overlong_records": deliveries.overlong_records(files)})
+    publish_outputs(spark, output_dir, {"overlong_records": deliveries.overlong_records(files)})
     return deliveries.scan_records(files)
 
 
@@ -45,7 +45,7 @@ def conform_measure_files(spark: SparkSession, data_dir: str, output_dir: str =
     """The accepted measure files as one typed table. Writes a report of the refused ones."""
     files = _files(spark, data_dir).where(deliveries.IS_MEASURE_FILE)
     output_dir = output_dir or scratch_folder(spark, "conform")
-    publish_rejects(spark, output_dir, {"refused_files": deliveries.refusals(files)})
+    publish_outputs(spark, output_dir, {"refused_files": deliveries.refusals(files)})
     return deliveries.measure_rows(files).rows.selectExpr(
         *deliveries.POSITION, "source_file AS source_key", "category", "measure_name", *FACT_COLUMNS
     )
@@ -55,7 +55,7 @@ def conform_hospital_files(spark: SparkSession, data_dir: str, output_dir: str =
     """The accepted hospital files as one typed table. Writes a report of the refused ones."""
     files = _files(spark, data_dir).where(deliveries.IS_HOSPITAL_FILE)
     output_dir = output_dir or scratch_folder(spark, "conform")
-    publish_rejects(spark, output_dir, {"refused_files": deliveries.refusals(files)})
+    publish_outputs(spark, output_dir, {"refused_files": deliveries.refusals(files)})
     return deliveries.hospital_rows(files, read_stored(spark, data_dir, GEOGRAPHY)).flagged()
 
 

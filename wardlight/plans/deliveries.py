@@ -49,10 +49,12 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
         WHEN size(missing_targets) = 0 THEN 'accepted'
         WHEN {IS_HOSPITAL_FILE} THEN 'failed'
         ELSE 'skipped' END"""
+    record_count = F.greatest(F.size(csv_text.records("content")) - 1, F.lit(0))
     return (
         deliveries.withColumn("header", F.transform(header, csv_text.unquote))
         .withColumn("columns", F.transform("header", csv_text.column_name))
-        # The header is read first, so that a job which needs no more doesn't shuffle the text.
+        .withColumn("record_count", record_count.cast("bigint"))
+        # These are read first, so that a job which needs no more doesn't shuffle the text.
         .dropDuplicates(["delivery_id", "source_key"])
         .withColumn("choices", F.expr(choices))
         .withColumn("missing_targets", F.expr(missing))
@@ -87,10 +89,7 @@ def alias_choices(files: DataFrame) -> DataFrame:
 
 def admissions(files: DataFrame) -> DataFrame:
     """The status of each file, what it lacks, and how many records follow its header."""
-    record_count = F.greatest(F.size(csv_text.records("content")) - 1, F.lit(0)).cast("bigint")
-    return files.select(
-        "delivery_id", "source_key", "status", "missing_targets", record_count.alias("record_count")
-    )
+    return files.select("delivery_id", "source_key", "status", "missing_targets", "record_count")
 
 
 def refusals(files: DataFrame) -> DataFrame:

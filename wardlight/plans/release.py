@@ -55,6 +55,15 @@ def _mark_known(rows: DataFrame, parent: DataFrame | None, key: str) -> DataFram
     return rows.join(parent.selectExpr("*", f"true AS {key}_known"), key, "left")
 
 
+def explain_rejects(screened: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the invalid ones among screened rows, with why they are invalid."""
+    return (
+        failing(screened, _fact_rules(), "failed_rules")
+        .select(*columns, "failed_rules")
+        .withColumn("rejection_reason", F.lit(FACT_REJECTION))
+    )
+
+
 @dataclass(frozen=True)
 class TypedRecords:
     """The typed records of some files. Within a source, `position` tells which comes first."""
@@ -178,6 +187,15 @@ class FactScreen:
         carried = valid.drop(*candidates.columns, "facility_id_known", "measure_id_known").columns
         return valid.select(*candidates.columns, *carried)
 
+    def winners_and_rejects(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Both in one frame, told apart by `valid`, so that the rows meet the dimensions once.
+
+        `order` must be unique: it gives each invalid row a group of its own, and so keeps it.
+        """
+        marked = self._marked(candidates).withColumn("valid", ~any_broken(_fact_rules()))
+        grouped = marked.withColumn("_alone", F.when(~F.col("valid"), F.struct(*order)))
+        return first_per_key(grouped, [*FACTS.natural_key, "_alone"], order).drop("_alone")
+
     def flagged(self, candidates: DataFrame) -> DataFrame:
         """All rows, with `valid`."""
         valid = ~any_broken(_fact_rules())
@@ -185,11 +203,7 @@ class FactScreen:
 
     def rejects(self, candidates: DataFrame) -> DataFrame:
         """The invalid rows, with `failed_rules` and `rejection_reason`."""
-        return (
-            failing(self._marked(candidates), _fact_rules(), "failed_rules")
-            .select(*candidates.columns, "failed_rules")
-            .withColumn("rejection_reason", F.lit(FACT_REJECTION))
-        )
+        return explain_rejects(self._marked(candidates), candidates.columns)
 
     def _marked(self, candidates: DataFrame) -> DataFrame:
         marked = _mark_known(candidates, self.hospitals, "facility_id")
@@ -229,6 +243,14 @@ class Release:
         """The validated facts, without ids."""
         return self.measures.winners(self.screen).select(*FACT_COLUMNS)
 
+    def facts_between(self, first_key: int, last_key: int) -> DataFrame:
+        """The `facts` of an inclusive range of `date_key`. Rows of other periods are not shuffled.
+
+        They still count for which measures are known.
+        """
+        in_range = self.measures.rows.where(F.col("date_key").between(first_key, last_key))
+        return self.screen.winners(in_range, self.measures.order).select(*FACT_COLUMNS)
+
     def fact_rejects(self) -> DataFrame:
         """The measure rows that can't be facts, repeats included."""
         return self.screen.rejects(self.measures.candidates())

@@ -1 +1,8 @@
-"""Reading and writing: CSV files, Parquet snapshots, catalog tables, databases, scratch space."""
+
+
+import sys
+
+from pyspark import cloudpickle
+
+# The record cutter of the CSV reader travels with its tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

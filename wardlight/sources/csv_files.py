@@ -1,16 +1,15 @@
 """Headed CSV files, read and written with every cell as untouched text."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlight.functions import csv_text
 from wardlight.model.layouts import LINE_NO
-from wardlight.sources.csv_lines import number_by_file_position, read_records
-from wardlight.sources.files import exists, has_file_over
+from wardlight.sources.csv_records import MalformedCsvError, read_records
+from wardlight.sources.files import exists
 
 # Holds the text of a record that has more cells than its header, and null for all other records.
 OVERLONG = "_overlong_record"
@@ -32,60 +31,54 @@ def normalize_header(cells: Sequence[str | None]) -> list[str]:
     return names
 
 
-def read_csv(spark: SparkSession, path: str, max_task_bytes: int = 1 << 30) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    position: str = LINE_NO,
+    keep_empty_text: bool = False,
+    max_record_bytes: int = 16 << 20,
+) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under normalised column names.
 
-    `line_no` orders the records: it is the file's own column of that name, or else the record's
-    position from 1. Short records are padded with nulls and long ones are marked in `OVERLONG`.
-
-    Files over `max_task_bytes` are split among tasks, even if their cells hold line breaks. Their
-    positions count lines, not records, as closing the gaps would take a shuffle of all the text.
+    The column `position` orders the records: it is the file's own column of that name, or else
+    counts them from 1. Short records are padded with nulls and long ones are marked in `OVERLONG`.
+    An empty cell is null, unless it is quoted and `keep_empty_text` is set. Files of any size are
+    split among tasks, which never changes a row. `read_records` says which files are refused.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file or folder {path}")
-    read = _read_split if has_file_over(spark, path, max_task_bytes) else _read_whole
-    return read(spark, path).withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
-
-
-def _read_whole(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(**_QUOTING, multiLine=True, columnNameOfCorruptRecord=OVERLONG)
-    header = reader.csv(path).first()
-    if header is None:
-        return spark.range(0).toDF(LINE_NO)
-    names = normalize_header(header)
-
-    # Given the header as typed, Spark refuses a part whose columns stand in another order.
-    as_typed = [*(cell or name for cell, name in zip(header, names)), OVERLONG]
-    schema = StructType([StructField(cell, StringType()) for cell in as_typed])
-    rows = reader.csv(path, schema, header=True, enforceSchema=not all(header))
-    misfit = F.col(OVERLONG)
-    too_wide = misfit.isNotNull() & (F.size(csv_text.quoted_cells(misfit)) > len(names))
-    rows = rows.toDF(*names, OVERLONG).withColumn(OVERLONG, F.when(too_wide, misfit))
-    return rows if LINE_NO in names else number_by_file_position(rows)
-
-
-def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    records = read_records(spark, path).withColumn("cells", csv_text.quoted_cells(F.col("record")))
-    first = records.orderBy(LINE_NO).limit(1)
-    header_text, header = first.select("record", F.transform("cells", csv_text.unquote)).first()
-    names = normalize_header(header)
-
-    is_header = F.col("record") == header_text
-    if records.where(is_header).count() < len(spark.read.text(path).inputFiles()):
-        raise ValueError(f"The files under {path} don't all have the same header")
-    places = F.sequence(F.lit(1), F.lit(len(names)))
+    headers, records = read_records(spark, path, max_record_bytes)
+    names, *others = {tuple(normalize_header(csv_text.header_cells(h))) for h in headers} or [()]
+    if others:
+        raise MalformedCsvError(f"The files under {path} don't all have the same header")
+
+    def value(cell: Column) -> Column:
+        empty = [""] if keep_empty_text else ["", '""']
+        return F.when(~cell.isin(empty), csv_text.unquote(cell))
+
+    # Most records have no quote, and need no more than a split.
+    has_quotes = F.col("record").contains('"')
+    quoted = F.transform(csv_text.quoted_cells(F.col("record")), value)
+    cells = F.when(has_quotes, quoted).otherwise(F.split("record", ","))
     columns = {
-        LINE_NO: F.col(LINE_NO),
-        **{name: F.get("values", index) for index, name in enumerate(names)},
-        OVERLONG: F.when(F.size("cells") > len(names), F.col("record")),
+        **{
+            name: f"if(has_quotes OR get(cells, {index}) <> '', get(cells, {index}), NULL)"
+            for index, name in enumerate(names)
+        },
+        OVERLONG: f"if(size(cells) > {len(names)}, record, NULL)",
     }
-    return (
-        records.where(~is_header)
-        .withColumn("values", csv_text.pick_cells(F.col("cells"), places))
-        .select(*(column.alias(name) for name, column in columns.items()))
+    return records.withColumns({"cells": cells, "has_quotes": has_quotes}).selectExpr(
+        f"bigint({columns.pop(position, 'position')}) AS {position}",
+        *(f"{column} AS `{name}`" for name, column in columns.items()),
     )
 
 
+def read_written_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read columns that `write_csv` wrote back in their types; empty text stays apart from null."""
+    text = read_csv(spark, path, keep_empty_text=True)
+    return text.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a new folder of headed CSV files; no rows give a header alone.
 

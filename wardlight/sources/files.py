@@ -25,12 +25,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file, or any data file of a folder, has more than `size` bytes."""
-    system, location = locate(spark, path)
-    if system.getContentSummary(location).getLength() <= size:
-        return False
-    return spark.read.format("binaryFile").load(path).where(f"length > {size}").count() > 0
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of a file, named by a URI as Spark reports it."""
+    system, location = locate(spark, spark._jvm.java.net.URI(uri))
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
