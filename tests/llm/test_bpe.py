@@ -49,7 +49,7 @@ def test_an_edit_gives_the_table_of_the_edited_text(vocabulary, by_merging):
 def test_an_edit_leaves_the_entries_of_distant_words_untouched(vocabulary):
     encoder, text = PrefixEncoder(vocabulary), "first middle last"
     marked = [-1] * 5 + encoder.table(" middle") + [-2] * 5
-    assert encoder.edit(text, marked, 9, 12, "st") == [-1] * 5 + encoder.table(" midst") + [-2] * 5
+    assert encoder.edit(text, marked, 9, 11, "g") == [-1] * 5 + encoder.table(" midge") + [-2] * 5
 
 
 def test_a_token_that_no_merge_leads_to_is_refused():

@@ -111,8 +111,8 @@ class PrefixEncoder:
     def edit(self, text: str, table: list[int], start: int, end: int, insert: str) -> list[int]:
         """The table of `text[:start] + insert + text[end:]`, from the table of `text`.
 
-        Only the words that the edit touches are split again, and of their entries only those
-        after the last unchanged byte are computed.
+        Only the words at and next to the edit are split again, and the entries of the bytes before
+        it are kept.
         """
         before = regex.search(f"(?r){_BOUNDARY}", text, endpos=start)
         after = regex.search(_BOUNDARY, text, pos=end)
