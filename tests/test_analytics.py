@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.factories import fact, frame, hospital, warehouse
-from tests.support import rows_of, run_sql, table_rows
+from tests.support import read_csv_folder, rows_of, run_sql, table_rows
 from wardlight.analytics import distributions, estimates, identity, index, reporting
 from wardlight.jobs import analytics, quality
 from wardlight.model.tables import HOSPITALS
@@ -194,11 +194,20 @@ def test_estimated_scores_beat_the_mean_and_never_see_test_scores(spark, stored)
     assert np.allclose(again["estimated_score"], rows.estimated_score)
 
 
-def test_measures_beyond_the_model_get_their_train_mean(spark, small_folder):
-    result = estimates.estimate_scores(read_warehouse(spark, small_folder), max_modelled_measures=3)
-    rows = result.rows.toPandas()
-    assert np.isfinite(rows.estimated_score).all()
-    assert 0 < (rows.groupby("measure_id").estimated_score.nunique() > 1).sum() <= 3
+def test_every_one_of_thousands_of_measures_is_modelled(spark):
+    measures = {f"M{n}": (f"Measure {n}", "Timely Care") for n in range(2000)}
+    facts = [fact(f"H{k}", key, n + k) for n, key in enumerate(measures) for k in range(9)]
+    result = estimates.estimate_scores(warehouse(spark, facts, measures=measures))
+    spreads = result.rows.groupBy("measure_id").agg(F.stddev("estimated_score").alias("spread"))
+    assert spreads.where("spread > 0.5").count() == 2000
+    assert result.test_error < 0.75 * result.naive_error
+
+
+@pytest.mark.parametrize("job", [analytics.missing_score_estimates, analytics.rating_prediction])
+def test_a_model_job_writes_its_two_errors(spark, medium_folder, tmp_path, job):
+    job(spark, medium_folder, str(tmp_path))
+    (errors,) = read_csv_folder(tmp_path / "errors")
+    assert 0 < float(errors["test_error"]) < 0.85 * float(errors["naive_error"])
 
 
 def test_a_single_score_is_its_own_estimate(spark):

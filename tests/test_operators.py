@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+import string
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, pairwise, product
 
@@ -10,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.factories import frame
-from tests.support import rows_of
-from wardlight.operators import ordering
+from tests.support import final_plan, rows_of
+from wardlight.operators import neighbours, ordering
 from wardlight.operators.clustering import assign, learn_centres
 from wardlight.operators.components import connected_components
 from wardlight.operators.dedup import first_per_key
-from wardlight.operators.edit_distance import near_matches
-from wardlight.operators.joins import dense_grid
+from wardlight.operators.edit_distance import candidate_pairs, near_matches
+from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, dense_grid, salted_join
 from wardlight.operators.neighbours import nearest_neighbours
 from wardlight.operators.pairs import pair_correlations, pair_products
 from wardlight.operators.rules import failing, passing
@@ -86,10 +87,33 @@ def test_the_previous_row_is_found_across_slices(spark, chance):
     assert rows_of(linked, "key", "before") == expected
 
 
-@pytest.mark.parametrize("block_bytes", [200, 10**6])
-def test_a_grid_has_every_cell_once_in_one_block_or_many(spark, block_bytes):
-    grid = dense_grid(spark.range(5), spark.range(30).toDF("member"), block_bytes)
-    assert rows_of(grid) == list(product(range(5), range(30)))
+@pytest.mark.parametrize("limit", [200, 10**6])
+def test_a_grid_has_every_cell_once_and_is_broadcast_only_within_the_limit(spark, limit):
+    with temporary_settings(spark, _broadcast_limit(limit)):
+        grid = dense_grid(spark.range(5), spark.range(30).toDF("member"), "id")
+        assert ("Broadcast" in final_plan(grid)) == (limit > 200)
+        assert rows_of(grid) == list(product(range(5), range(30)))
+
+
+def test_rows_are_numbered_without_a_broadcast_beyond_the_limit(spark):
+    with temporary_settings(spark, _broadcast_limit(0)):
+        numbered = ordering.number_rows(spark.range(50), [F.desc("id")], "n")
+        assert "Broadcast" not in final_plan(numbered)
+        assert rows_of(numbered) == [(n, 50 - n) for n in range(1, 51)]
+
+
+def _broadcast_limit(size: int) -> dict[str, str]:
+    return {BROADCAST_LIMIT_SETTING: str(size), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key")
+    table = spark.range(2950).selectExpr("id AS key", "-id AS value")
+    with temporary_settings(spark, _broadcast_limit(0)):
+        joined = salted_join(rows, table, "key", "left")
+        found = rows_of(joined.select("id", "value", F.spark_partition_id()))
+    assert [value for _, value, _ in found] == [0] * 2900 + [*range(-2900, -2950, -1)] + [None] * 50
+    assert max(Counter(task for *_, task in found).values()) < 1000
 
 
 def test_pair_statistics_equal_those_over_all_pairs(spark, chance):
@@ -116,13 +140,16 @@ def test_pair_statistics_equal_those_over_all_pairs(spark, chance):
     assert rows_of(pair_correlations(values, "owner", "item", "value")) == correlations
 
 
-def test_components_follow_long_chains_rings_and_hubs(spark, chance):
+@pytest.mark.parametrize("edges_at_once", [40, 10**6])
+def test_components_follow_long_chains_rings_and_hubs(spark, chance, edges_at_once):
     names = [f"n{number:04}" for number in chance.sample(range(10**4), 900)]
     chain, ring, hub, ordered = names[:400], names[400:450], names[450:700], sorted(names[700:])
     edges = [*pairwise(chain), *pairwise(ring + ring[:1]), *pairwise(ordered), ("solo", "solo")]
     edges += [(max(hub), spoke) for spoke in hub] * 2
     chance.shuffle(edges)
-    found = connected_components(frame(spark, edges, "a string, b string").repartition(8))
+    spread = frame(spark, edges, "a string, b string").repartition(8)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = connected_components(spread, edges_at_once)
     parts = (chain, ring, hub, ordered)
     assert rows_of(found) == sorted(
         (n, min(part)) for part in parts for n in part if n != min(part)
@@ -154,8 +181,17 @@ def test_near_matches_miss_no_pair(spark, chance, limit):
     assert rows_of(near_matches(*sides, ["block"], limit, tile_size=5)) == expected
 
 
+def test_names_with_a_common_ending_are_not_all_compared(spark, chance):
+    def names() -> list[tuple]:
+        towns = ("".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(4000))
+        return [("75001", f"{town} general hospital") for town in towns]
+
+    sides = (frame(spark, names(), "zip string, text string") for _ in range(2))
+    assert candidate_pairs(*sides, ["zip"], 3).count() < 4000**2 / 20
+
+
 @pytest.mark.parametrize("size", [0, 1, 4, 700])
-def test_nearest_neighbours_are_the_true_ones(spark, chance, size):
+def test_nearest_neighbours_are_the_true_ones(spark, chance, size, monkeypatch):
     def point(number: int) -> list[float]:
         if number % 3 == 0:
             return [0.5, 0.5, 0.5]
@@ -170,6 +206,9 @@ def test_nearest_neighbours_are_the_true_ones(spark, chance, size):
     rows = frame(spark, list(points.items()), "id string, point array<double>")
     for box_size in (4, 200):
         assert rows_of(nearest_neighbours(rows, 5, box_size)) == expected
+    # With so small a sample the boxes are too large, and are dealt into tiles.
+    monkeypatch.setattr(neighbours, "_MAX_SAMPLES", 50)
+    assert rows_of(nearest_neighbours(rows, 5, 40)) == expected
 
 
 @pytest.mark.parametrize("distinct_points", [0, 1, 3, 5, 6])

@@ -15,7 +15,8 @@ from wardlight.model.warehouse import Warehouse
 from wardlight.operators.factors import FactorModel, fit_factors, with_factors
 from wardlight.operators.joins import dense_grid, lookup_table
 from wardlight.operators.sampling import held_out
-from wardlight.sources.scratch import checkpoint
+from wardlight.sources.outputs import publish_figures
+from wardlight.sources.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ class Estimates:
     test_error: float | None
     naive_error: float | None
 
+    def publish_errors(self, folder: str) -> None:
+        """Write the two errors as the CSV table `errors` of a folder, in place of the last."""
+        figures = {"test_error": self.test_error, "naive_error": self.naive_error}
+        publish_figures(self.rows.sparkSession, folder, errors=[figures])
+
 
 def _clipped(value: str, low: int, high: int) -> str:
     """SQL that keeps a value within bounds. Unlike `least` and `greatest`, it keeps a null."""
@@ -81,34 +87,29 @@ def _fit_rating(train: DataFrame) -> Column:
 
 
 def estimate_scores(
-    warehouse: Warehouse,
-    test_share: float = 0.1,
-    seed: int = 0,
-    rank: int = 4,
-    max_modelled_measures: int = 1500,
+    warehouse: Warehouse, test_share: float = 0.1, seed: int = 0, rank: int = 4
 ) -> Estimates:
     """A score for every scored hospital on every scored measure, from a few hidden factors.
 
     Reported pairs are split into 'train' and 'test' by their ids; the others are 'missing'. The
     errors are mean absolute ones in units of the measure's spread, and the naive guess is the
-    measure's train mean. That mean is also the estimate for a measure that is constant, or rarer
-    than the `max_modelled_measures` most reported ones.
+    measure's train mean. That mean is also the estimate for a measure that is constant.
     """
     values = checkpoint(measure_values(warehouse))
     tested = held_out(values, ["facility_id", "measure_id"], test_share, seed)
     pairs = values.withColumn("tested", tested)
-    scales = lookup_table(_train_scales(pairs, max_modelled_measures))
+    scales = lookup_table(_train_scales(pairs))
     z_score = _clipped("(value - mean) / spread", -_Z_LIMIT, _Z_LIMIT)
     pairs = pairs.join(scales, "measure_id").withColumn(
-        "z", F.expr(f"if(modelled AND NOT tested, {z_score}, NULL)")
+        "z", F.expr(f"if(spread > 0 AND NOT tested, {z_score}, NULL)")
     )
-    model = fit_factors(pairs.where("z IS NOT NULL"), "facility_id", "measure_id", "z", rank)
-
     reported = pairs.groupBy("facility_id").agg(
         F.expr("map_from_entries(collect_list((measure_id, (value, tested)))) AS reported"),
         F.expr("collect_list(nvl2(z, (measure_id, z), NULL)) AS evidence"),
     )
-    hospitals = checkpoint(with_factors(reported, "evidence", model).drop("evidence"))
+    reported = stage(reported)
+    model = fit_factors(reported, "evidence", rank)
+    hospitals = stage(with_factors(reported, "evidence", model).drop("evidence"))
     measures = lookup_table(_with_loadings(scales, model))
     deviation = " + ".join(f"factors[{i}] * loading_{i}" for i in range(rank))
     estimate = f"mean + nvl(spread * ({deviation}), 0)"
@@ -116,7 +117,7 @@ def estimate_scores(
     errors = _score_errors(hospitals, measures, estimate)
     log.info("Score error on test pairs: %s; of the measure's train mean: %s", *errors)
     rows = (
-        dense_grid(hospitals, measures)
+        dense_grid(hospitals, measures, "facility_id")
         .withColumn("pair", F.try_element_at("reported", "measure_id"))
         .selectExpr(
             "facility_id",
@@ -140,23 +141,16 @@ def _score_errors(hospitals: DataFrame, measures: DataFrame, estimate: str) -> R
     )
 
 
-def _train_scales(pairs: DataFrame, max_modelled: int) -> DataFrame:
-    """Each measure's train `mean` and `spread`, and whether it is `modelled`."""
+def _train_scales(pairs: DataFrame) -> DataFrame:
+    """Each measure's train `mean` and `spread`. One without train values gets the typical mean."""
     trained = F.expr("if(tested, NULL, value)")
-    scales = pairs.groupBy("measure_id").agg(
-        F.avg(trained).alias("mean"), spread(trained).alias("spread"), F.count(trained).alias("n")
-    )
-    scales = checkpoint(scales)
-    common = scales.where("spread > 0").orderBy(F.desc("n"), "measure_id").limit(max_modelled)
+    figures = F.avg(trained).alias("mean"), spread(trained).alias("spread")
+    scales = checkpoint(pairs.groupBy("measure_id").agg(*figures))
     typical_mean = scales.agg(F.avg("mean")).scalar()
-    return (
-        scales.join(common.selectExpr("measure_id", "true AS modelled"), "measure_id", "left")
-        .withColumn("mean", F.coalesce("mean", typical_mean, F.lit(0.0)))
-        .drop("n")
-    )
+    return scales.withColumn("mean", F.coalesce("mean", typical_mean, F.lit(0.0)))
 
 
 def _with_loadings(scales: DataFrame, model: FactorModel) -> DataFrame:
     columns = {f"loading_{i}": loading for i, loading in enumerate(model.loadings.T)}
     loadings = scales.sparkSession.createDataFrame(pa.table({"measure_id": model.items, **columns}))
-    return scales.drop("modelled").join(loadings, "measure_id", "left")
+    return scales.join(loadings, "measure_id", "left")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.model.warehouse import Warehouse
-from wardlight.operators.dedup import top_per_group
 from wardlight.operators.joins import dense_grid, lookup_table
 from wardlight.reports.measures import scored
 
@@ -23,7 +22,7 @@ def reporting_coverage(warehouse: Warehouse) -> DataFrame:
         .count()
     )
     return (
-        dense_grid(states, warehouse.measures.select("measure_id", "category"))
+        dense_grid(states, warehouse.measures.select("measure_id", "category"), "state")
         .join(reporting, ["state", "measure_id"], "left")
         .selectExpr(
             "state",
@@ -64,20 +63,18 @@ def reporting_gaps(warehouse: Warehouse) -> DataFrame:
 
 
 def latest_score_change(warehouse: Warehouse) -> DataFrame:
-    """Each hospital's latest score on each measure, and its change since the score before."""
+    """Each hospital's latest score on each measure, and its change since the score before.
+
+    A series has one fact per period, so its length doesn't grow with the number of hospitals.
+    """
     dated = scored(warehouse.facts).where("start_date IS NOT NULL")
-    newest_first = [F.desc("start_date"), F.desc("end_date"), F.desc("score")]
-    last_two = (
-        top_per_group(dated, _SERIES, newest_first, 2)
-        .groupBy(*_SERIES)
-        .agg(
-            *(
-                F.expr(f"max(if(position = {position}, {column}, NULL)) AS {label}_{column}")
-                for position, label in enumerate(("latest", "previous"), start=1)
-                for column in ("start_date", "score")
-            )
-        )
+    series = Window.partitionBy(*_SERIES).orderBy("start_date", "end_date", "score")
+    steps = dated.select(
+        *_SERIES,
+        F.row_number().over(series).cast("bigint").alias("period_count"),
+        *(F.col(column).alias(f"latest_{column}") for column in ("start_date", "score")),
+        *(F.lag(name).over(series).alias(f"previous_{name}") for name in ("start_date", "score")),
+        F.lead("score").over(series).isNull().alias("is_latest"),
     )
-    lengths = dated.groupBy(*_SERIES).agg(F.count("*").alias("period_count"))
     change = F.expr("latest_score - previous_score")
-    return lengths.join(last_two, _SERIES).withColumn("score_change", change)
+    return steps.where("is_latest").drop("is_latest").withColumn("score_change", change)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import distributions, estimates, identity, index, peers, reporting
+from wardlight.analytics.variation import geographic_variation
 from wardlight.jobs.build import build_dim_hospital
 from wardlight.model.tables import HOSPITALS
 from wardlight.reports.publishing import publish_reports
@@ -25,6 +26,11 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.measure_correlations(read_warehouse(spark, data_dir))
 
 
+def measure_geographic_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each measure varies across the country, and how much of that lies between states."""
+    return geographic_variation(read_warehouse(spark, data_dir))
+
+
 def measure_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact percentile of every result within its measure, overall and in its period."""
     return distributions.measure_percentile_ranks(read_warehouse(spark, data_dir))
@@ -84,11 +90,15 @@ def hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.hospital_peer_groups(read_warehouse(spark, data_dir))
 
 
-def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hospital's rating as its scores predict it. Logs the error on held-out hospitals."""
-    return estimates.predict_ratings(read_warehouse(spark, data_dir)).rows
+def rating_prediction(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Every hospital's rating as its scores predict it. Writes the error on held-out hospitals."""
+    predicted = estimates.predict_ratings(read_warehouse(spark, data_dir))
+    predicted.publish_errors(output_dir or scratch_folder(spark, "ratings"))
+    return predicted.rows
 
 
-def missing_score_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for every hospital and measure. Logs the error on held-out scores."""
-    return estimates.estimate_scores(read_warehouse(spark, data_dir)).rows
+def missing_score_estimates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """A score for every hospital and measure. Writes the error on held-out scores."""
+    estimated = estimates.estimate_scores(read_warehouse(spark, data_dir))
+    estimated.publish_errors(output_dir or scratch_folder(spark, "estimates"))
+    return estimated.rows

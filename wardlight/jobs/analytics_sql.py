@@ -150,3 +150,22 @@ distances AS (
 SELECT new_facility_id, first(old_id ORDER BY distance, old_id) AS old_facility_id,
        min(distance)::INTEGER AS name_distance, count(*) AS candidate_count
 FROM distances WHERE distance <= 3 GROUP BY ALL"""
+
+GEOGRAPHIC_VARIATION = f"""WITH {_MEASURE_VALUES},
+located AS (
+    SELECT measure_id, category, state, value,
+           avg(value) OVER (PARTITION BY measure_id) AS mean_value,
+           avg(value) OVER (PARTITION BY measure_id, state) AS of_state,
+           avg(value) OVER (PARTITION BY measure_id, region) AS of_region
+    FROM measure_values JOIN stored_hospitals USING (facility_id) JOIN state_regions USING (state))
+SELECT measure_id, category, count(*) AS hospital_count, count(DISTINCT state) AS state_count,
+       mean_value,
+       first(state ORDER BY round(of_state, 6), state) AS lowest_state,
+       first(of_state ORDER BY round(of_state, 6), state) AS lowest_state_mean,
+       first(state ORDER BY round(of_state, 6) DESC, state) AS highest_state,
+       first(of_state ORDER BY round(of_state, 6) DESC, state) AS highest_state_mean,
+       if(min(value) < max(value), var_pop(of_state) / var_pop(value), NULL)
+           AS between_state_share,
+       if(min(value) < max(value), var_pop(of_region) / var_pop(value), NULL)
+           AS between_region_share
+FROM located GROUP BY measure_id, category, mean_value"""

@@ -1,8 +1,9 @@
 """An exact join of texts within a small edit distance, that compares only likely pairs.
 
-A text cut into d + 1 pieces keeps at least one of them whole under d edits, and near its place
-(Li et al., "Pass-Join: A Partition-based Method for Similarity Joins", 2011). So an equi-join on
-pieces finds every match.
+Of d + 1 pieces of a text that don't overlap, at least one stays whole under d edits, and near its
+place. Any such pieces will do, so each text looks up those that are rarest on the other side. A
+part that all texts share, such as a common ending, is then never joined on (Qin et al., "Efficient
+Exact Edit Similarity Query Processing with the Asymmetric Signature Scheme", 2011).
 """
 
 from collections.abc import Sequence
@@ -12,62 +13,76 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup_table
 
+_GRAM_SIZES = (1, 2, 3, 5)
+
 
 def near_matches(
     left: DataFrame, right: DataFrame, block: Sequence[str], limit: int, tile_size: int = 1000
 ) -> DataFrame:
     """The distinct pairs of a `left_text` and a `right_text` of one block within `limit` edits.
 
-    Both frames have the `block` columns and `text`. The result also has the edit `distance`. A
-    piece that many texts share is split into tiles of `tile_size`, which run as separate tasks.
+    Both frames have the `block` columns and `text`. The result also has the edit `distance`.
     """
-    pieces = _pieces(right.select(*block, "text").distinct(), block, limit)
-    tiles = lookup_table(
-        pieces.groupBy("piece").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    )
-    held = pieces.join(tiles, "piece").selectExpr(
-        *block, "piece", "pmod(xxhash64(text), tiles) AS tile", "text AS right_text"
-    )
-    sought = (
-        _probes(left.select(*block, "text").distinct(), block, limit)
-        .join(tiles, "piece")
-        .selectExpr(*block, "piece", "explode(sequence(0, tiles - 1)) AS tile", "text AS left_text")
-    )
     return (
-        sought.join(held, [*block, "piece", "tile"])
+        candidate_pairs(left, right, block, limit, tile_size)
         .withColumn("distance", F.levenshtein("left_text", "right_text", limit))
         .where(f"distance BETWEEN 0 AND {limit}")
-        .select(*block, "left_text", "right_text", "distance")
         .distinct()
     )
 
 
-def _piece(block: Sequence[str], limit: int, length: str, shift: str) -> str:
-    """SQL for the hash of piece `number` of a text of `length`, read `shift` off its place."""
-    start, end = (f"({number} * {length}) div {limit + 1}" for number in ("number", "(number + 1)"))
-    text = f"substr(text, int({start} + {shift} + 1), int({end} - {start}))"
-    return f"xxhash64({', '.join([*block, length, 'number', text])}) AS piece"
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, block: Sequence[str], limit: int, tile_size: int = 1000
+) -> DataFrame:
+    """The pairs that `near_matches` compares, once for each piece that they share.
+
+    A piece that many texts share is split into tiles of `tile_size`, which run as separate tasks.
+    """
+    grams = _grams(right, block, limit)
+    counts = lookup_table(grams.groupBy("gram").count())
+    tiles = f"ceil(count / {tile_size})"
+    held = grams.join(counts, "gram").selectExpr(
+        *block, "gram", f"pmod(xxhash64(text), {tiles}) AS tile", "text AS right_text"
+    )
+    sought = _rarest_pieces(_grams(left, block, limit), counts, block, limit).selectExpr(
+        *block, "gram", f"explode(sequence(0, {tiles} - 1)) AS tile", "text AS left_text"
+    )
+    return sought.join(held, [*block, "gram", "tile"]).select(*block, "left_text", "right_text")
+
 
+def _grams(texts: DataFrame, block: Sequence[str], limit: int) -> DataFrame:
+    """Every stretch of each distinct text: its `size`, its `start`, and as `gram` its hash.
 
-def _pieces(texts: DataFrame, block: Sequence[str], limit: int) -> DataFrame:
-    numbered = texts.selectExpr("*", f"explode(sequence(0, {limit})) AS number")
-    return numbered.selectExpr(*block, "text", _piece(block, limit, "length(text)", "0"))
+    Texts are padded at both ends. That changes no distance, and gives the shortest enough pieces.
+    """
+    padding = f"repeat(char(0), {limit // 2 + 1})"
+    return (
+        texts.select(*block, "text")
+        .distinct()
+        .selectExpr("*", f"concat({padding}, text, {padding}) AS padded")
+        .selectExpr("*", f"explode(array{_GRAM_SIZES}) AS size")
+        .where("size <= length(padded)")
+        .selectExpr("*", "explode(sequence(1, length(padded) - size + 1)) AS start")
+        .withColumn("gram", F.xxhash64(*block, F.expr("substr(padded, start, size)")))
+    )
 
 
-def _probes(texts: DataFrame, block: Sequence[str], limit: int) -> DataFrame:
-    """The stretches of each text that could be a whole piece of a text `growth` shorter.
+def _rarest_pieces(
+    grams: DataFrame, counts: DataFrame, block: Sequence[str], limit: int
+) -> DataFrame:
+    """Each text's `limit` + 1 pieces that occur least often in all, without those that never do.
 
-    It is enough to find a piece n with at most n edits before it and `limit` - n after it.
+    The pieces are chosen within each way of cutting the text into grams of one size.
     """
-    placements = [
-        f"({growth}, {number}, {shift})"
-        for growth in range(-limit, limit + 1)
-        for number in range(limit + 1)
-        for shift in range(-number, number + 1)
-        if abs(growth - shift) <= limit - number
-    ]
+    rarest = f"slice(sort_array(collect_list((nvl(count, 0) AS count, gram))), 1, {limit + 1})"
+    cost = "aggregate(pieces, 0L, (total, piece) -> total + piece.count)"
     return (
-        texts.selectExpr("*", f"inline(array({', '.join(placements)})) AS (growth, number, shift)")
-        .where("growth <= length(text)")
-        .selectExpr(*block, "text", _piece(block, limit, "(length(text) - growth)", "shift"))
+        grams.join(counts, "gram", "left")
+        .groupBy(*block, "text", "size", F.expr("start % size"))
+        .agg(F.expr(f"{rarest} AS pieces"))
+        .where(f"size(pieces) > {limit}")
+        .groupBy(*block, "text")
+        .agg(F.expr(f"min_by(pieces, ({cost}, pieces)) AS pieces"))
+        .select(*block, "text", F.inline(F.array_distinct("pieces")))
+        .where("count > 0")
     )

@@ -1,7 +1,8 @@
-"""Factor analysis of a sparse table of standardised values, in two passes over the data.
+"""Factor analysis of a sparse table of standardised values, by expectation maximisation.
 
-The first pass gives the covariance of the items, whose size doesn't depend on the number of
-owners. The loadings are fitted to that small matrix. The second pass places each owner.
+In each round, tasks place their owners under the current model and add up, for every item, the
+few sums that its next loadings need. Nothing is ever held for a pair of items, so the model and
+the work grow only in proportion to the items, and all of them take part.
 """
 
 from collections.abc import Iterator
@@ -11,15 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from wardlight.operators.pairs import pair_products
-
-# Pulls the covariance of items that few owners share towards zero.
+# Pulls the loadings of an item that few owners have towards zero.
 _PRIOR_OWNERS = 10
 # No item is taken to be explained almost wholly by the factors.
 _MIN_NOISE = 0.1
-_ITERATIONS = 15
 
 
 class FactorModel(NamedTuple):
@@ -30,44 +29,76 @@ class FactorModel(NamedTuple):
     noise: np.ndarray
 
 
-def fit_factors(values: DataFrame, owner: str, item: str, value: str, rank: int) -> FactorModel:
-    """Learn `rank` factors. The covariance is collected, so the caller must bound the items."""
-    pairs = pair_products(values, owner, item, value)
-    found = pairs.selectExpr("a", "b", f"product / (count + {_PRIOR_OWNERS}) AS value").toArrow()
-    items = pc.unique(found["a"]).sort()
-    a, b = (pc.index_in(found[side], items).to_numpy() for side in "ab")
-    covariance = np.zeros((len(items), len(items)))
-    covariance[a, b] = covariance[b, a] = found["value"].to_numpy()
-
-    loadings, noise = np.zeros((len(items), rank)), np.full(len(items), 0.5)
-    usable = min(rank, len(items))
-    for _ in range(_ITERATIONS):
-        scale = np.sqrt(noise)[:, None]
-        strengths, directions = np.linalg.eigh(covariance / scale / scale.T)
-        beyond_noise = np.sqrt(np.maximum(strengths[::-1][:usable] - 1, 0))
-        loadings[:, :usable] = scale * directions[:, ::-1][:, :usable] * beyond_noise
-        noise = np.maximum(np.diag(covariance) - (loadings**2).sum(axis=1), _MIN_NOISE)
-    return FactorModel(items, loadings, noise)
+def fit_factors(owners: DataFrame, cells: str, rank: int, rounds: int = 8) -> FactorModel:
+    """Learn `rank` factors from each owner's array of (item, value) in the column `cells`."""
+    names = owners.select(F.inline(cells)).toDF("item", "value").select("item").distinct()
+    items = names.toArrow()["item"].combine_chunks().sort()
+    start = np.random.default_rng(0).normal(0, 0.1, (len(items), rank))
+    model = FactorModel(items, start, np.ones(len(items)))
+    for _ in range(rounds if len(items) else 0):
+        sums = _sums_per_item(owners.select(cells), model)
+        count, squares, (products, moments) = *sums.T[:2], np.hsplit(sums[:, 2:], [rank])
+        moments = moments.reshape(-1, rank, rank)
+        steadied = moments + _PRIOR_OWNERS * np.eye(rank)
+        loadings = np.linalg.solve(steadied, products[:, :, None])[:, :, 0]
+        unexplained = squares - (loadings * products).sum(axis=1)
+        noise = np.maximum((unexplained + _PRIOR_OWNERS) / (count + _PRIOR_OWNERS), _MIN_NOISE)
+        # Rescaling the factors to unit variance makes a few rounds do the work of dozens.
+        rescaling = np.linalg.cholesky(moments.sum(axis=0) / count.sum())
+        model = FactorModel(items, loadings @ rescaling, noise)
+    return model
 
 
 def with_factors(owners: DataFrame, cells: str, model: FactorModel) -> DataFrame:
     """Add each owner's most likely `factors`, given its array of (item, value) in `cells`."""
-    rank = model.loadings.shape[1]
-    weights = model.loadings / model.noise[:, None]
-    information = weights[:, :, None] * model.loadings[:, None, :]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, values = batch[cells].flatten().flatten()
-            item = pc.index_in(names, model.items).to_numpy()
-            owner = np.repeat(np.arange(len(batch)), batch[cells].value_lengths().to_numpy())
-            precision = np.tile(np.eye(rank), (len(batch), 1, 1))
-            evidence = np.zeros((len(batch), rank))
-            np.add.at(precision, owner, information[item])
-            np.add.at(evidence, owner, weights[item] * values.to_numpy()[:, None])
-            factors = np.linalg.solve(precision, evidence[:, :, None]).ravel()
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rank
-            yield batch.append_column("factors", pa.ListArray.from_arrays(offsets, factors))
+            factors, _ = _posterior(model, len(batch), *_unpack(batch[cells], model))
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * factors.shape[1]
+            yield batch.append_column("factors", pa.ListArray.from_arrays(offsets, factors.ravel()))
 
     schema = StructType(list(owners.schema)).add("factors", ArrayType(DoubleType()))
     return owners.mapInArrow(place, schema)
+
+
+def _sums_per_item(cells: DataFrame, model: FactorModel) -> np.ndarray:
+    """Per item, the sums of 1, value², value × factors, and the factors' second moments."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, item, value = _unpack(batch[0], model)
+            means, covariances = _posterior(model, len(batch), owner, item, value)
+            moments = (covariances + means[:, :, None] * means[:, None]).reshape(len(batch), -1)
+            terms = [np.ones(len(value)), value**2, value[:, None] * means[owner], moments[owner]]
+            sums = _sum_by(item, np.column_stack(terms), len(model.items)).ravel()
+            yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+    found = cells.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total")
+    places, totals = found.toArrow().columns
+    rank = model.loadings.shape[1]
+    sums = np.zeros((len(model.items), 2 + rank + rank**2))
+    sums.flat[places.to_numpy()] = totals.to_numpy()
+    return sums
+
+
+def _unpack(cells: pa.ListArray, model: FactorModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    names, values = cells.flatten().flatten()
+    owners, items = pc.list_parent_indices(cells), pc.index_in(names, model.items)
+    return owners.to_numpy(), items.to_numpy(), values.to_numpy()
+
+
+def _posterior(
+    model: FactorModel, owners: int, owner: np.ndarray, item: np.ndarray, value: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of each owner's factors, given its values."""
+    rank, weights = model.loadings.shape[1], model.loadings / model.noise[:, None]
+    information = (weights[:, :, None] * model.loadings[:, None]).reshape(-1, rank**2)
+    precisions = np.eye(rank) + _sum_by(owner, information[item], owners).reshape(-1, rank, rank)
+    covariances = np.linalg.inv(precisions)
+    evidence = _sum_by(owner, weights[item] * value[:, None], owners)
+    return (covariances @ evidence[:, :, None])[:, :, 0], covariances
+
+
+def _sum_by(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(group, column, groups) for column in rows.T]).astype(float)

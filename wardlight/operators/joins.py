@@ -1,6 +1,5 @@
 """Joins and unions that need more care than a plain call gives."""
 
-import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,7 +11,6 @@ from wardlight.sources.scratch import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.wardlight.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
-_GRID_BLOCK_BYTES = 8 << 20
 _BYTES_PER_VALUE = 24
 
 
@@ -29,8 +27,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     limit. Beyond the limit, the join shuffles both sides afresh, which is the one shape in which
     adaptive execution splits a hot key over several tasks.
     """
-    setting = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    table, size = _measure(rows)
+    return broadcast_if_small(*_measure(rows))
+
+
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table of `size` bytes for broadcast, if that is within the limit."""
+    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     return F.broadcast(table) if size <= int(setting) else table
 
 
@@ -69,17 +71,17 @@ def overall(rows: DataFrame, **aggregates: Column) -> Column:
     return rows.agg(F.struct(*named)).scalar()
 
 
-def dense_grid(
-    rows: DataFrame, members: DataFrame, block_bytes: int = _GRID_BLOCK_BYTES
-) -> DataFrame:
-    """Repeat each row for every member of a dimension, for results that must show empty cells.
+def dense_grid(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Pair each row with every member of a dimension, for results that must show empty cells.
 
-    The rows stay where they are and unfold an array of the members. The dimension is measured
-    first, and cut into as many arrays as it takes to keep each near `block_bytes`.
+    The rows are dealt into tiles by their `key`, and joined to one copy of the members per tile.
+    The dimension is measured first. Within the limit there is a single tile, whose members are
+    broadcast, and the rows stay where they are.
     """
-    members, size = _measure(members)
-    count = math.ceil(size / block_bytes)
-    block_of = F.pmod(F.xxhash64(*members.columns), F.lit(count))
-    blocks = [members.where(block_of == n) for n in range(count)] if count > 1 else [members]
-    packed = F.collect_list(F.struct(*members.columns))
-    return union_all(rows.select("*", F.inline(block.agg(packed).scalar())) for block in blocks)
+    table, size = _measure(members)
+    members = broadcast_if_small(table, size)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = partitions if members is table else 1
+    copies = members.withColumn("_tile", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
+    tiled = rows.withColumn("_tile", F.pmod(F.xxhash64(key), F.lit(tiles)))
+    return tiled.join(copies, "_tile").drop("_tile")

@@ -2,7 +2,8 @@
 
 Space is cut into boxes of equal population, and each box is one Spark group. A first pass finds
 each point's neighbours in its own box, which bounds how far the true ones can be. A second pass
-sends the point to just the boxes within that bound.
+sends the point to just the boxes within that bound. Where there are more points than a bounded
+sample can make boxes for, each box is dealt into tiles, so that a group never outgrows its size.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,9 @@ def nearest_neighbours(points: DataFrame, count: int, box_size: int = 2048) -> D
         top_per_group(points.select("id", "point"), ["point"], ["id"], wanted, "copy"),
         rows=F.count("*"),
     )
-    found = _search(contenders, _sampled_boxes(contenders, seen["rows"], box_size), wanted)
+    boxes = _sampled_boxes(contenders, seen["rows"], box_size)
+    tiles = max((seen["rows"] >> boxes.depth) // box_size, 1)
+    found = _search(contenders, boxes, tiles, wanted)
     shortlists = (
         top_per_group(found, ["id"], ["distance", "neighbour"], wanted)
         .groupBy("id")
@@ -61,7 +64,7 @@ def _coordinates(rows: pa.Table) -> np.ndarray:
     return flat.reshape(len(rows), -1 if len(rows) else 0)
 
 
-def _search(contenders: DataFrame, boxes: Boxes, wanted: int) -> DataFrame:
+def _search(contenders: DataFrame, boxes: Boxes, tiles: int, wanted: int) -> DataFrame:
     """For the first id on each spot, candidates among which are its `wanted` nearest."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +94,14 @@ def _search(contenders: DataFrame, boxes: Boxes, wanted: int) -> DataFrame:
 
     spot = "id string, point array<double>"
     placed = contenders.mapInArrow(place, f"{spot}, copy int, box long")
-    visits = placed.groupBy("box").applyInArrow(plan_visits, f"{spot}, radius double, box long")
+    own_tile, every_tile = f"pmod(xxhash64(id), {tiles})", f"explode(sequence(0L, {tiles - 1}))"
+    placed = placed.selectExpr("*", f"{own_tile} AS tile")
+    homes = placed.groupBy("box", "tile")
+    visits = homes.applyInArrow(plan_visits, f"{spot}, radius double, box long")
+    meeting = ("box", "tile", "visiting_tile")
     return (
-        visits.groupBy("box")
-        .cogroup(placed.groupBy("box"))
+        visits.selectExpr("*", f"{every_tile} AS tile", f"{own_tile} AS visiting_tile")
+        .groupBy(*meeting)
+        .cogroup(placed.selectExpr("*", f"{every_tile} AS visiting_tile").groupBy(*meeting))
         .applyInArrow(answer, f"{spot}, neighbour string, distance double")
     )

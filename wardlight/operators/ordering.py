@@ -6,40 +6,30 @@ slices, work within each slice, and carry only one summary row per slice across
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import join_null_safe
+from wardlight.operators.joins import join_null_safe, lookup_table
 from wardlight.sources.scratch import checkpoint, stage
 
 _SLICE = "_slice"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's position in a total order, from 1 and without gaps."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(ordered, [F.spark_partition_id()], name)
-
-
-def number_runs(rows: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
-    """Number rows from 1 without moving them: by `run`, then in the order they are produced.
+    """Add each row's position in a total order, from 1 and without gaps.
 
-    A run is a stretch of rows that one task produces in one go, such as a partition or a block of
-    a file. The rows are written down first, so a retried task can't change their numbers.
+    The sorted rows are written down first, so a retried task can't change their numbers.
     """
-    runs = {f"_run_{index}": column for index, column in enumerate(run)}
-    marked = stage(rows.withColumns({**runs, "_serial": F.monotonically_increasing_id()}))
-
-    # One row per partition or file block, of which Spark already holds a list to schedule them.
-    extents = marked.groupBy(*runs).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    ends = extents.toArrow().sort_by([(column, "ascending") for column in runs])
-    shift = pc.subtract(pc.cumulative_sum(ends["size"]), ends["last"])
-    shifts = rows.sparkSession.createDataFrame(
-        ends.select(list(runs)).append_column("_shift", shift)
-    )
-    numbered = marked.join(F.broadcast(shifts), list(runs))
-    return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marked = stage(ordered.withColumns(marks))
+
+    # The window sees one row per slice.
+    size, last = F.count("*").alias("size"), F.max("_serial").alias("last")
+    shift = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
+    extents = marked.groupBy(_SLICE).agg(size, last)
+    shifts = lookup_table(extents.select(_SLICE, shift.alias("_shift")))
+    return marked.join(shifts, _SLICE).select(F.expr(f"_serial + _shift AS {name}"), *rows.columns)
 
 
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
