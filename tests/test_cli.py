@@ -10,6 +10,7 @@ from wardlight.cli import JOBS, main
 from wardlight.session import temporary_settings
 from wardlight.sources.database import SETTINGS_PREFIX, Database, read_database
 from wardlight.sources.snapshots import Snapshot
+from wardlight.sources.warehouse_store import open_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,9 @@ def home(spark, tmp_path_factory):
         folder / "input",
         hospital_general=[raw_hospital(), raw_hospital("H2", state="CA")],
         timely_care=[
-            raw_result(score="10"), raw_result("H2", "30"), raw_result(end_date="1/1/2020")
+            raw_result(score="10", measure_name="Emergency wait"),
+            raw_result("H2", "30"),
+            raw_result(end_date="1/1/2020"),
         ],
     )
     assert main(["refresh", *_folders(folder, "input", "rejects", "warehouse")]) is None
@@ -60,6 +63,28 @@ def test_a_report_follows_the_slicers(spark, home, tmp_path, report, column, val
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "state", column) == [("CA", value)]
 
 
+@pytest.mark.parametrize(
+    ("report", "columns", "row"),
+    [
+        ("er_wait_by_region", "avg_er_wait_score national_avg_er_wait_score", (10.0, 20.0)),
+        ("performance_ranking", "facility_id national_rank", ("H1", 2)),
+        ("rank_by_ownership", "facility_id ownership_rank", ("H1", 2)),
+        ("direction_adjusted_index", "facility_id quality_index", ("H1", pytest.approx(0.5**0.5))),
+    ],
+)
+def test_a_state_slicer_leaves_national_figures_alone(spark, home, tmp_path, report, columns, row):
+    main(["report", report, *_folders(home, "warehouse"), "--state=TX", f"--save={tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), *columns.split()) == [row]
+
+
+def test_a_release_is_landed_merged_and_its_rejects_replayed(spark, home):
+    assert main(["land", *_folders(home, "input", "landing")]) is None
+    assert main(["merge", *_folders(home, "input", "rejects", "warehouse")]) is None
+    assert main(["replay-rejects", *_folders(home, "rejects", "warehouse")]) is None
+    assert Snapshot.latest(spark, str(home / "landing")).read("timely_care").count() == 3
+    assert rows_of(open_warehouse(spark, str(home / "warehouse")).facts, "score") == [(10,), (30,)]
+
+
 def test_reports_are_published(spark, home):
     main(["publish-reports", *_folders(home, "warehouse", "reports")])
     assert Snapshot.latest(spark, str(home / "reports")).read("state_summary").count() == 2

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from tests.factories import fact, fact_frame, frame, hospital
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from wardlight.model.tables import FACTS, HOSPITALS
 from wardlight.plans import history, incremental
+from wardlight.session import temporary_settings
 from wardlight.sources.snapshots import Snapshot
-from wardlight.sources.warehouse_store import publish_tables
+from wardlight.sources.warehouse_store import FACTS_PER_FILE_SETTING, publish_tables
 
 STORED = [
     fact("A", "M", 1, "2022-01-01"),
@@ -72,6 +73,35 @@ def test_upsert_keeps_ids_and_rewrites_only_restated_periods(spark, root, releas
     assert set(rows_of(again, "action")) == {("kept",), ("unchanged",)}
 
 
+def test_a_correction_rewrites_one_file_of_its_period(spark, tmp_path):
+    def files() -> set[str]:
+        return set(Snapshot.latest(spark, root).read(FACTS.name).inputFiles())
+
+    root, stored = str(tmp_path), [fact(f"H{n:03}", "M", 1) for n in range(400)]
+    with temporary_settings(spark, {FACTS_PER_FILE_SETTING: "20"}):
+        publish_tables(spark, root, {FACTS: fact_frame(spark, stored)})
+    for corrections, facility_id in enumerate(["H123", "H300"], start=1):
+        before = files()
+        correction = fact_frame(spark, [fact(facility_id, "M", 2)]).drop("fact_id")
+        merged = incremental.upsert_facts(correction, root)
+        assert len(before - files()) == 1 and spark.read.parquet(*files() - before).count() == 20
+        figures = merged.selectExpr("count(*)", "count(DISTINCT fact_id)", "sum(score)")
+        assert rows_of(figures) == [(400, 400, 400 + corrections)]
+
+
+def test_a_release_meets_only_the_stored_facts_of_its_start_dates(spark, root, released):
+    one_period = released.where("date_key = 20220101")
+    stored = incremental.possible_matches(Snapshot.latest(spark, root), one_period)
+    assert rows_of(stored, "fact_id") == [(1,)]
+    assert "EqualTo(start_date,2022-01-01)" in final_plan(stored)
+
+
+def test_the_manifest_knows_the_next_id(spark, root, released):
+    assert Snapshot.latest(spark, root).tables[FACTS.name].next_id == len(STORED) + 1
+    load = incremental.append_facts(released, root)
+    assert load.snapshot.tables[FACTS.name].next_id > max(rows_of(load.facts(), "fact_id"))[0]
+
+
 def test_backfill_empties_periods_that_the_release_lacks(spark, root, released):
     untouched = _folders(spark, root, 20220101)
     for _ in range(2):

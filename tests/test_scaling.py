@@ -12,7 +12,8 @@ from wardlight.jobs import analytics, build, build_sql, files, reports
 from wardlight.jobs.inputs import read_release
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from wardlight.plans.release import Release
-from wardlight.reports import drillthrough, publishing
+from wardlight.reports import drillthrough, overview, publishing
+from wardlight.reports.slicers import Slicers
 from wardlight.session import temporary_settings
 from wardlight.sources.data_folder import read_warehouse
 from wardlight.sources.scratch import stage
@@ -40,6 +41,12 @@ def _crowd(rows, key: str, **hot_values):
     return stage(rows.withColumns(changed).repartition(8))
 
 
+def _split_joins(rows) -> list[set[str]]:
+    """The key columns of each join in which adaptive execution split a hot key."""
+    joins = re.findall(r"Join\(skew=true\) \[(.*?)\], \[", final_plan(rows))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in joins]
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
     def plan(limit: int) -> str:
         with temporary_settings(spark, {**AS_IF_HUGE, BROADCAST_LIMIT_SETTING: str(limit)}):
@@ -51,20 +58,28 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark):
 
 
 @pytest.mark.parametrize(
-    "report",
+    ("report", "join_key"),
     [
-        publishing.reporting_table,
-        drillthrough.hospital_measure_detail,
-        distributions.measure_percentile_ranks,
+        (publishing.reporting_table, {"facility_id"}),
+        (drillthrough.hospital_measure_detail, {"facility_id"}),
+        (distributions.measure_percentile_ranks, {"measure_id", "date_key", "score"}),
     ],
 )
-def test_row_level_joins_split_a_hot_key(spark, small_folder, report):
+def test_row_level_joins_split_a_hot_key(spark, small_folder, report, join_key):
     stored = read_warehouse(spark, small_folder)
     join_keys = ("facility_id", "measure_id", "date_key", "score")
     hot = stored.facts.select(*join_keys).dropna().first()
     skewed = replace(stored, facts=_crowd(stored.facts, "fact_id", **hot.asDict()))
     with temporary_settings(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(report(skewed))
+        assert join_key in _split_joins(report(skewed))
+
+
+def test_slicing_the_facts_splits_a_hot_facility_even_before_an_aggregate(spark, medium_folder):
+    stored = read_warehouse(spark, medium_folder)
+    skewed = replace(stored, facts=_crowd(stored.facts, "fact_id", facility_id="network"))
+    with temporary_settings(spark, AS_IF_HUGE):
+        report = overview.state_quality_map(Slicers(state=["TX"]).apply(skewed))
+        assert {"facility_id"} in _split_joins(report)
 
 
 @pytest.mark.parametrize("part", [Release.facts, Release.fact_rejects])
@@ -75,7 +90,22 @@ def test_validation_splits_a_hot_facility(spark, medium_folder, part):
     records = _crowd(records, "line_no", facility_id="network")
     with temporary_settings(spark, AS_IF_HUGE):
         skewed = replace(release, measures=replace(release.measures, records=records))
-        assert "skew=true" in final_plan(part(skewed))
+        assert {"facility_id"} in _split_joins(part(skewed))
+
+
+def test_a_backfill_drops_other_periods_before_the_shuffle(spark, small_folder):
+    release = read_release(spark, small_folder)
+    staged = replace(release.measures, records=stage(release.measures.records))
+    facts = replace(release, measures=staged).facts_between(20230101, 20231231)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        above, below = final_plan(facts).split("Exchange hashpartitioning")
+    assert ">= 20230101" in below and ">= 20230101" not in above
+
+
+def test_the_latest_change_takes_one_scan_and_one_shuffle(spark, small_folder):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(analytics.latest_score_change(spark, small_folder))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
 def test_validation_gives_the_same_facts_without_any_broadcast(spark, rough_folder):
@@ -91,7 +121,6 @@ def test_validation_gives_the_same_facts_without_any_broadcast(spark, rough_fold
         build.build_dim_hospital,
         build.fact_validated,
         reports.top_bottom_by_state,
-        analytics.latest_score_change,
     ],
 )
 def test_groups_are_trimmed_before_they_are_shuffled(spark, small_folder, job):

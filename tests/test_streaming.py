@@ -95,19 +95,21 @@ def test_the_first_row_in_source_order_wins_even_if_it_comes_last(
     assert reject["failed_rules"] == "unknown_facility"
 
 
-def test_new_keys_are_appended_until_a_month_is_crowded(
+def test_new_keys_and_corrections_are_appended_until_a_month_is_crowded(
     spark, tmp_path, dimensions, target, monkeypatch
 ):
     monkeypatch.setattr(upsert, "_MAX_LOADS_PER_MONTH", 2)
     inbox, loads = Inbox(spark, tmp_path / "inbox", text_schema(raw_result())), []
     for number in range(3):
-        inbox.drop(raw_result(f"H{number}", line_no=number))
+        correction = raw_result("H0", str(number), line_no=-1 - number)
+        inbox.drop(raw_result(f"H{number}", line_no=number), correction)
         streams = {"timely_care": inbox.stream}
         ingest.ingest_measure_rows(streams, dimensions, target).awaitTermination()
         loads.append(target.snapshot(spark).tables[FACTS.name].folders)
     assert [len(folders) for folders in loads] == [1, 2, 1] and loads[0][0] in loads[1]
     facts = ingest.ingested_facts(spark, target)
     assert (facts.count(), facts.columns) == (3, [*FACT_COLUMNS, "source_file", "line_no"])
+    assert rows_of(facts, "facility_id", "score") == [("H0", 2), ("H1", 1), ("H2", 1)]
 
 
 def test_the_most_recently_published_file_wins(spark, tmp_path, target, crash_and_resume):
@@ -162,7 +164,10 @@ def test_a_repeated_delivery_is_recognised_after_a_restart(
     just_in_time = delivery(1, "", published_at=evening, received_at=utc(2025, 1, 8, 23))
     just_late = delivery(2, " ", published_at=evening, received_at=utc(2025, 1, 8, 23, 0, 0, 1))
     inbox.drop(just_in_time, just_late, just_late)
-    monitors.monitor_deliveries(inbox.stream, target).awaitTermination()
+    query = monitors.monitor_deliveries(inbox.stream, target)
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert states and all("rocksdbPutCount" in state.customMetrics for state in states)
 
     inbox.drop(just_in_time, delivery(3, None, published_at=None))
     crash_and_resume(lambda: monitors.monitor_deliveries(inbox.stream, target))

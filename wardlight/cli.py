@@ -9,10 +9,15 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.analytics import distributions, identity, index, peers, reporting
+from wardlight.analytics import distributions, identity, index, peers, reporting, variation
 from wardlight.jobs import analytics, build, files, loads, merges, quality, reports
+from wardlight.model.geography import census_geography
 from wardlight.plans.conform import MissingColumnsError
+from wardlight.plans.incremental import merge_release
+from wardlight.plans.landing import land_extracts
+from wardlight.plans.recovery import replay_rejects
 from wardlight.plans.refresh import read_csv_extracts, refresh_from_csv
+from wardlight.plans.release import Release
 from wardlight.quality.constraints import violations
 from wardlight.quality.profiling import profile_columns
 from wardlight.reports.publishing import ALL_REPORTS, publish_reports
@@ -24,19 +29,24 @@ from wardlight.sources.database import SETTINGS_PREFIX, Database, create_schema,
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.warehouse_store import open_warehouse
 
-_ANALYTICS = (
-    distributions.approx_score_quantiles,
-    distributions.measure_benchmarks,
+# These set a hospital against all others, so hospital slicers may only choose among their rows.
+_NATIONAL_ANALYTICS = (
     distributions.measure_percentile_ranks,
     identity.hospital_site_groups,
     index.direction_adjusted_index,
-    index.measure_correlations,
     index.mix_adjusted_composite,
     peers.hospital_peer_groups,
     peers.similar_hospitals,
+)
+_ANALYTICS = (
+    *_NATIONAL_ANALYTICS,
+    distributions.approx_score_quantiles,
+    distributions.measure_benchmarks,
+    index.measure_correlations,
     reporting.latest_score_change,
     reporting.reporting_coverage,
     reporting.reporting_gaps,
+    variation.geographic_variation,
 )
 REPORTS = {report.__name__: report for report in (*ALL_REPORTS, *_ANALYTICS)}
 JOBS = {
@@ -60,6 +70,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> str | None:
     return None
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a folder of the five CSV extracts into the warehouse, and keep its other rows."""
+    release = Release.of_extracts(read_csv_extracts(spark, args.input), census_geography(spark))
+    merge_release(release, args.rejects, args.warehouse)
+
+
+def _replay_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the rejected facts that the warehouse's hospitals and measures now allow."""
+    replay_rejects(spark, args.rejects, args.warehouse)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a folder of the five CSV extracts into Parquet tables of text."""
+    land_extracts(spark, args.input, args.landing)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe every column of a folder of the five CSV extracts."""
     profile = profile_columns(read_csv_extracts(spark, args.input))
@@ -79,6 +105,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report, warehouse = REPORTS[args.name], open_warehouse(spark, args.warehouse)
     if "slicers" in inspect.signature(report).parameters:
         _deliver(report(warehouse, slicers=slicers), args)
+    elif report in _NATIONAL_ANALYTICS:
+        everyone = report(slicers.apply_nationally(warehouse))
+        _deliver(slicers.of_chosen_hospitals(everyone, warehouse), args)
     else:
         _deliver(report(slicers.apply(warehouse)), args)
 
@@ -134,6 +163,9 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = add(_refresh, "input", "rejects", "warehouse")
     refresh.add_argument("--strict", action="store_true", help="publish nothing if a row is unfit")
+    add(_merge, "input", "rejects", "warehouse")
+    add(_replay_rejects, "rejects", "warehouse")
+    add(_land, "input", "landing")
     add(_profile, "input", shows_rows=True)
     add(_check, "warehouse", shows_rows=True)
     report = add(_report, "warehouse", shows_rows=True)

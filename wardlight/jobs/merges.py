@@ -1,24 +1,37 @@
 """Jobs that bring the new release together with a copy of the stored warehouse."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.jobs.build import build_dim_hospital, fact_validated
+from wardlight.jobs.inputs import read_release
 from wardlight.jobs.summaries import score_sum
+from wardlight.model.layouts import LINE_NO
 from wardlight.model.tables import FACTS, HOSPITALS
-from wardlight.plans import history, incremental
+from wardlight.model.warehouse import Warehouse
+from wardlight.plans import deliveries, history, incremental, recovery
+from wardlight.plans.release import Release
 from wardlight.session import run_together
-from wardlight.sources.data_folder import read_stored
+from wardlight.sources.data_folder import read_deliveries, read_stored, read_warehouse
+from wardlight.sources.outputs import publish_outputs
 from wardlight.sources.scratch import scratch_folder, stage
-from wardlight.sources.warehouse_store import publish_tables
+from wardlight.sources.warehouse_store import open_warehouse, publish_tables, publish_warehouse
 
 
-def _prepare(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+def _prepare(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str,
+    validate: Callable[[Release], DataFrame] = Release.facts,
+) -> DataFrame:
     """Copy the stored facts to `target_dir` while validating the release; return its facts."""
     _, facts = run_together(
         spark,
         lambda: publish_tables(spark, target_dir, {FACTS: read_stored(spark, data_dir, FACTS)}),
-        lambda: stage(fact_validated(spark, data_dir)),
+        lambda: stage(validate(read_release(spark, data_dir))),
     )
     return facts
 
@@ -61,7 +74,8 @@ def period_backfill(
 ) -> DataFrame:
     """Reload a range of periods from the release; return the facts by period and measure."""
     output_dir = output_dir or scratch_folder(spark, "backfill")
-    facts = _prepare(spark, data_dir, output_dir)
+    in_range = partial(Release.facts_between, first_key=first_key, last_key=last_key)
+    facts = _prepare(spark, data_dir, output_dir, in_range)
     return (
         incremental.backfill_periods(facts, output_dir, first_key, last_key)
         .facts()
@@ -75,6 +89,58 @@ def period_backfill(
     )
 
 
+def warehouse_release_merge(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Merge the release into all five tables; sum up by state, ownership, category and year."""
+    output_dir = output_dir or scratch_folder(spark, "merge")
+    root = f"{output_dir}/warehouse"
+    publish_warehouse(read_warehouse(spark, data_dir), root)
+    facts = incremental.merge_release(read_release(spark, data_dir), f"{output_dir}/rejects", root)
+    merged = open_warehouse(spark, root)
+    per_facility = (
+        facts.join(merged.measures, "measure_id", "left")
+        .join(merged.periods, "date_key", "left")
+        .groupBy("facility_id", "category", "year")
+        .agg(
+            F.expr("count(*) AS facts"),
+            F.expr("count_if(action = 'inserted') AS inserted"),
+            F.expr("count_if(action = 'updated') AS updated"),
+            score_sum(),
+        )
+    )
+    return (
+        per_facility.join(merged.hospitals, "facility_id", "left")
+        .groupBy("state", "ownership", "category", "year")
+        .agg(
+            F.expr("sum(facts) AS fact_count"),
+            F.expr("count(*) AS facility_count"),
+            F.expr("sum(inserted) AS inserted_count"),
+            F.expr("sum(updated) AS updated_count"),
+            score_sum("score_sum"),
+        )
+    )
+
+
+def reject_replay(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Load the release, add the delivered hospitals, and recover the rejects that they allow."""
+    output_dir = output_dir or scratch_folder(spark, "replay")
+    reject_dir, root = f"{output_dir}/rejects", f"{output_dir}/warehouse"
+    release = read_release(spark, data_dir)
+    hospitals, measures, facts = release.hospitals, release.measures, stage(release.facts())
+    dimensions = hospitals.dimension(), measures.dimension(), measures.periods()
+    rejects = {recovery.REJECTED_FACTS: release.fact_rejects()}
+    run_together(
+        spark,
+        lambda: publish_warehouse(Warehouse(hospitals.geography, *dimensions, facts), root),
+        lambda: publish_outputs(spark, reject_dir, rejects),
+    )
+
+    files = deliveries.inspect_files(read_deliveries(spark, data_dir))
+    recovery.add_hospitals(deliveries.hospital_rows(files, hospitals.geography).dimension(), root)
+    return recovery.replay_rejects(spark, reject_dir, root).select(
+        "source_file", LINE_NO, *FACTS.natural_key, "score", "failed_rules", "outcome"
+    )
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh would add, remove and revise, per measure."""
     stored = read_stored(spark, data_dir, FACTS)

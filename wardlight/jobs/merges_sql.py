@@ -1,7 +1,8 @@
 """What the jobs that merge a release with the stored warehouse return, in DuckDB SQL."""
 
 from wardlight.jobs.build_sql import WITH_RELEASE
-from wardlight.jobs.fragments_sql import FACT_COLUMNS, SCORE_SUM, same_key
+from wardlight.jobs.files_sql import CONFORMED_HOSPITALS
+from wardlight.jobs.fragments_sql import FACT_COLUMNS, NATURAL_KEY, SCORE_SUM, same_key
 
 APPENDED_FACTS = f"""{WITH_RELEASE},
 appended AS (
@@ -61,3 +62,41 @@ SELECT coalesce(r.state, s.state) AS state,
        s.overall_rating AS old_rating, r.overall_rating AS new_rating, count(*) AS hospital_count
 FROM stored_hospitals s FULL JOIN built_hospitals r ON s.facility_id = r.facility_id
 GROUP BY ALL"""
+
+MERGED_WAREHOUSE = f"""{WITH_RELEASE},
+hospitals AS (
+    FROM loaded_hospitals
+    UNION ALL FROM stored_hospitals ANTI JOIN loaded_hospitals USING (facility_id)),
+measures AS (
+    FROM loaded_measures
+    UNION ALL FROM stored_measures ANTI JOIN loaded_measures USING (measure_id)),
+periods AS (
+    FROM built_periods UNION ALL FROM stored_periods ANTI JOIN built_periods USING (date_key)),
+facts AS (
+    SELECT r.*, s.fact_id IS NULL AS inserted,
+           (r.date_key, r.score, r.sample_size, r.denominator, r.compared_to_national)
+           IS DISTINCT FROM
+           (s.date_key, s.score, s.sample_size, s.denominator, s.compared_to_national) AS differs
+    FROM loaded_facts r LEFT JOIN stored_facts s ON {same_key("r", "s")}
+    UNION ALL
+    SELECT {FACT_COLUMNS}, false, false
+    FROM stored_facts s ANTI JOIN loaded_facts r ON {same_key("r", "s")})
+SELECT state, ownership, category, year, count(*) AS fact_count,
+       count(DISTINCT facility_id) AS facility_count, count(*) FILTER (inserted) AS inserted_count,
+       count(*) FILTER (differs AND NOT inserted) AS updated_count, {SCORE_SUM}
+FROM facts LEFT JOIN hospitals USING (facility_id) LEFT JOIN measures USING (measure_id)
+     LEFT JOIN periods USING (date_key)
+GROUP BY ALL"""
+
+REPLAYED_REJECTS = f"""{WITH_RELEASE},
+arrived AS (SELECT DISTINCT facility_id, true AS arrived FROM ({CONFORMED_HOSPITALS}) WHERE valid),
+rejudged AS (
+    SELECT * REPLACE (list_filter(
+        failed_rules, lambda rule: rule <> 'unknown_facility' OR arrived IS NULL) AS failed_rules)
+    FROM screened_rows LEFT JOIN arrived USING (facility_id) WHERE screened_rows.failed_rules <> [])
+SELECT source_file, line_no, {NATURAL_KEY}, score, failed_rules,
+       CASE WHEN failed_rules <> [] THEN 'rejected'
+            WHEN row_number() OVER (
+                PARTITION BY {NATURAL_KEY}, failed_rules ORDER BY source_rank, line_no) = 1
+            THEN 'loaded' ELSE 'duplicate' END AS outcome
+FROM rejudged"""

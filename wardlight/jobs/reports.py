@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.reports import analysis, comparison, drillthrough, overview, trends
 from wardlight.reports.measures import EXPERIENCE, READMISSION
+from wardlight.reports.publishing import publish_comparison
 from wardlight.reports.slicers import Slicers
 from wardlight.sources.data_folder import read_warehouse
+from wardlight.sources.scratch import scratch_folder
 
-# The selections that the two sliced views open with.
+# The selections that the sliced views open with.
 WELL_RATED_IN_LARGE_STATES = Slicers(
     state=("TX", "CA", "OH", "NY"),
     type=("Acute Care", "Critical Access"),
@@ -16,6 +18,12 @@ WELL_RATED_IN_LARGE_STATES = Slicers(
     category=("Timely Care", "Patient Experience"),
 )
 RECENT_ACUTE_CARE = Slicers(type=("Acute Care",), year=(2022, 2023))
+ACUTE_CARE_SHORT_OF_FIVE_STARS = Slicers(
+    state=("TX", "CA"),
+    type=("Acute Care",),
+    overall_rating=(1, 2, 3, 4),
+    category=("Timely Care", "Patient Experience", "Readmissions and Deaths"),
+)
 
 
 def top_bottom_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +149,15 @@ def hospital_measure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hospital's mean score per category beside the national mean."""
     return drillthrough.hospital_by_category(read_warehouse(spark, data_dir))
+
+
+def comparison_page_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str = "",
+    slicers: Slicers = ACUTE_CARE_SHORT_OF_FIVE_STARS,
+) -> DataFrame:
+    """Publish the comparison page of a selection; return its hospitals beside national figures."""
+    output_dir = output_dir or scratch_folder(spark, "comparison")
+    page = publish_comparison(read_warehouse(spark, data_dir), output_dir, slicers)
+    return page.read("hospital_comparison")

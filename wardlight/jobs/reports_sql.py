@@ -249,3 +249,26 @@ own AS (
     SELECT facility_id, category, count(*) AS measure_record_count, {mean()} AS avg_measure_score
     FROM {_KNOWN_FACTS} GROUP BY ALL)
 SELECT own.*, {_against_national("avg_measure_score")} FROM own JOIN national USING (category)"""
+
+HOSPITAL_COMPARISON = f"""
+WITH counted AS (
+    SELECT * FROM stored_facts JOIN stored_measures USING (measure_id)
+    WHERE score IS NOT NULL
+      AND category IN ('Timely Care', 'Patient Experience', 'Readmissions and Deaths')),
+means AS (
+    SELECT facility_id, name AS hospital_name, state, type, overall_rating,
+           {mean()} AS composite_score, {_ER_WAIT} AS wait, {_READMISSION} AS readmission,
+           {_EXPERIENCE} AS experience
+    FROM counted JOIN stored_hospitals USING (facility_id) GROUP BY ALL)
+SELECT facility_id, hospital_name, state, composite_score,
+       rank() OVER (ORDER BY composite_score DESC) AS national_rank,
+       percent_rank() OVER (ORDER BY composite_score) AS percentile,
+       (composite_score - avg(composite_score) OVER ())
+           / nullif(stddev_samp(composite_score) OVER (), 0) AS z_score,
+       wait AS avg_er_wait_score, (SELECT {_ER_WAIT} FROM counted) AS national_avg_er_wait_score,
+       avg(readmission) OVER () AS national_avg_readmission,
+       avg(experience) OVER () AS national_avg_patient_experience,
+       coalesce(readmission > avg(readmission) OVER () AND experience < avg(experience) OVER (),
+                false) AS high_readmission_low_experience
+FROM means
+QUALIFY state IN ('TX', 'CA') AND type = 'Acute Care' AND overall_rating BETWEEN 1 AND 4"""

@@ -24,7 +24,11 @@ def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(~any_broken(rules))
 
 
+def broken_rules(rules: Rules) -> Column:
+    """The names of all the rules that a row breaks, in the rules' order."""
+    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+
+
 def failing(rows: DataFrame, rules: Rules, listed_in: str) -> DataFrame:
-    """The rows that break a rule, with the names of all they break, in the rules' order."""
-    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    return rows.where(any_broken(rules)).withColumn(listed_in, names)
+    """The rows that break a rule, with their `broken_rules` in the column `listed_in`."""
+    return rows.where(any_broken(rules)).withColumn(listed_in, broken_rules(rules))

@@ -1,20 +1,26 @@
-"""Bringing a release into published facts without a full refresh.
+"""Bringing a release into a published warehouse without a full refresh.
 
-Each load takes validated facts: without ids, and unique in their natural key. It writes only the
-periods that it changes and publishes them in one step, so a stop midway leaves the old table
-readable. Running any of them again changes no figure.
+The fact loads take validated facts: without ids, and unique in their natural key. They search only
+the stored facts with the same start dates, and rewrite only the files in which a row changes. All
+is published in one step, so a stop midway leaves the old tables readable. Running a load again
+changes no figure.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.model.tables import FACT_VALUES, FACTS
+from wardlight.model.tables import DIMENSIONS, FACT_VALUES, FACTS, Table
+from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import join_null_safe
+from wardlight.plans.refresh import load_release
+from wardlight.plans.release import Release
+from wardlight.session import run_together
 from wardlight.sources.scratch import stage, work_folder
-from wardlight.sources.snapshots import Snapshot
+from wardlight.sources.snapshots import Snapshot, TableFiles, file_of_row
 from wardlight.sources.warehouse_store import write_table
 
 log = logging.getLogger(__name__)
@@ -40,38 +46,75 @@ class Load:
 def append_facts(facts: DataFrame, warehouse_dir: str) -> Load:
     """Add the facts whose natural key the table doesn't hold yet. No stored file is rewritten."""
     snapshot = Snapshot.latest(facts.sparkSession, warehouse_dir)
-    stored = snapshot.read(FACTS.name)
-    unseen = join_null_safe(facts, stored.select(*FACTS.natural_key), FACTS.natural_key, "anti")
+    stored = possible_matches(snapshot, facts).select(*FACTS.natural_key)
+    unseen = join_null_safe(facts, stored, FACTS.natural_key, "anti")
     # The write reads its rows twice, once to sample them, and the join is too costly to repeat.
     with work_folder(snapshot.spark, "append") as work:
-        return _commit(snapshot, stored, stage(unseen, f"{work}/unseen"), replacing=set())
+        return _commit(snapshot, snapshot.tables[FACTS.name], stage(unseen, f"{work}/unseen"))
 
 
 def backfill_periods(facts: DataFrame, warehouse_dir: str, first_key: int, last_key: int) -> Load:
     """Replace all stored facts in an inclusive range of `date_key` by the given ones in it."""
     snapshot = Snapshot.latest(facts.sparkSession, warehouse_dir)
-    stored = snapshot.read(FACTS.name)
-    stored_periods = snapshot.tables[FACTS.name].partitions
-    periods = {key for key in stored_periods if first_key <= key <= last_key}
-    in_range = facts.where(F.col("date_key").between(first_key, last_key))
-    return _commit(snapshot, stored, in_range, replacing=periods)
+    stored = snapshot.tables[FACTS.name]
+    kept = stored.only({key for key in stored.partitions if not first_key <= key <= last_key})
+    return _commit(snapshot, kept, facts.where(F.col("date_key").between(first_key, last_key)))
 
 
 def upsert_facts(facts: DataFrame, warehouse_dir: str) -> DataFrame:
     """Update restated facts under their old ids, insert new ones and keep all others.
 
     Returns the merged table with each row's `action` ('kept', 'inserted', 'unchanged' or
-    'updated'), `stored_fact_id` and `previous_score`. Only periods with an update are rewritten.
+    'updated'), `stored_fact_id` and `previous_score`.
     """
-    snapshot = Snapshot.latest(facts.sparkSession, warehouse_dir)
-    stored = snapshot.read(FACTS.name)
-    changes = stage(_classify(facts, stored))
+    return _upsert(Snapshot.latest(facts.sparkSession, warehouse_dir), facts, {})
+
+
+def merge_release(release: Release, reject_dir: str, warehouse_dir: str) -> DataFrame:
+    """Merge what a full refresh would load into all five tables, so that reports span releases.
+
+    A row of the release overwrites the stored row of its key or is inserted, and the other stored
+    rows stay. What is rejected or quarantined overwrites nothing. Rejects and row counts are
+    written as by a refresh. Returns the merged facts, as `upsert_facts` does.
+    """
+    merged = []
+
+    def publish(tables: Warehouse) -> dict[str, int]:
+        snapshot = Snapshot.latest(release.spark, warehouse_dir)
+        writes = [partial(_merge_dimension, snapshot, table, tables[table]) for table in DIMENSIONS]
+        written = zip((table.name for table in DIMENSIONS), run_together(release.spark, *writes))
+        merged.append(_upsert(snapshot, tables.facts, dict(written)))
+        return {table.name: tables[table].count() for table in (*DIMENSIONS, FACTS)}
+
+    load_release(release, reject_dir, warehouse_dir, publish)
+    return merged[0]
+
+
+def possible_matches(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
+    """The stored facts that start on a day on which one of the given facts starts.
 
+    The calendar bounds the list of days, and the scan skips the row groups of other periods.
+    """
+    days = facts.agg(F.collect_set(F.unix_date("start_date"))).first()[0]
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
+    return snapshot.read(FACTS.name).where(f"start_date IN ({listed})")
+
+
+def _merge_dimension(snapshot: Snapshot, table: Table, rows: DataFrame) -> TableFiles:
+    staying = snapshot.read(table.name).join(rows, table.key, "anti")
+    return write_table(snapshot, table, staying.unionByName(rows))[0]
+
+
+def _upsert(snapshot: Snapshot, facts: DataFrame, others: dict[str, TableFiles]) -> DataFrame:
+    changes = stage(_classify(facts, possible_matches(snapshot, facts)))
     updates = changes.where("action = 'updated'")
-    periods = set(updates.agg(F.collect_set("stored_date_key")).first()[0])
-    bystanders = snapshot.read(FACTS.name, periods).join(updates, FACTS.key, "anti")
+    # Spark already holds a list of all the table's files, to read them.
+    touched = set(updates.agg(F.collect_set("file")).first()[0])
+    rewritten = replace(snapshot.tables[FACTS.name], folders=sorted(touched))
+    bystanders = snapshot.read_files(FACTS.name, rewritten).join(updates, FACTS.key, "anti")
     fresh = changes.where("action <> 'unchanged'").select(*FACTS.columns)
-    load = _commit(snapshot, stored, bystanders.unionByName(fresh), replacing=periods)
+    kept = snapshot.without_files(FACTS.name, touched)
+    load = _commit(snapshot, kept, bystanders.unionByName(fresh), **others)
 
     matched = changes.where("fact_id IS NOT NULL").select(FACTS.key, "action", "previous_score")
     was_stored = ~load.is_new()
@@ -89,29 +132,36 @@ def upsert_facts(facts: DataFrame, warehouse_dir: str) -> DataFrame:
 
 
 def _classify(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each new fact with the `action` that it calls for, and the stored row's id and score."""
+    """Each new fact with the `action` it calls for, and the stored row's id, file and score."""
     values = f"struct({', '.join(FACT_VALUES)})"
-    before = stored.selectExpr(*FACTS.natural_key, FACTS.key, f"{values} AS stored")
+    before = stored.withColumn("file", file_of_row()).selectExpr(
+        *FACTS.natural_key, FACTS.key, "file", f"{values} AS stored"
+    )
     return join_null_safe(facts, before, FACTS.natural_key, "left").selectExpr(
         *FACTS.columns,
         f"""CASE WHEN fact_id IS NULL THEN 'inserted'
                  WHEN stored <=> {values} THEN 'unchanged' ELSE 'updated' END AS action""",
-        "stored.date_key AS stored_date_key",
+        "file",
         "stored.score AS previous_score",
     )
 
 
-def _commit(snapshot: Snapshot, stored: DataFrame, rows: DataFrame, replacing: set[int]) -> Load:
-    """Publish `rows` beside the stored facts, less the periods in `replacing`."""
-    first_id = stored.selectExpr("greatest(max(fact_id), 0) + 1").first()[0]
+def _commit(snapshot: Snapshot, kept: TableFiles, rows: DataFrame, **others: TableFiles) -> Load:
+    """Publish `rows` beside the `kept` files of the facts, together with any other tables."""
+    stored = snapshot.tables[FACTS.name]
+    first_id = stored.next_id or _scan_for_next_id(snapshot)
     added, written = write_table(snapshot, FACTS, rows, first_id)
-    log.info("Wrote %d facts, replacing %d periods", written, len(replacing))
-    if written or replacing:
-        files = snapshot.tables[FACTS.name].amended(added, replacing)
-        snapshot = snapshot.publish({FACTS.name: files})
+    log.info("Wrote %d facts", written)
+    if written or others or kept != stored:
+        snapshot = snapshot.publish({**others, FACTS.name: kept.amended(added)})
     return Load(snapshot, first_id, written)
 
 
+def _scan_for_next_id(snapshot: Snapshot) -> int:
+    """For a table whose manifest doesn't say."""
+    return snapshot.read(FACTS.name).selectExpr("greatest(max(fact_id), 0) + 1").first()[0]
+
+
 def diff_by_measure(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Per measure, how many stored facts a refresh with `facts` would add, remove and revise."""
     # The dates may be null, and within a struct a null equals a null.

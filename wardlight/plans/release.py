@@ -17,7 +17,7 @@ from wardlight.model.layouts import HOSPITAL_SOURCE, LINE_NO, MEASURE_SOURCES
 from wardlight.model.tables import FACT_COLUMNS, FACTS, HOSPITALS, PERIODS
 from wardlight.operators.dedup import first_per_key
 from wardlight.operators.joins import lookup_table
-from wardlight.operators.rules import Rules, any_broken, failing, passing
+from wardlight.operators.rules import Rules, any_broken, broken_rules, failing, passing
 from wardlight.plans import conform
 from wardlight.session import run_together
 from wardlight.sources.csv_files import OVERLONG
@@ -201,6 +201,11 @@ class FactScreen:
         valid = ~any_broken(_fact_rules())
         return self._marked(candidates).select(*candidates.columns, valid.alias("valid"))
 
+    def judged(self, candidates: DataFrame) -> DataFrame:
+        """All rows, with their `failed_rules`, of which a valid one has none."""
+        failed = broken_rules(_fact_rules()).alias("failed_rules")
+        return self._marked(candidates).select(*candidates.columns, failed)
+
     def rejects(self, candidates: DataFrame) -> DataFrame:
         """The invalid rows, with `failed_rules` and `rejection_reason`."""
         return explain_rejects(self._marked(candidates), candidates.columns)

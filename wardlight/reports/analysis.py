@@ -1,6 +1,7 @@
 """The six analysis reports that are published with every release."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from wardlight.operators.dedup import first_per_key, top_per_group
 from wardlight.operators.joins import overall
 from wardlight.operators.ordering import with_standing
 from wardlight.reports import measures
-from wardlight.reports.measures import RATING, RECORDS, SCORE
+from wardlight.reports.measures import ER_WAIT, RATING, RECORDS, SCORE
+from wardlight.reports.slicers import Slicers
 
 
-def top_bottom_by_state(warehouse: Warehouse, count: int = 5) -> DataFrame:
+def top_bottom_by_state(
+    warehouse: Warehouse, count: int = 5, slicers: Slicers = Slicers()
+) -> DataFrame:
     """The `count` best and worst rated hospitals of each state.
 
     Both orders break ties by name, so one is not the reverse of the other. A hospital that is in
     both groups is listed once, as a top one.
     """
-    rated = warehouse.hospitals.where("overall_rating IS NOT NULL")
+    rated = slicers.hospitals(warehouse).where("overall_rating IS NOT NULL")
     # Two separate limits, because only then does Spark trim each state before the shuffle.
     ends = [
         top_per_group(rated, ["state"], [by_rating, F.lower("name"), "facility_id"], count)
@@ -44,29 +48,39 @@ def top_bottom_by_state(warehouse: Warehouse, count: int = 5) -> DataFrame:
 
 
 def er_wait_by_region(
-    warehouse: Warehouse, keywords: Sequence[str] = measures.EMERGENCY_KEYWORDS
+    warehouse: Warehouse,
+    keywords: Sequence[str] = measures.EMERGENCY_KEYWORDS,
+    slicers: Slicers = Slicers(),
 ) -> DataFrame:
     """Each region's mean emergency-wait score against the national mean, highest first.
 
-    The national mean weights every fact alike, and includes facts that have no region.
+    The national mean weights every fact alike. It includes facts that have no region, and those of
+    hospitals that the slicers leave out.
     """
-    emergency = warehouse.measures.where(measures.is_emergency_measure(keywords))
-    facts = measures.scored(warehouse.facts).join(emergency, "measure_id", "semi")
-    per_facility = measures.score_totals(facts, "facility_id")
-    national = per_facility.agg(*SCORE.rolled_up()).select(SCORE.exact()).scalar()
+    national = slicers.apply_nationally(warehouse)
+    emergency = national.measures.where(measures.is_emergency_measure(keywords))
+    facts = measures.scored(national.facts).join(emergency, "measure_id", "semi")
+    per_facility = facts.groupBy("facility_id").agg(*ER_WAIT.of("score"))
+    return regional_waits(per_facility, slicers.hospitals(warehouse), warehouse.geography)
+
+
+def regional_waits(totals: DataFrame, hospitals: DataFrame, geography: DataFrame) -> DataFrame:
+    """`er_wait_by_region` for some hospitals, from the `ER_WAIT` totals of all facilities."""
+    national = totals.agg(*ER_WAIT.rolled_up()).select(ER_WAIT.exact()).scalar()
+    reporting = F.expr(f"count_if(region IS NOT NULL AND {ER_WAIT.count} > 0)")
     return (
-        # Outer joins push no filter into `per_facility`, so both of its uses share one scan.
-        per_facility.join(warehouse.hospitals, "facility_id", "left")
-        .join(warehouse.geography, "state", "left")
+        # Outer joins push no filter into the totals, so both of their uses share one scan.
+        totals.join(hospitals, "facility_id", "left")
+        .join(geography, "state", "left")
         .groupBy("region")
-        .agg(F.count("region").alias("hospital_count"), *SCORE.rolled_up())
+        .agg(reporting.alias("hospital_count"), *ER_WAIT.rolled_up())
         .where("hospital_count > 0")
-        .withColumns({"regional": SCORE.exact(), "national": national})
+        .withColumns({"regional": ER_WAIT.exact(), "national": national})
         .orderBy(F.desc("regional"), "region")
         .select(
             "region",
             "hospital_count",
-            F.col(SCORE.count).alias(RECORDS),
+            F.col(ER_WAIT.count).alias(RECORDS),
             to_two_places("regional").alias("avg_er_wait_score"),
             to_two_places("national").alias("national_avg_er_wait_score"),
             to_two_places(F.expr("regional - national")).alias("difference_from_national"),
@@ -74,20 +88,34 @@ def er_wait_by_region(
     )
 
 
-def readmission_vs_experience(warehouse: Warehouse, limit: int = 100) -> DataFrame:
+def readmission_vs_experience(
+    warehouse: Warehouse, limit: int = 100, slicers: Slicers = Slicers()
+) -> DataFrame:
     """The hospitals with the highest readmission scores among those that also disappoint patients.
 
     A hospital must lie above the national readmission mean and below the national experience mean.
     Each national mean weights hospitals alike, over all that have a score in its category.
     """
-    means = measures.hospital_pair_means(warehouse)
+    means = measures.hospital_pair_means(slicers.apply_nationally(warehouse))
+    return worst_pairs(slicers.of_chosen_hospitals(against_national_pair(means), warehouse), limit)
+
+
+def against_national_pair(means: DataFrame) -> DataFrame:
+    """Add the `national` means of all hospitals' pair means, and which are worse on both."""
     national = overall(
         means, readmission=exact_mean("readmission"), experience=exact_mean("experience")
     )
+    readmits_more = compare(F.col("readmission"), F.col("national.readmission")) > 0
+    is_liked_less = compare(F.col("experience"), F.col("national.experience")) < 0
+    return means.withColumn("national", national).withColumn(
+        "high_readmission_low_experience", F.coalesce(readmits_more & is_liked_less, F.lit(False))
+    )
+
+
+def worst_pairs(pairs: DataFrame, limit: int = 100) -> DataFrame:
+    """`readmission_vs_experience` among some of the rows of `against_national_pair`."""
     return (
-        means.withColumn("national", national)
-        .where(compare(F.col("readmission"), F.col("national.readmission")) > 0)
-        .where(compare(F.col("experience"), F.col("national.experience")) < 0)
+        pairs.where("high_readmission_low_experience")
         .orderBy(F.desc("readmission"), "experience", "facility_id")
         .limit(limit)
         .select(
@@ -103,13 +131,14 @@ def readmission_vs_experience(warehouse: Warehouse, limit: int = 100) -> DataFra
     )
 
 
-def yoy_by_state(warehouse: Warehouse) -> DataFrame:
+def yoy_by_state(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
     """Each state's mean score per year, and its change since the state's last year with scores."""
+    warehouse = slicers.apply_nationally(warehouse)
     years = warehouse.periods.select("date_key", "year")
     facts = measures.scored(warehouse.facts).join(years, "date_key")
     return (
         measures.score_totals(facts, "facility_id", "year")
-        .join(warehouse.hospitals, "facility_id")
+        .join(slicers.hospitals(warehouse), "facility_id")
         .groupBy("state", "year")
         .agg(*measures.rolled_up_totals())
         .withColumn("mean", SCORE.exact())
@@ -126,10 +155,11 @@ def yoy_by_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def rank_by_ownership(warehouse: Warehouse) -> DataFrame:
+def rank_by_ownership(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
     """Hospitals ranked by composite score within their ownership type; ties share a rank."""
-    composites = measures.hospital_composites(warehouse)
-    return with_standing(composites, ["ownership"], "composite", "facility_id").selectExpr(
+    composites = measures.hospital_composites(slicers.apply_nationally(warehouse))
+    ranked = with_standing(composites, ["ownership"], "composite", "facility_id")
+    return slicers.of_chosen_hospitals(ranked, warehouse).selectExpr(
         "ownership",
         "facility_id",
         "hospital_name",
@@ -161,14 +191,15 @@ def state_totals(warehouse: Warehouse, *by: str) -> DataFrame:
     )
 
 
-def state_summary(warehouse: Warehouse) -> DataFrame:
+def state_summary(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
     """Hospitals, ratings and score statistics per state, best rated first.
 
     The mean rating weights each hospital by its number of facts, or by 1 if it has none. The
     overview reports count each hospital once instead.
     """
+    chosen = replace(slicers.apply_nationally(warehouse), hospitals=slicers.hospitals(warehouse))
     return (
-        state_totals(warehouse, "state", "region")
+        state_totals(chosen, "state", "region")
         .select(
             "state",
             "region",

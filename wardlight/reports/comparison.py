@@ -1,4 +1,8 @@
-"""The hospital comparison page: the category matrix, the national ranking and the outliers."""
+"""The hospital comparison page: the category matrix, the national ranking and the outliers.
+
+Hospital slicers only choose which rows are shown. Ranks, z-scores and benchmarks are always taken
+over all hospitals.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +13,105 @@ from wardlight.model.layouts import CATEGORIES
 from wardlight.model.warehouse import Warehouse
 from wardlight.operators.joins import overall
 from wardlight.operators.ordering import percent_below, with_standing
-from wardlight.reports import measures
+from wardlight.reports import analysis, measures
+from wardlight.reports.measures import ER_WAIT
+from wardlight.reports.slicers import Slicers
+from wardlight.sources.scratch import stage
 
+OUTLIER_THRESHOLD = 2.0
 # A z-score this close to the threshold is on it; the difference is floating-point noise.
 _Z_NOISE = 1e-12
+_NAMED = ("facility_id", "hospital_name", "state")
 
 
-def comparison_matrix(warehouse: Warehouse) -> DataFrame:
+def comparison_matrix(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
     """Each hospital's mean score in the four categories, side by side."""
-    scopes = {Mean(normalize_name(name)): measures.in_category(name) for name in CATEGORIES}
+    national = slicers.apply_nationally(warehouse)
+    totals = measures.scoped_totals(national, _category_scopes(), "facility_id")
+    return _matrix(totals, slicers.hospitals(warehouse))
+
+
+def performance_ranking(warehouse: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
+    """Scored hospitals with their national rank and percentile by composite score."""
+    ranked = _with_ranks(measures.hospital_composites(slicers.apply_nationally(warehouse)))
+    return _ranking(slicers.of_chosen_hospitals(ranked, warehouse))
+
+
+def quality_outliers(
+    warehouse: Warehouse, threshold: float = OUTLIER_THRESHOLD, slicers: Slicers = Slicers()
+) -> DataFrame:
+    """The hospitals whose composite lies over `threshold` standard deviations from the mean."""
+    scored = _with_z_scores(measures.hospital_composites(slicers.apply_nationally(warehouse)))
+    return _outliers(slicers.of_chosen_hospitals(scored, warehouse), threshold)
+
+
+def comparison_page(warehouse: Warehouse, slicers: Slicers = Slicers()) -> dict[str, DataFrame]:
+    """All tables of the page for one selection, by name, from a single pass over the facts.
+
+    `hospital_comparison` has each chosen hospital's figures beside the national ones, unrounded.
+    """
+    scopes = {**_category_scopes(), **measures.headline_scopes()}
+    totals = measures.scoped_totals(slicers.apply_nationally(warehouse), scopes, "facility_id")
+    totals = stage(totals.where(f"{measures.SCORE.count} > 0"))
+    chosen = slicers.hospitals(warehouse)
+
+    standings = _with_z_scores(_with_ranks(measures.composites_of(totals, warehouse.hospitals)))
+    standings = stage(slicers.of_chosen_hospitals(standings, warehouse))
+    pairs = analysis.against_national_pair(measures.pair_means_of(totals, warehouse.hospitals))
+    pairs = slicers.of_chosen_hospitals(pairs, warehouse)
+    national_wait = totals.agg(*ER_WAIT.rolled_up()).select(ER_WAIT.value()).scalar()
+    beside = pairs.selectExpr(
+        "facility_id",
+        "double(national.readmission) AS national_avg_readmission",
+        "double(national.experience) AS national_avg_patient_experience",
+        "high_readmission_low_experience",
+    )
+    waits = totals.select(
+        "facility_id", ER_WAIT.value(), national_wait.alias("national_avg_er_wait_score")
+    )
+    own = standings.select(*_NAMED, "composite_score", "national_rank", "percentile", "z_score")
+    return {
+        "comparison_matrix": _matrix(totals, chosen),
+        "performance_ranking": _ranking(standings),
+        "quality_outliers": _outliers(standings, OUTLIER_THRESHOLD),
+        "er_wait_by_region": analysis.regional_waits(totals, chosen, warehouse.geography),
+        "readmission_vs_experience": analysis.worst_pairs(pairs),
+        "hospital_comparison": own.join(waits, "facility_id").join(beside, "facility_id"),
+    }
+
+
+def _category_scopes() -> measures.Scopes:
+    return {Mean(normalize_name(name)): measures.in_category(name) for name in CATEGORIES}
+
+
+def _matrix(totals: DataFrame, hospitals: DataFrame) -> DataFrame:
+    means = _category_scopes()
     return (
-        measures.scoped_totals(warehouse, scopes, "facility_id")
-        .where(" OR ".join(f"{mean.count} > 0" for mean in scopes))
-        .join(warehouse.hospitals, "facility_id")
+        totals.where(" OR ".join(f"{mean.count} > 0" for mean in means))
+        .join(hospitals, "facility_id")
         .withColumnRenamed("name", "hospital_name")
-        .select("facility_id", "hospital_name", "state", *(mean.value() for mean in scopes))
+        .select(*_NAMED, *(mean.value() for mean in means))
     )
 
 
-def performance_ranking(warehouse: Warehouse) -> DataFrame:
-    """All scored hospitals with their national rank and percentile by composite score."""
-    composites = measures.hospital_composites(warehouse).withColumn("scope", F.lit("national"))
-    return with_standing(composites, ["scope"], "composite", "facility_id").select(
-        "facility_id",
-        "hospital_name",
-        "state",
-        "composite_score",
-        F.expr("above + 1 AS national_rank"),
-        percent_below().alias("percentile"),
+def _with_ranks(composites: DataFrame) -> DataFrame:
+    scoped = composites.withColumn("scope", F.lit("national"))
+    return with_standing(scoped, ["scope"], "composite", "facility_id").withColumns(
+        {"national_rank": F.expr("above + 1"), "percentile": percent_below()}
     )
 
 
-def quality_outliers(warehouse: Warehouse, threshold: float = 2.0) -> DataFrame:
-    """The hospitals whose composite lies over `threshold` standard deviations from the mean."""
-    composites = measures.hospital_composites(warehouse)
+def _ranking(ranked: DataFrame) -> DataFrame:
+    return ranked.select(*_NAMED, "composite_score", "national_rank", "percentile")
+
+
+def _with_z_scores(composites: DataFrame) -> DataFrame:
     everyone = overall(composites, mean=F.avg("composite_score"), spread=spread("composite_score"))
     z_score = F.expr("try_divide(composite_score - everyone.mean, everyone.spread)")
-    return (
-        composites.withColumn("everyone", everyone)
-        .withColumn("z_score", z_score)
-        .where(F.abs("z_score") > threshold + _Z_NOISE)
-        .withColumn("direction", F.expr("if(z_score > 0, 'High', 'Low')"))
-        .select("facility_id", "hospital_name", "state", "composite_score", "z_score", "direction")
+    return composites.withColumn("everyone", everyone).withColumn("z_score", z_score)
+
+
+def _outliers(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.where(F.abs("z_score") > threshold + _Z_NOISE).selectExpr(
+        *_NAMED, "composite_score", "z_score", "if(z_score > 0, 'High', 'Low') AS direction"
     )

@@ -71,11 +71,17 @@ def score_totals(facts: DataFrame, *by: str) -> DataFrame:
 
 def scoped_totals(warehouse: Warehouse, scopes: Scopes, *by: str) -> DataFrame:
     """`score_totals` of all facts, and in the same pass the totals of each scoped mean."""
+    facts = warehouse.facts.join(_flagged(warehouse.measures, scopes), "measure_id", "left")
+    return facts.groupBy(*by).agg(F.count("*").alias(RECORDS), *SCORE.of("score"), *_parts(scopes))
+
+
+def _flagged(measures: DataFrame, scopes: Scopes) -> DataFrame:
     flags = [condition.alias(f"in_{mean.name}") for mean, condition in scopes.items()]
-    flagged = warehouse.measures.select("measure_id", *flags)
-    facts = warehouse.facts.join(flagged, "measure_id", "left")
-    parts = [part for mean in scopes for part in mean.of("score", weight=f"int(in_{mean.name})")]
-    return facts.groupBy(*by).agg(F.count("*").alias(RECORDS), *SCORE.of("score"), *parts)
+    return measures.select("measure_id", *flags)
+
+
+def _parts(scopes: Scopes) -> list[Column]:
+    return [part for mean in scopes for part in mean.of("score", weight=f"int(in_{mean.name})")]
 
 
 def rolled_up_totals(*scoped: Mean) -> list[Column]:
@@ -95,8 +101,12 @@ def hospital_composites(warehouse: Warehouse) -> DataFrame:
 
     `composite` is exact, for ranking, and `composite_score` is the same as a double.
     """
-    totals = score_totals(scored(warehouse.facts), "facility_id")
-    return totals.join(warehouse.hospitals, "facility_id").select(
+    return composites_of(score_totals(scored(warehouse.facts), "facility_id"), warehouse.hospitals)
+
+
+def composites_of(totals: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """`hospital_composites` from the `score_totals` of the facilities that have a score."""
+    return totals.join(hospitals, "facility_id").select(
         "facility_id",
         F.expr("name AS hospital_name"),
         "state",
@@ -108,12 +118,20 @@ def hospital_composites(warehouse: Warehouse) -> DataFrame:
 
 def hospital_pair_means(warehouse: Warehouse) -> DataFrame:
     """Hospitals with their exact `experience` and `readmission` means; either may be null."""
-    means = scoped_totals(warehouse, pair_scopes(), "facility_id").select(
+    scopes = pair_scopes()
+    covered = _flagged(warehouse.measures.where(reduce(operator.or_, scopes.values())), scopes)
+    facts = scored(warehouse.facts).join(covered, "measure_id")
+    return pair_means_of(facts.groupBy("facility_id").agg(*_parts(scopes)), warehouse.hospitals)
+
+
+def pair_means_of(totals: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """`hospital_pair_means` from totals per facility that cover the `pair_scopes`."""
+    means = totals.select(
         "facility_id",
         EXPERIENCE.exact().alias("experience"),
         READMISSION.exact().alias("readmission"),
     )
-    return means.join(warehouse.hospitals, "facility_id")
+    return means.join(hospitals, "facility_id")
 
 
 def as_benchmark(totals: DataFrame, *by: str) -> DataFrame:

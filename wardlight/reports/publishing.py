@@ -3,13 +3,14 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.model.warehouse import Warehouse
 from wardlight.reports import comparison, drillthrough, overview, trends
 from wardlight.reports.analysis import ANALYSIS_REPORTS
+from wardlight.reports.slicers import Slicers
 from wardlight.session import run_together
-from wardlight.sources.snapshots import Snapshot, TableFiles
+from wardlight.sources.snapshots import Snapshot
 
 Report = Callable[[Warehouse], DataFrame]
 
@@ -63,10 +64,17 @@ def publish_reports(
 
     They become visible together, so a reader never mixes the reports of two loads.
     """
-    snapshot = Snapshot.latest(warehouse.spark, report_dir)
+    tables = run_together(warehouse.spark, *(partial(report, warehouse) for report in reports))
+    names = (report.__name__ for report in reports)
+    return _publish(warehouse.spark, report_dir, dict(zip(names, tables)))
 
-    def write(report: Report) -> tuple[str, TableFiles]:
-        return report.__name__, snapshot.write(report.__name__, report(warehouse))
 
-    written = run_together(warehouse.spark, *(partial(write, report) for report in reports))
-    return snapshot.publish(dict(written))
+def publish_comparison(warehouse: Warehouse, report_dir: str, slicers: Slicers) -> Snapshot:
+    """Write the comparison page of one selection in place of the last, all its tables at once."""
+    return _publish(warehouse.spark, report_dir, comparison.comparison_page(warehouse, slicers))
+
+
+def _publish(spark: SparkSession, report_dir: str, tables: dict[str, DataFrame]) -> Snapshot:
+    snapshot = Snapshot.latest(spark, report_dir)
+    written = run_together(spark, *(partial(snapshot.write, *table) for table in tables.items()))
+    return snapshot.publish(dict(zip(tables, written)))

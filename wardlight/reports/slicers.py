@@ -1,4 +1,9 @@
-"""Dashboard slicers. A sliced warehouse is a warehouse, so every report can be sliced."""
+"""Dashboard slicers.
+
+Measure and time slicers narrow the facts. Hospital slicers are best applied late: to totals per
+facility, which is far cheaper, and after any national figure, which must not follow them. Reports
+that can do so take `slicers`; any other can be run on the warehouse that `apply` gives.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -29,8 +34,19 @@ class Slicers:
 
     def apply(self, warehouse: Warehouse) -> Warehouse:
         """The chosen hospitals, measures and periods, and the facts that belong to all three."""
-        narrowed = self.apply_nationally(warehouse)
-        return self._narrow(narrowed, "hospitals", "facility_id")
+        national = self.apply_nationally(warehouse)
+        facts = self.of_chosen_hospitals(national.facts, warehouse)
+        return replace(national, hospitals=self.hospitals(warehouse), facts=facts)
+
+    def of_chosen_hospitals(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """The rows whose `facility_id` is chosen; all of them if no slicer is about hospitals."""
+        chosen = self.hospitals(warehouse)
+        if chosen is warehouse.hospitals:
+            return rows
+        # Spark won't split a hot key of a join whose partitioning a later aggregate could reuse.
+        # Joining on the id's bytes instead of the id leaves nothing to reuse.
+        ids = chosen.selectExpr("binary(facility_id) AS chosen_id")
+        return rows.join(ids, F.expr("binary(facility_id) = chosen_id"), "semi")
 
     def apply_nationally(self, warehouse: Warehouse) -> Warehouse:
         """`apply` without the hospital slicers, which a national benchmark ignores."""

@@ -17,7 +17,8 @@ from datetime import UTC, datetime
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.sources.files import create_text, list_names, read_text
@@ -27,10 +28,15 @@ _MANIFESTS = "_snapshots"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's schema and its folders, relative to the table's own folder."""
+    """A table's schema and its folders, relative to the table's own folder.
+
+    A folder that is partly superseded is listed by its remaining files. If the table numbers its
+    rows, `next_id` lies above every number so far.
+    """
 
     schema: dict
     folders: list[str]
+    next_id: int | None = None
 
     @property
     def partitions(self) -> Counter[int]:
@@ -43,12 +49,17 @@ class TableFiles:
 
     def amended(self, added: Self, replacing: Collection[int] = ()) -> Self:
         """These folders, less the partitions in `replacing`, plus newly written ones."""
-        kept = [folder for folder in self.folders if _partition_of(folder) not in replacing]
-        return replace(self, folders=kept + added.folders)
+        kept = [f for f in self.folders if not replacing or _partition_of(f) not in replacing]
+        return replace(self, folders=kept + added.folders, next_id=added.next_id)
+
+
+def file_of_row() -> Column:
+    """The file of a row that is fresh from a partitioned table, relative to the table's folder."""
+    return F.substring_index(F.input_file_name(), "/", -3)
 
 
 def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(folder.split("/")[1].partition("=")[2])
 
 
 @dataclass(frozen=True)
@@ -75,6 +86,10 @@ class Snapshot:
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name} is published under {self.root}")
         files = self.tables[name] if partitions is None else self.tables[name].only(partitions)
+        return self.read_files(name, files)
+
+    def read_files(self, name: str, files: TableFiles) -> DataFrame:
+        """Some folders or files of a table."""
         schema = StructType.fromJson(files.schema)
         if not files.folders:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -82,11 +97,22 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{f}" for f in files.folders)).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
+    def without_files(self, name: str, files: Collection[str]) -> TableFiles:
+        """A partitioned table less some of its files, each named as `file_of_row` names it."""
+        table, touched = self.tables[name], {file.rpartition("/")[0] for file in files}
+        listed = [entry for entry in table.folders if entry not in touched]
+        for folder in sorted(touched.intersection(table.folders)):
+            parts = list_names(self.spark, f"{self.root}/{name}/{folder}")
+            listed += [f"{folder}/{part}" for part in parts if part.endswith(".parquet")]
+        return replace(table, folders=[entry for entry in listed if entry not in files])
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0
+    ) -> TableFiles:
         """Write rows where no reader sees them yet. `partition_by` names a non-null integer."""
         load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{load}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.options(maxRecordsPerFile=rows_per_file).parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return TableFiles(rows.schema.jsonValue(), [load])
         parts = [n for n in list_names(self.spark, path) if n.startswith(f"{partition_by}=")]

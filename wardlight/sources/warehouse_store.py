@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,11 @@ from wardlight.sources.snapshots import Snapshot, TableFiles
 
 log = logging.getLogger(__name__)
 
+FACTS_PER_FILE_SETTING = "spark.wardlight.factsPerFile"
+_DEFAULT_FACTS_PER_FILE = 1 << 22
+# Spark's increasing ids have the number of their partition above this many bits.
+_ROW_BITS = 33
+
 # Each order ends in a unique key, so that a huge period, facility or state spreads over many files.
 _FILE_ORDER = {
     FACTS: ("date_key", *FACTS.natural_key),
@@ -27,24 +33,35 @@ def write_table(
     """Write a table in its layout, not yet published, and count its rows on the way.
 
     Facts get a folder per period, sorted by facility and measure, and hospitals are sorted by
-    state. A filter on those columns then skips folders and row groups.
+    state. A filter on those columns then skips folders and row groups. A file holds a bounded
+    range of a period's facilities, which is all that a correction has to rewrite.
 
     Facts without an id get a unique one, `first_id` or higher, with gaps. It follows from their
     place in that total order, so it costs no extra pass and a retried task assigns the same again.
     """
-    order = _FILE_ORDER.get(table, ())
-    written = Observation()
+    order, written = _FILE_ORDER.get(table, ()), Observation()
     if order:
         rows = rows.repartitionByRange(*order)
+    if table is FACTS:
+        return _write_facts(snapshot, rows, first_id)
     rows = rows.observe(written, F.count("*").alias("rows"))
     rows = rows.sortWithinPartitions(*order or [table.key])
-    if table is FACTS:
-        given = F.col(FACTS.key) if FACTS.key in rows.columns else F.lit(None)
-        fresh = F.monotonically_increasing_id() + first_id
-        rows = rows.withColumn(FACTS.key, F.coalesce(given, fresh))
-    partition_by = "date_key" if table is FACTS else None
-    files = snapshot.write(table.name, rows.select(*table.columns), partition_by)
-    return files, written.get["rows"]
+    return snapshot.write(table.name, rows.select(*table.columns)), written.get["rows"]
+
+
+def _write_facts(snapshot: Snapshot, rows: DataFrame, first_id: int) -> tuple[TableFiles, int]:
+    given = F.col(FACTS.key) if FACTS.key in rows.columns else F.lit(None).cast("bigint")
+    # Observed before the sort, so the fresh ids are bounded by their partition and not yet known.
+    above_fresh = F.shiftleft(F.spark_partition_id().cast("bigint") + 1, _ROW_BITS) + first_id
+    next_id, written = F.max(F.coalesce(given + 1, above_fresh)), Observation()
+    numbered = (
+        rows.observe(written, F.count("*").alias("rows"), next_id.alias("next_id"))
+        .sortWithinPartitions(*_FILE_ORDER[FACTS])
+        .withColumn(FACTS.key, F.coalesce(given, F.monotonically_increasing_id() + first_id))
+    )
+    per_file = snapshot.spark.conf.get(FACTS_PER_FILE_SETTING, str(_DEFAULT_FACTS_PER_FILE))
+    files = snapshot.write(FACTS.name, numbered.select(*FACTS.columns), "date_key", int(per_file))
+    return replace(files, next_id=max(written.get["next_id"] or 0, first_id)), written.get["rows"]
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[Table, DataFrame]) -> Snapshot:

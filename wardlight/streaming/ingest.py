@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.model.layouts import LINE_NO
-from wardlight.model.tables import FACT_COLUMNS, FACTS, HOSPITALS, MEASURES
+from wardlight.model.tables import FACT_COLUMNS, HOSPITALS, MEASURES
 from wardlight.model.warehouse import Warehouse
 from wardlight.plans import conform
 from wardlight.plans import deliveries as delivered
@@ -16,12 +16,12 @@ from wardlight.session import run_together
 from wardlight.sources.csv_files import OVERLONG
 from wardlight.sources.scratch import measured_stage, work_folder
 from wardlight.streaming.target import StreamTarget
-from wardlight.streaming.upsert import PARTITION, merge_facts, start_month
+from wardlight.streaming.upsert import merge_facts, merged_facts, start_month
 
 
 def ingested_facts(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The fact table that either stream keeps, each row with the record that it came from."""
-    return target.snapshot(spark).read(FACTS.name).drop(PARTITION)
+    return merged_facts(target.snapshot(spark))
 
 
 def ingest_measure_rows(
@@ -42,7 +42,7 @@ def ingest_measure_rows(
             valid, invalid = screen.winners(rows, order), screen.rejects(rows)
             run_together(
                 spark,
-                lambda: merge_facts(target.snapshot(spark), valid, months, order, work),
+                lambda: merge_facts(target.snapshot(spark), batch_id, valid, months, order),
                 lambda: target.write_rejects(invalid, "rejected_rows", batch_id),
             )
 
@@ -75,7 +75,7 @@ def ingest_measure_files(deliveries: DataFrame, target: StreamTarget) -> Streami
             invalid = screen.rejects(records.rows)
             run_together(
                 spark,
-                lambda: merge_facts(target.snapshot(spark), valid, months, order, work),
+                lambda: merge_facts(target.snapshot(spark), batch_id, valid, months, order),
                 lambda: target.write_rejects(delivered.refusals(files), "refused_files", batch_id),
                 lambda: target.write_rejects(records.overlong(), "overlong_records", batch_id),
                 lambda: target.write_rejects(invalid, "rejected_rows", batch_id),

@@ -13,6 +13,14 @@ from wardlight.sources.csv_files import write_csv
 from wardlight.sources.files import exists, rename
 from wardlight.sources.snapshots import Snapshot
 
+# State lives on the executors' disks, so it may grow far beyond their memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = 64 << 30
@@ -53,6 +61,6 @@ class StreamTarget:
         """Run `on_batch` for each batch. After a stop, it may see the last batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)}
-        with temporary_settings(stream.sparkSession, sizing if self.partitions else {}):
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with temporary_settings(stream.sparkSession, _STATE_ON_DISK | sizing):
             return writer.start(checkpointLocation=f"{self.folder}/progress")

@@ -1,4 +1,8 @@
-"""Merging a batch into a fact table in which the best row of each key wins, whenever it comes."""
+"""A fact table in which the best row of each key wins, whenever it comes.
+
+A batch only appends its own winners, so it costs what it holds. Readers choose among the rows of a
+key in the months that have several loads, and such a month is now and then rewritten as one.
+"""
 
 from collections.abc import Sequence
 
@@ -6,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.model.tables import FACTS
-from wardlight.operators.joins import join_null_safe
-from wardlight.sources.scratch import measured_stage
-from wardlight.sources.snapshots import Snapshot, TableFiles
+from wardlight.operators.dedup import first_per_key
+from wardlight.sources.snapshots import Snapshot
 
-PARTITION = "start_month"
-# A month that has gathered this many small loads is rewritten as one when it is next touched.
+_PARTITION, _PRECEDENCE = "start_month", "precedence"
+# A month that has gathered this many loads is rewritten as one when it is next touched.
 _MAX_LOADS_PER_MONTH = 16
 
 
@@ -21,41 +24,34 @@ def start_month() -> Column:
 
 
 def merge_facts(
-    snapshot: Snapshot, rows: DataFrame, months: set[int], order: Sequence[Column], work: str
+    snapshot: Snapshot, batch_id: int, rows: DataFrame, months: set[int], order: Sequence[Column]
 ) -> None:
-    """Publish the rows that are new, or that come before the stored row of their key in `order`.
+    """Add a batch's rows, which are unique in their key and all lie in the `months`.
 
-    The rows are unique in their key. `months` covers the `start_month` of them all, and only those
-    months are searched. New keys are appended; a month is rewritten only if a row in it is
-    displaced. As no row displaces itself, a replayed batch writes nothing. `work` is a folder for
-    intermediate results.
+    Of the rows with one key, the first in the ascending `order` counts. Batch n publishes version
+    n + 1, so a replayed batch is recognised and writes nothing.
     """
-    key, precedence = FACTS.natural_key, F.struct(*order)
-    winners = rows.withColumn(PARTITION, start_month())
-    if FACTS.name not in snapshot.tables:
-        snapshot.publish({FACTS.name: _write(snapshot, winners)})
-        return
-
-    stored = snapshot.read(FACTS.name, months).select(*key, precedence.alias("stored"))
-    is_new = F.isnull("stored")
-    changes, seen = measured_stage(
-        join_null_safe(winners, stored, key, "left").where(is_new | (precedence < F.col("stored"))),
-        f"{work}/changes",
-        changed=F.collect_set(PARTITION),
-        displaced=F.collect_set(F.when(~is_new, F.col(PARTITION))),
-    )
-    if not seen["changed"]:
+    if snapshot.version > batch_id:
         return
-
-    files = snapshot.tables[FACTS.name]
-    loads = files.partitions
-    crowded = {month for month in seen["changed"] if loads[month] >= _MAX_LOADS_PER_MONTH}
-    rewritten = crowded.union(seen["displaced"])
-    displaced_keys = changes.where(~is_new).select(*key)
-    staying = join_null_safe(snapshot.read(FACTS.name, rewritten), displaced_keys, key, "anti")
-    added = _write(snapshot, staying.unionByName(changes.drop("stored")))
-    snapshot.publish({FACTS.name: files.amended(added, rewritten)})
-
-
-def _write(snapshot: Snapshot, rows: DataFrame) -> TableFiles:
-    return snapshot.write(FACTS.name, rows.hint("rebalance", PARTITION), PARTITION)
+    rows = rows.withColumns({_PRECEDENCE: F.struct(*order), _PARTITION: start_month()})
+    stored = snapshot.tables.get(FACTS.name)
+    loads = stored.partitions if stored else {}
+    if crowded := {month for month in months if loads.get(month, 0) >= _MAX_LOADS_PER_MONTH}:
+        is_crowded = F.col(_PARTITION).isin(crowded)
+        together = snapshot.read(FACTS.name, crowded).unionByName(rows.where(is_crowded))
+        rows = rows.where(~is_crowded).unionByName(_winners(together))
+    added = snapshot.write(FACTS.name, rows.hint("rebalance", _PARTITION), _PARTITION)
+    snapshot.publish({FACTS.name: stored.amended(added, crowded) if stored else added})
+
+
+def merged_facts(snapshot: Snapshot) -> DataFrame:
+    """The winning row of every key. A month of a single load is read without a shuffle."""
+    facts = snapshot.read(FACTS.name)
+    loads = snapshot.tables[FACTS.name].partitions
+    is_layered = F.col(_PARTITION).isin([month for month in loads if loads[month] > 1])
+    resolved = facts.where(~is_layered).union(_winners(facts.where(is_layered)))
+    return resolved.drop(_PARTITION, _PRECEDENCE)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, FACTS.natural_key, [_PRECEDENCE])
