@@ -61,9 +61,10 @@ def model(labelled):
         ("<p hidden>x<p>a<button><div>x</div></button>b", ["ab"]),
         ("</p></div>a < b <![bogus[ x ]]><i><p>c</i>d", ["a < b", "cd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"a</p>&#{'9' * 5000};", ["a", "\N{REPLACEMENT CHARACTER}"]),
         (None, []),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks(page, texts):
     assert [block.text for block in page_blocks(page)] == texts

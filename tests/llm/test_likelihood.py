@@ -71,7 +71,7 @@ def test_odd_rows_are_scored_alike_however_words_are_looked_up(spark, frequent_w
         (None, "ab É a", True),
     ]
     texts = with_clashing_columns(frame(spark, SCHEMA, rows))
-    scored = rows_of(score_documents(texts, MODEL, rounds=0, frequent_words=frequent_words))
+    scored = rows_of(score_documents(texts, MODEL, iterations=0, frequent_words=frequent_words))
 
     # The training tokens are four times "a", once "b" and four ends: N = 9 and V = 3.
     def row(doc_id: int | None, held_out: bool, counts: list[int], text: str) -> tuple:
@@ -90,14 +90,14 @@ def test_odd_rows_are_scored_alike_however_words_are_looked_up(spark, frequent_w
 
 
 def test_adapting_helps_on_held_out_text_and_never_sees_it(spark):
-    def held_out_score(other_held_out_text: str, rounds: int) -> float:
+    def held_out_score(other_held_out_text: str, iterations: int) -> float:
         rows = [(n, prose(n, 300), n == 0) for n in range(20)] + [(20, other_held_out_text, True)]
-        scored = score_documents(frame(spark, SCHEMA, rows), MODEL, rounds)
+        scored = score_documents(frame(spark, SCHEMA, rows), MODEL, iterations)
         return scored.where("doc_id = 0").first().score
 
-    adapted = held_out_score("", rounds=1)
-    assert adapted > held_out_score("", rounds=0)
-    assert adapted == pytest.approx(held_out_score("zzz " * 50_000, rounds=1))
+    adapted = held_out_score("", iterations=1)
+    assert adapted > held_out_score("", iterations=0)
+    assert adapted == pytest.approx(held_out_score("zzz " * 50_000, iterations=1))
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -38,13 +38,13 @@ class BoostedTrees:
         features: np.ndarray,
         labels: np.ndarray,
         counts: np.ndarray,
-        rounds: int = 30,
+        iterations: int = 30,
         depth: int = 4,
         rate: float = 0.3,
     ) -> Self:
         """Learn from a matrix of examples, each of which was seen `counts` times."""
         trees, margins = [], np.zeros(len(labels))
-        for _ in range(rounds):
+        for _ in range(iterations):
             chance = sigmoid(margins)
             slopes, curves = counts * (chance - labels), counts * chance * (1 - chance)
             trees.append(_grow(features, slopes, curves, depth, rate))

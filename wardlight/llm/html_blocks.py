@@ -30,6 +30,8 @@ _ENDED_BY = {
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_HUGE_CHARACTER_NUMBER = re.compile("&#[0-9]{100,};?")
 _STEM_LETTERS = 4
 
 # Tags and names that suggest boilerplate. They share one feature, so that the rare ones profit
@@ -85,7 +87,7 @@ class _Leaf:
 def page_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     parser = _PageParser()
-    parser.feed(html or "")
+    parser.feed(_HUGE_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     parser.close()
     leaves = parser.leaves
     if not leaves:
@@ -211,6 +213,8 @@ class _PageParser(HTMLParser):
             # A misplaced end of mere formatting does not end the block that it stands in.
             if tag not in _FORMATTING_TAGS or element.block is self._current.block:
                 self._close_through(element)
+        elif tag == "p":
+            self._end_leaf()
 
     def handle_data(self, data: str) -> None:
         if self._current.tag == "title" and not self.title:

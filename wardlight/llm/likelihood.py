@@ -29,14 +29,14 @@ _LONGEST_FREQUENT_WORD = 64
 def score_documents(
     documents: DataFrame,
     vocabulary: PieceModel,
-    rounds: int = 2,
+    iterations: int = 2,
     prior_uses: float = 10_000.0,
     frequent_words: int = 1 << 17,
 ) -> DataFrame:
     """Score every row of (`doc_id`, `text`, `held_out`), learning from those not held out.
 
-    The vocabulary's scores weight the pieces. They are adapted to the training text by `rounds` of
-    expectation maximisation, in which they count as `prior_uses` pieces; zero rounds leave them
+    The vocabulary's scores weight the pieces. They are adapted to the training text by `iterations`
+    of expectation maximisation, in which they count as `prior_uses` pieces; without any, they stay
     as they are. The pieces themselves never change. `frequent_words` only affects speed.
 
     The result has a row for each input row, repeated ones too, and no other input columns:
@@ -56,7 +56,7 @@ def score_documents(
     train_tokens, distinct_tokens = words + ends, kinds + (ends > 0)
 
     model = vocabulary
-    for _ in range(rounds):
+    for _ in range(iterations):
         model = vocabulary.adapted(_expected_uses(counts, ends, model), prior_uses)
 
     sums = _sum_over_words(documents, stage(_word_terms(counts, model)), frequent_words)

@@ -90,14 +90,15 @@ def redacted(text: str, spans: str) -> Column:
 
     Overlapping spans leave none of their characters. A text without spans, or null, is unchanged.
     """
-    text, spans = _quoted(text), _quoted(spans)
     done = "nvl(get(reach, n - 1), 0)"
     tagged = f"concat({stretch('blocks', done, 'span.start')}, '[', upper(span.kind), ']')"
-    parts = f"transform({spans}, (span, n) -> if(span.end > {done}, {tagged}, ''))"
-    rest = stretch("blocks", "element_at(reach, -1)", f"length({text})")
-    whole = let("blocks", in_blocks(text), f"concat_ws('', {parts}, {rest})")
-    reach = let("ends", f"{spans}.end", running("greatest", "ends"))
-    return F.expr(f"if(size({spans}) > 0, {let('reach', reach, whole)}, {text})")
+    parts = f"transform(given.spans, (span, n) -> if(span.end > {done}, {tagged}, ''))"
+    rest = stretch("blocks", "element_at(reach, -1)", "length(given.text)")
+    whole = let("blocks", in_blocks("given.text"), f"concat_ws('', {parts}, {rest})")
+    reach = let("ends", "given.spans.end", running("greatest", "ends"))
+    given = f"struct({_quoted(text)} AS text, {_quoted(spans)} AS spans)"
+    replaced = let("given", given, let("reach", reach, whole))
+    return F.expr(f"if(size({_quoted(spans)}) > 0, {replaced}, {_quoted(text)})")
 
 
 def redact_documents(
