@@ -1,6 +1,6 @@
 """Factor analysis of a sparse table of standardised values, by expectation maximisation.
 
-In each round, tasks place their owners under the current model and add up, for every item, the
+In each iteration, tasks place their owners under the current model and add up, for every item, the
 few sums that its next loadings need. Nothing is ever held for a pair of items, so the model and
 the work grow only in proportion to the items, and all of them take part.
 """
@@ -29,13 +29,13 @@ class FactorModel(NamedTuple):
     noise: np.ndarray
 
 
-def fit_factors(owners: DataFrame, cells: str, rank: int, rounds: int = 8) -> FactorModel:
+def fit_factors(owners: DataFrame, cells: str, rank: int, iterations: int = 8) -> FactorModel:
     """Learn `rank` factors from each owner's array of (item, value) in the column `cells`."""
     names = owners.select(F.inline(cells)).toDF("item", "value").select("item").distinct()
     items = names.toArrow()["item"].combine_chunks().sort()
     start = np.random.default_rng(0).normal(0, 0.1, (len(items), rank))
     model = FactorModel(items, start, np.ones(len(items)))
-    for _ in range(rounds if len(items) else 0):
+    for _ in range(iterations if len(items) else 0):
         sums = _sums_per_item(owners.select(cells), model)
         count, squares, (products, moments) = *sums.T[:2], np.hsplit(sums[:, 2:], [rank])
         moments = moments.reshape(-1, rank, rank)
@@ -43,7 +43,7 @@ def fit_factors(owners: DataFrame, cells: str, rank: int, rounds: int = 8) -> Fa
         loadings = np.linalg.solve(steadied, products[:, :, None])[:, :, 0]
         unexplained = squares - (loadings * products).sum(axis=1)
         noise = np.maximum((unexplained + _PRIOR_OWNERS) / (count + _PRIOR_OWNERS), _MIN_NOISE)
-        # Rescaling the factors to unit variance makes a few rounds do the work of dozens.
+        # Rescaling the factors to unit variance makes a few iterations do the work of dozens.
         rescaling = np.linalg.cholesky(moments.sum(axis=0) / count.sum())
         model = FactorModel(items, loadings @ rescaling, noise)
     return model
