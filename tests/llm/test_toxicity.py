@@ -24,6 +24,12 @@ def text_of(number: int) -> str:
     return " ".join([prose(number, chance.randint(20, 150)), *insults])
 
 
+def accuracy(spark, model, numbers) -> float:
+    texts = documents(spark, [(n, text_of(n)) for n in numbers])
+    scores = rows_of(texts.select("doc_id", toxicity("text", model)))
+    return np.mean([(score >= 0.5) == (n % 5 == 0) for n, score in scores])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, text_of(n)) for n in range(1500)] + [(5, text_of(5)), (2000, None), (None, "")]
@@ -60,9 +66,16 @@ def test_the_risk_equals_the_supervised_one_and_is_clipped_at_zero(loss):
 
 
 def test_unseen_texts_are_classified(spark, model):
-    unseen = documents(spark, [(n, text_of(n)) for n in range(5000, 5500)])
-    scores = rows_of(unseen.select("doc_id", toxicity("text", model)))
-    assert np.mean([(score >= 0.5) == (n % 5 == 0) for n, score in scores]) >= 0.99
+    assert accuracy(spark, model, range(5000, 5500)) >= 0.99
+
+
+@pytest.mark.parametrize("copied", [0, 1], ids=["toxic", "clean"])
+def test_a_text_that_fills_a_third_of_the_corpus_misleads_nothing(spark, copied):
+    numbers = [*range(1000), *[copied] * 500]
+    corpus = documents(spark, [(n, text_of(number)) for n, number in enumerate(numbers)])
+    labels = [(n, int(number % 5 == 0)) for n, number in enumerate(numbers) if n % 3 == 0]
+    trained = train_classifier(corpus, frame(spark, LABELS, labels))
+    assert accuracy(spark, trained, [*[copied] * 20, *range(5000, 5500)]) >= 0.99
 
 
 def test_odd_texts(spark, model):

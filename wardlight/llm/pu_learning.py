@@ -81,7 +81,7 @@ def fit(
 
     A unit of weight costs as much as the loss of `sparsity` positive examples.
     """
-    penalty = np.append(np.full(features, sparsity * prior / len(positive.share)), 0)
+    penalty = np.append(np.full(features, sparsity * prior * positive.share.min()), 0)
     lowest = np.append(np.zeros(features), -np.inf)
 
     def direction(weights: np.ndarray, loss: Loss) -> np.ndarray:

@@ -48,8 +48,9 @@ def train_classifier(
 ) -> ToxicityModel:
     """Learn from all rows of (`doc_id`, `text`), and the ids that `labels` marks with `toxic` 1.
 
-    At most `max_confirmed` of those ids are used, chosen by a hash, and copies of a confirmed text
-    count once. An id is confirmed if any of its labels says so; null labels and ids say nothing.
+    At most `max_confirmed` of those ids are used, chosen by a hash. An id is confirmed if any of
+    its labels says so; null labels and ids say nothing. Copies and repeated rows weigh as much as
+    they do in the corpus, but are no further evidence that a term is toxic.
     No document is ever taken to be clean. Labels of 0 only serve to estimate the `prior`, the toxic
     share of the corpus, if it is not given; without any, it is the confirmed share.
 
@@ -61,8 +62,8 @@ def train_classifier(
     chosen = bounded_sample(verdicts.where("toxic").select("doc_id"), max_confirmed)
     confirmed = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").dropna()
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    confirmed = stage(confirmed.repartition(tasks, "text").distinct())
-    examples, total = confirmed.count(), documents.count()
+    confirmed = stage(confirmed.groupBy("text").count().repartition(tasks))
+    examples, total = confirmed.agg(F.sum("count")).first()[0], documents.count()
     if not examples:
         return ToxicityModel(pa.array([], pa.string()), np.empty(0), _NEVER_TOXIC)
     if prior is None:
@@ -105,29 +106,31 @@ def _telling_terms(
     """The terms whose surplus in the confirmed documents is least likely to be chance."""
     common = _texts_with_term(confirmed).where(f"texts > 1 AND length(term) <= {_TERM_CHARS}")
     common = common.orderBy(F.desc("texts"), "term").limit(_CANDIDATE_TERMS).toArrow()
-    everywhere = _texts_with_term(documents, common["term"].combine_chunks()).toArrow()
+    singly = documents.selectExpr("text", "1L AS count")
+    everywhere = _texts_with_term(singly, common["term"].combine_chunks()).toArrow()
     both = common.join(everywhere, "term", right_suffix="_overall").sort_by("term")
 
-    seen = both["texts"].to_numpy()
-    expected = both["texts_overall"].to_numpy() * examples / total
-    evidence = seen * np.log(seen / expected) - (seen - expected)
-    if_clean = (expected - prior * seen) / (1 - prior)
-    telling = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (seen >= _LEAST_ODDS_RATIO * if_clean))
+    if_toxic, overall = both["rows"].to_numpy() / examples, both["rows_overall"].to_numpy() / total
+    evidence = both["texts"].to_numpy() * (np.log(if_toxic / overall) - 1 + overall / if_toxic)
+    is_marked = if_toxic >= _LEAST_ODDS_RATIO * (overall - prior * if_toxic) / (1 - prior)
+    telling = np.flatnonzero(is_marked & (evidence >= _LEAST_EVIDENCE))
     best = telling[np.argsort(-evidence[telling], kind="stable")[:_LEXICON_TERMS]]
     return both["term"].combine_chunks().take(best)
 
 
 def _texts_with_term(documents: DataFrame, lexicon: pa.Array | None = None) -> DataFrame:
-    """In how many `texts` each `term` occurs."""
+    """In how many counted `texts` each `term` occurs, and how many `rows` those stand for."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             found = count_terms(chunk["text"], lexicon)
-            terms, texts = np.unique(found.term, return_counts=True)
-            yield pa.record_batch({"term": found.lexicon.take(terms), "texts": texts})
+            texts = np.bincount(found.term, minlength=len(found.lexicon))
+            rows = np.bincount(found.term, chunk["count"].to_numpy()[found.text], len(texts))
+            counts = {"term": found.lexicon, "texts": texts, "rows": rows.astype(np.int64)}
+            yield pa.record_batch(counts).filter(texts > 0)
 
-    partial_counts = documents.select("text").mapInArrow(count, "term string, texts long")
-    return partial_counts.groupBy("term").agg(F.sum("texts").alias("texts"))
+    by_term = documents.mapInArrow(count, "term string, texts long, rows long").groupBy("term")
+    return by_term.agg(F.sum("texts").alias("texts"), F.sum("rows").alias("rows"))
 
 
 def _fit_shards(
@@ -147,7 +150,7 @@ def _fit_shards(
 
     cells = features.asNondeterministic()("text").alias("cells")
     order = F.xxhash64("cells").alias("order")
-    positive = _examples(confirmed.select(cells).groupBy("cells", order).count().toArrow())
+    positive = _examples(confirmed.select(cells, "count").select("*", order).toArrow())
 
     def fit(shard: pa.Table) -> pa.Table:
         weights = pu_learning.fit(positive, _examples(shard), len(lexicon), prior)
@@ -164,7 +167,7 @@ def _fit_shards(
 
 def _examples(rows: pa.Table) -> pu_learning.Examples:
     """Counted feature rows, in an order of their own so that sums come out alike on every run."""
-    rows = rows.sort_by("order")
+    rows = rows.sort_by([("order", "ascending"), ("count", "ascending")])
     lists, counts = rows["cells"].combine_chunks(), rows["count"].to_numpy()
     terms, values = (field.to_numpy() for field in lists.flatten().flatten())
     owners = pc.list_parent_indices(lists).to_numpy()
