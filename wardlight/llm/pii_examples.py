@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.pii_candidates import CUES, IMPERSONAL_CUES, UNITS
 
 # In a shape, # is a digit, ~ a hexadecimal digit, ^ a letter and * a letter or digit. ! is the
-# digit that completes a Luhn checksum, and ?? are the check digits of an IBAN.
+# digit that completes a Luhn checksum and % one that fails it; ?? are the check digits of an IBAN.
 _ALPHABETS = {
     "#": string.digits,
     "~": "0123456789abcdef",
@@ -41,7 +41,7 @@ _EVIDENT = {
 # Shapes that are personal only where their context announces them.
 _DOUBTFUL = {
     "email": ["^^^^ at ^^^^^ dot ^^", "^^^^^^ at ^^^^ dot ^^^^^"],
-    "card": ["################", "#### #### #### ####", "#############", "###############"],
+    "card": ["###############%", "#### #### #### ###%", "#############", "##############%"],
     "phone": ["##########", "0## #######", "0# ## ## ## ##", "###-####", "### ### ###"],
     "national_id": ["#########", "### ## ####"],
     "bank_account": ["FR## #### #### #### #### #### ###", "ES######################"],
@@ -110,4 +110,4 @@ def _fill(shape: str, chance: random.Random) -> str:
         return value.replace("??", f"{98 - number % 97:02}")
     digits = [int(sign) for sign in reversed(value) if sign.isdigit()]
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-    return value.replace("!", str(-total % 10))
+    return value.replace("!", str(-total % 10)).replace("%", str((1 - total) % 10))
