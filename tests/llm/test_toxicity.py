@@ -42,7 +42,8 @@ def model(spark):
 def test_terms_are_words_and_their_beginnings():
     found = count_terms(pa.array(["Élan, élan/x", None, "?!"]))
     counts = dict(zip(found.lexicon.take(found.term).to_pylist(), found.count))
-    assert counts == {"élan$": 2, "élan": 2, "x$": 1} and found.words.tolist() == [2, 0, 1]
+    assert counts == {"élan$": 2, "élan": 2, "éla": 2, "x$": 1}
+    assert found.words.tolist() == [2, 0, 1]
 
 
 @pytest.mark.parametrize("loss", [logistic_loss, sigmoid_loss])

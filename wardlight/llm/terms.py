@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from wardlight.llm.arrays import distinct, offsets_of, positions_in, ranges, split_words
 
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _WORD_END = "$"
 
 
