@@ -21,6 +21,7 @@ from wardlight.sources.csv_records import MalformedCsvError, read_records
 from wardlight.sources.outputs import publish_outputs, replacing_outputs
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+TEXT_FIELDS = ("first", "unfinished")
 
 
 @pytest.fixture(params=["1g", "100"], ids=["whole", "split"])
@@ -143,6 +144,24 @@ def test_a_stray_quote_is_fatal_and_gathers_no_more_than_a_record(read, tmp_path
         read(_file(tmp_path, 'a,b\n1,"open\n' + "2,3\n" * 100), max_record_bytes=limit)
 
 
+def test_only_text_that_spans_a_split_is_collected(spark, tmp_path, monkeypatch):
+    long_cell = "line\n" * 20_000
+    path = _file(tmp_path, "a\n" + "plain\n" * 100_000 + f'"{long_cell}"\n')
+    frame_type, collected = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def noting(rows) -> list:
+        collected.append(collect(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch, temporary_settings(spark, {SPLIT_BYTES: "40000"}):
+        patch.setattr(frame_type, "collect", noting)
+        rows = read_csv(spark, path)
+    texts = [row[name] or b"" for scan in collected for row in scan for name in TEXT_FIELDS]
+    assert sum(map(len, texts)) < 2 * len(long_cell)
+    assert rows_of(rows.where("a <> 'plain'"), "line_no", "a") == [(100_001, long_cell)]
+
+
 def test_written_rows_come_back_typed_with_empty_text_apart_from_null(spark, tmp_path):
     rows = [("", 1), (None, None), ("x", -2)]
     write_csv(frame(spark, rows, "id string, n int"), str(tmp_path / "out"))
