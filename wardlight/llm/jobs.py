@@ -88,10 +88,10 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces that fit a training sequence, with their `ids` and `ids_crc32`."""
+    """Documents as pieces that fit a training sequence, with their `ids_crc32` and `ids`."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
