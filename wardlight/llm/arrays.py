@@ -60,7 +60,9 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
+    # Workers outlive their tasks, and would otherwise keep the most memory they ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

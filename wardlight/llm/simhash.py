@@ -81,7 +81,8 @@ def drop_near_duplicates(
 def _components(prints: DataFrame, value: Column, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint`, the `least` value of its rows, and its component's `root`."""
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(value).alias("least")))
-    links = link_fingerprints(distinct, max_distance)
+    # Written down, or the search and the contraction after it would each keep a Python worker.
+    links = stage(link_fingerprints(distinct, max_distance))
     roots = connected_components(links).toDF("fingerprint", "root")
     return distinct.join(roots, "fingerprint", "left").selectExpr(
         "fingerprint", "least", "nvl(root, fingerprint) AS root"
