@@ -57,10 +57,13 @@ def with_gray_rank(prints: DataFrame) -> DataFrame:
 
 def _small_groups(prints: DataFrame, blocks: int, group_size: int) -> DataFrame:
     """Rows of (`group`, `fingerprint`) such that any two close fingerprints share a group."""
-    crowded, settled = prints.selectExpr("0L AS group", "fingerprint", "-1L AS varying"), []
+    all_bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    masks = [int(all_bits[block::blocks].sum().view(np.int64)) for block in range(blocks)]
+    crowded = prints.select(F.lit(0).alias("group"), "fingerprint", F.lit(masks).alias("masks"))
+    settled = []
     while True:
-        members = crowded.select("*", F.explode(_deal_bits(blocks)).alias("block")).selectExpr(
-            "xxhash64(group, block, fingerprint & block) AS group", "fingerprint"
+        members = crowded.select("*", F.explode("masks").alias("mask")).selectExpr(
+            "xxhash64(group, mask, fingerprint & mask) AS group", "fingerprint"
         )
         if settled:
             members = stage(members)
@@ -68,7 +71,8 @@ def _small_groups(prints: DataFrame, blocks: int, group_size: int) -> DataFrame:
             F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
             F.expr("count(*) AS size"),
         )
-        large = stage(groups.where(F.col("size") > group_size).drop("size"))
+        large = groups.where(F.col("size") > group_size)
+        large = stage(large.select("group", _deal_bits(blocks).alias("masks")))
         if large.isEmpty():
             return union_all([*settled, members])
         settled.append(members.join(large, "group", "left_anti"))
