@@ -32,7 +32,7 @@ class Hashing:
 
     lines: int = 64
     half_window: float = 1.4
-    miss_rate: float = 0.02
+    miss_rate: float = 0.1
     seed: int = 1
 
     @property
@@ -106,7 +106,8 @@ class CollisionIndex:
         while k:
             reach = min(self._hashing.half_window * radius, self._reach)
             left, right = np.searchsorted(self._axis, [centres - reach, centres + reach])
-            collisions += self._count_between(np.append(left, upper), np.append(lower, right))
+            for start, end in np.hstack([[left, lower], [upper, right]]).T.tolist():
+                np.add.at(collisions, self._rows[start:end], 1)
             lower, upper = left, right
 
             new = np.flatnonzero(is_open & (collisions >= threshold))
@@ -127,10 +128,6 @@ class CollisionIndex:
         lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
         return vectors @ self._directions / lengths + self._origins
 
-    def _count_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        entering = [self._rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(entering), minlength=len(self._vectors.ids))
-
 
 def _items(frame: DataFrame) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
