@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import offsets_of, owners_of, places_in_runs, ranges
 
+_MAX_TASKS = 1 << 16
+
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -67,7 +69,9 @@ def search_in_blocks(
         once = frame.groupBy("id").agg(F.min(F.struct("value", "width")).alias("item"))
         other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         spread = once.select("id", "item.*", own.alias("own"), other.alias("other"))
-        return spread.selectExpr("id", "value", "width", f"{cell} AS cell")
+        cells = spread.selectExpr("id", "value", "width", f"{cell} AS cell")
+        # A cell is few bytes but much work, so Spark must not merge partitions by their size.
+        return cells.repartition(min(2 * shards * query_blocks, _MAX_TASKS), "cell", "width")
 
     asked = dealt(queries, _hash_into(query_blocks), shards, f"own * {shards}L + other")
     stored = dealt(rows, _hash_into(shards), query_blocks, f"other * {shards}L + own")
