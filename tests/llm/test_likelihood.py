@@ -51,6 +51,26 @@ def test_a_very_long_word_does_not_underflow():
     assert score == pytest.approx(math.log(probability(" ")) + 20_000 * math.log(probability("z")))
 
 
+def test_a_long_run_that_cannot_be_cut_does_not_underflow():
+    model = PieceModel.from_scores({b"a": -1, b"aa": -2}, end=-3)
+    space, single, double = (model.log_probs[model.pieces.index(p)] for p in (b" ", b"a", b"aa"))
+    shorter, whole = -math.inf, space
+    for _ in range(5000):
+        shorter, whole = whole, np.logaddexp(whole + single, shorter + double)
+    assert WordScorer(model).log_probs(pa.array(["a" * 5000])) == pytest.approx([whole])
+
+
+def test_a_word_of_megabytes_is_scored_whole_across_batches():
+    scorer, repeats = WordScorer(MODEL), 300_000
+    words = pa.array(["ab", "z" + "ababaéz" * repeats, "ab"])
+    long = math.log(probability(" z")) + repeats * math.log(probability("ababaéz"))
+    short = math.log(probability(" ab"))
+    assert scorer.log_probs(words) == pytest.approx([short, long, short])
+    uses = scorer.expected_uses(words, np.array([0, 2, 0]))
+    assert uses @ [len(piece) for piece in MODEL.pieces] == pytest.approx(2 * (2 + 8 * repeats))
+    assert len(scorer.log_probs(words[:0])) == 0
+
+
 def test_a_vocabulary_file_gives_a_distribution_whose_sum_exceeds_its_own_segmentation():
     path = jobs.tokenizer_file("piece_bpe_32k.model")
     model = PieceModel.from_sentencepiece(path)

@@ -3,8 +3,13 @@
 The lattice of a word has a node between any two of its bytes and an edge for each piece that
 occurs there (Kudo, "Subword Regularization", 2018). Single bytes are pieces too, so every word
 has a path.
+
+Between two bytes that are neighbours in no piece, all paths run through one node, and the sum
+factors there. Words are worked on in such stretches, so that text without spaces, like Chinese or
+encoded data, costs about as much time and memory as any other.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -14,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wardlight.llm.arrays import bytes_of, chunks, ranges, steps_through
+from wardlight.llm.arrays import binaries, bytes_of, chunks, ranges, steps_through
 
 _LATTICE_BYTES = 1 << 17
 # The end of a text is the first piece. It has no bytes, so it never occurs inside a word.
@@ -74,24 +79,28 @@ class WordScorer:
         self._piece_at = np.array([piece_at.get(node, -1) for node in range(len(edges) + 1)])
         # The extra weight is that of piece -1, an edge that does not exist.
         self._weights = np.append(model.log_probs, -np.inf)
+        data, offsets = bytes_of(pa.array(model.pieces))
+        inner = np.flatnonzero(ranges(0, np.diff(offsets)))
+        self._are_neighbours = np.zeros((256, 256), bool)
+        self._are_neighbours[data[inner - 1], data[inner]] = True
 
     def log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        result = np.empty(len(words))
-        for rows in chunks(words, _LATTICE_BYTES):
-            pieces, sizes = self._lattices(words[rows])
-            result[rows] = self._forward(pieces, sizes)[np.cumsum(sizes) - 1]
+        result = np.zeros(len(words))
+        for stretches, owners in self._stretches(words):
+            pieces, sizes = self._lattices(stretches)
+            np.add.at(result, owners, self._forward(pieces, sizes)[np.cumsum(sizes) - 1])
         return result
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur `counts` times."""
         uses = np.zeros(len(self._weights))
-        for rows in chunks(words, _LATTICE_BYTES):
-            pieces, sizes = self._lattices(words[rows])
+        for stretches, owners in self._stretches(words):
+            pieces, sizes = self._lattices(stretches)
             forward = self._forward(pieces, sizes)
-            # A word's count flows back from its last node, over each edge by its share of the sum.
+            # A word's count flows back from each last node, over each edge by its share of the sum.
             flow = np.zeros(len(forward))
-            flow[np.cumsum(sizes) - 1] = counts[rows]
+            flow[np.cumsum(sizes) - 1] = counts[owners]
             for step, nodes in reversed(list(enumerate(steps_through(sizes)))):
                 arriving, sources, terms = self._arrivals(pieces, forward, step, nodes)
                 shares = np.exp(terms - forward[nodes]) * flow[nodes]
@@ -99,9 +108,20 @@ class WordScorer:
                 np.add.at(uses, arriving.ravel(), shares.ravel())
         return uses[:-1]
 
-    def _lattices(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The piece of each length (rows) that ends at each byte (columns), and the word sizes."""
+    def _stretches(self, words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Bounded batches of the parts of words that no piece leaves, and each one's word."""
         data, offsets = bytes_of(pc.binary_replace_slice(words, 0, 0, " "))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._are_neighbours[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binaries(data, cuts)
+        for rows in chunks(stretches, _LATTICE_BYTES):
+            yield stretches[rows], np.searchsorted(offsets, cuts[rows], "right") - 1
+
+    def _lattices(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each length (rows) that ends at each byte (columns), and the sizes."""
+        data, offsets = bytes_of(stretches)
         sizes = np.diff(offsets)
         bytes_before = ranges(0, sizes)
         ends, nodes, by_length = np.arange(len(data)), np.zeros(len(data), np.int64), []
@@ -115,7 +135,7 @@ class WordScorer:
         return np.array(by_length), sizes
 
     def _forward(self, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each byte, the log probability of its word up to and including it."""
+        """For each byte, the log probability of its stretch up to and including it."""
         forward = np.empty(pieces.shape[1])
         for step, nodes in enumerate(steps_through(sizes)):
             _, _, terms = self._arrivals(pieces, forward, step, nodes)
@@ -128,7 +148,7 @@ class WordScorer:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The edges into nodes: their pieces, their sources, and the weight of the paths over them.
 
-        An edge from the start of the word has no source.
+        An edge from the start of the stretch has no source.
         """
         arriving = pieces[: step + 1].take(nodes, axis=1)
         sources = nodes - np.arange(1, min(step, len(pieces)) + 1)[:, None]
