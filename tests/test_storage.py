@@ -117,6 +117,21 @@ def test_a_created_schema_takes_repeated_loads_and_refuses_unsound_rows(spark, s
             load_database(replace(sample, facts=facts), target)
 
 
+def test_a_value_beyond_its_declared_length_leaves_the_database_as_it_was(spark, sample, tmp_path):
+    target = Database.embedded(spark, str(tmp_path))
+    load_database(sample, target)
+    too_long = warehouse(spark, [fact("7" * 21, "WAIT", 1)], [hospital("7" * 21)])
+    with pytest.raises(ValueError, match=r"dim_hospital .* 1 in facility_id\(20\)"):
+        load_database(too_long, target)
+    assert _contents(read_database(spark, target)) == _contents(sample)
+
+
+@pytest.mark.parametrize(("kind", "length"), [("postgresql", 20), ("mysql", 20), ("derby", 40)])
+def test_columns_have_their_declared_length_where_a_database_counts_code_points(kind, length):
+    (facility_id,) = (field for field in HOSPITALS.fields if field.name == "facility_id")
+    assert database._varchar(facility_id, Database(f"jdbc:{kind}:quality")) == f"VARCHAR({length})"
+
+
 def test_a_database_may_number_the_facts_itself(spark, sample, tmp_path):
     target = Database.embedded(spark, str(tmp_path))
     database.create_schema(spark, target)

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.wardlight.jdbc."
 _DEFAULT_OPTIONS = {"batchsize": "500", "numPartitions": "8"}
 _LOAD_ATTEMPTS = 3
+# Databases whose VARCHAR length is in code points, as the declared lengths are.
+_COUNTING_CODE_POINTS = ("jdbc:postgresql:", "jdbc:mysql:", "jdbc:mariadb:")
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def create_schema(spark: SparkSession, database: Database) -> None:
 
 def _column_type(spark: SparkSession, dialect: JavaObject, column: Field, target: Database) -> str:
     if _is_sized(column, target):
-        return _varchar(column)
+        return _varchar(column, target)
     sql = spark._jvm.org.apache.spark.sql
     data_type = sql.types.DataType.fromDDL(column.type)
     jdbc_type = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect)
@@ -101,10 +103,12 @@ def load_database(
 
     Turn `send_fact_ids` off if the database numbers the facts itself, in an identity column.
 
+    A value beyond its declared length raises a `ValueError` before the database is touched.
+
     Each task inserts its rows in one transaction. An executor that is lost just after committing
     makes Spark insert them again, so the counts are checked and such a load is done over.
     """
-    expected = {table.name: warehouse[table].count() for table in TABLES}
+    expected = {table.name: _count_if_all_fit(warehouse[table], table) for table in TABLES}
     rows = {table: warehouse[table].select(*table.columns) for table in TABLES}
     if not send_fact_ids:
         rows[FACTS] = rows[FACTS].drop(FACTS.key)
@@ -139,16 +143,28 @@ def read_database(spark: SparkSession, database: Database) -> Warehouse:
     return Warehouse.of(lambda table: read(table, **(ranges if table is FACTS else {})))
 
 
+def _count_if_all_fit(rows: DataFrame, table: Table) -> int:
+    """The number of rows, from a scan that also holds each text against its declared length."""
+    sized = [f for f in table.fields if f.width]
+    too_long = [f"count_if(length(`{f.name}`) > {f.width})" for f in sized]
+    count, *breaches = rows.selectExpr("count(*)", *too_long).first()
+    if any(breaches):
+        listed = ", ".join(f"{n} in {f.name}({f.width})" for f, n in zip(sized, breaches) if n)
+        raise ValueError(f"{table.name} has values beyond their declared length: {listed}")
+    return count
+
+
 def _insert(rows: DataFrame, table: Table, database: Database) -> None:
     """Append rows to a table, which Spark first creates if it is absent."""
-    sized = [f"`{f.name}` {_varchar(f)}" for f in table.fields if _is_sized(f, database)]
+    sized = [f"`{f.name}` {_varchar(f, database)}" for f in table.fields if _is_sized(f, database)]
     writer = rows.write.format("jdbc").options(**database.jdbc_options)
     writer.save(mode="append", dbtable=table.name, createTableColumnTypes=", ".join(sized))
 
 
-def _varchar(column: Field) -> str:
-    """A database may count UTF-16 units, of which a code point takes up to two."""
-    return f"VARCHAR({2 * column.width})"
+def _varchar(column: Field, database: Database) -> str:
+    """The declared length, doubled for a database that may count UTF-16 units."""
+    units = 1 if database.url.startswith(_COUNTING_CODE_POINTS) else 2
+    return f"VARCHAR({units * column.width})"
 
 
 def _is_sized(column: Field, database: Database) -> bool:
