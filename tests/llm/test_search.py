@@ -10,7 +10,13 @@ from tests.llm.support import frame, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of, run_sql, table_rows
 from wardlight.llm import jobs, jobs_sql
 from wardlight.llm.block_search import Blocks, Items
-from wardlight.llm.collision_search import CollisionIndex, Hashing, measure_recall, nearest_vectors
+from wardlight.llm.collision_search import (
+    CollisionIndex,
+    Hashing,
+    SortedLines,
+    measure_recall,
+    nearest_vectors,
+)
 from wardlight.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 
 CODES, VECTORS = "id long, code binary", "id long, vector array<double>"
@@ -62,6 +68,18 @@ def test_sign_codes(spark):
     assert codes == [b"\x91\x80", None, None, None, None, None]
 
 
+@pytest.mark.parametrize(("size", "lines"), [(1, 1), (3, 64), (64, 255), (65, 300), (2000, 64)])
+@pytest.mark.parametrize("reach", [0, 0.1, 2])
+def test_pages_lose_no_collision_and_add_only_those_at_a_windows_ends(size, lines, reach):
+    values = np.random.default_rng(size).random((lines, size)).round(2)
+    values += 10 * np.arange(lines)[:, None]
+    centres = values[:, :1]
+    exact = ((values >= centres - reach) & (values <= centres + reach)).sum(axis=0)
+    assert (SortedLines(values, pages=size).collisions(centres.ravel(), reach) == exact).all()
+    added = SortedLines(values, pages=20).collisions(centres.ravel(), reach) - exact
+    assert added.min() >= 0 and added.sum() <= 2 * lines * (math.ceil(size / 20) - 1)
+
+
 def test_collision_counting_finds_the_nearest_while_verifying_a_small_share():
     vectors = np.random.default_rng(0).normal(size=(20_000, 64))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -7,12 +7,16 @@ cosine computed. To search a larger radius the windows just widen, and nothing i
 (Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Nearest Neighbor Search",
 2015).
 
+The sorted arrays are divided into pages, and a window takes in every page that it touches. Its
+vectors are then the difference of two stored bitmaps, so a wide window costs no more than a narrow.
+
 A search ends once k verified vectors lie within its radius. The number of candidates has no cap.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -24,6 +28,7 @@ from wardlight.llm.block_search import Blocks, Found, Items, from_each_query, se
 
 _FIRST_RADIUS = 1 / 16
 _LEAST_GROWTH, _MOST_GROWTH = 1.2, 4.0
+_PAGES_PER_LINE = 128
 
 
 @dataclass(frozen=True)
@@ -82,45 +87,66 @@ def measure_recall(
     return hits.selectExpr("nvl(avg(nvl(hit, 0)), 1)").first()[0]
 
 
+class SortedLines:
+    """The sorted projections of some vectors on each line, in pages.
+
+    Each line's values must all lie below the next line's, so that one call searches all lines.
+    """
+
+    def __init__(self, projections: np.ndarray, pages: int = _PAGES_PER_LINE):
+        lines, self._size = projections.shape
+        page_rows, words = math.ceil(self._size / pages), math.ceil(self._size / 64)
+        rows, firsts = np.argsort(projections, axis=1), np.arange(0, self._size, page_rows)
+        values = np.take_along_axis(projections, rows, axis=1)
+        self._lowest = values[:, firsts].ravel()
+        self._highest = np.maximum.reduceat(values, firsts, axis=1).ravel()
+
+        page = len(firsts) * np.arange(lines)[:, None] + np.arange(self._size) // page_rows
+        cells, bits = (page + 1) * words + (rows >> 6), 1 << (rows & 63)
+        self._before = np.zeros((len(self._lowest) + 1, words), "<i8")
+        np.add.at(self._before.ravel(), cells.ravel(), bits.ravel())
+        for earlier, later in pairwise(self._before):
+            later ^= earlier
+
+    def collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """For each vector, on how many lines its page comes within `reach` of the centre."""
+        start = np.searchsorted(self._highest, centres - reach)
+        end = np.searchsorted(self._lowest, centres + reach, "right")
+        return _count_set_bits(self._before[start] ^ self._before[end])[: self._size]
+
+
 class CollisionIndex:
     """The vectors of one shard, sorted along each line."""
 
     def __init__(self, vectors: Items, hashing: Hashing):
         self._vectors, self._hashing = vectors, hashing
         self._directions = hashing.directions(vectors.values.shape[1])
-        # The sorted arrays lie end to end on one axis, so that one call searches them all.
+        # The sorted arrays lie end to end on one axis, too far apart for a window to span two.
         self._reach = 2 * np.linalg.norm(self._directions, axis=0).max() + 1
         self._origins = 2 * self._reach * np.arange(hashing.lines)
-        projections = self._project(vectors.values).T
-        self._rows = np.argsort(projections, axis=1).ravel()
-        self._axis = np.sort(projections, axis=1).ravel()
+        self._lines = SortedLines(np.ascontiguousarray(self._project(vectors.values).T))
         self.verified = 0
 
     def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the `k` nearest vectors found, and their cosines."""
         ids, threshold, centres = self._vectors.ids, self._hashing.threshold, self._project(query)
-        lower = upper = np.searchsorted(self._axis, centres)
-        collisions, is_open = np.zeros(len(ids), np.int64), ids != own_id
-        k = min(k, is_open.sum())
+        is_open = ids != own_id
+        k = min(k, np.count_nonzero(is_open))
         rows, cosines, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
         while k:
             reach = min(self._hashing.half_window * radius, self._reach)
-            left, right = np.searchsorted(self._axis, [centres - reach, centres + reach])
-            for start, end in np.hstack([[left, lower], [upper, right]]).T.tolist():
-                np.add.at(collisions, self._rows[start:end], 1)
-            lower, upper = left, right
-
+            collisions = self._lines.collisions(centres, reach)
             new = np.flatnonzero(is_open & (collisions >= threshold))
             is_open[new] = False
             self.verified += len(new)
-            cosines = np.append(cosines, _cosines(self._vectors.values[new], query))
+            cosines = np.append(cosines, _cosines(self._vectors.values.take(new, axis=0), query))
             rows, cosines = _best(np.append(rows, new), cosines, k)
 
             furthest = math.sqrt(max(2 - 2 * cosines[-1], 0)) if len(rows) == k else math.inf
             if furthest <= radius:
                 break
             # Collisions grow no faster than the windows, so this step hardly ever overshoots.
-            shortfall = threshold / max(np.partition(collisions, -k)[-k], 1)
+            shortfall = threshold / max(_kth_highest(collisions, k), 1)
             radius = min(radius * min(max(shortfall, _LEAST_GROWTH), _MOST_GROWTH), furthest)
         return rows, cosines
 
@@ -145,11 +171,41 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
 
 def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Summed row by row, so that equal vectors tie exactly wherever they stand."""
-    lengths = np.sqrt(np.square(vectors).sum(axis=1) * np.square(query).sum())
-    return (vectors * query).sum(axis=1) / lengths
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors) * np.einsum("j,j", query, query))
+    return np.einsum("ij,j->i", vectors, query) / lengths
+
+
+def _count_set_bits(bitmaps: np.ndarray) -> np.ndarray:
+    """For each bit, how many of the rows have it set.
+
+    Rows are added in pairs, with one bitmap for each binary digit of the sums.
+    """
+    count_type = np.min_scalar_type(len(bitmaps))
+    if missing := (1 << (len(bitmaps) - 1).bit_length()) - len(bitmaps):
+        bitmaps = np.pad(bitmaps, [(0, missing), (0, 0)])
+    digits = [bitmaps]
+    while half := len(digits[0]) // 2:
+        (one, other), *higher = ((digit[:half], digit[half:]) for digit in digits)
+        digits, carry = [one ^ other], one & other
+        for one, other in higher:
+            either = one ^ other
+            digits.append(either ^ carry)
+            carry = (one & other) | (either & carry)
+        digits.append(carry)
+    bits = np.unpackbits(np.concatenate(digits).view(np.uint8), axis=1, bitorder="little")
+    weights = 1 << np.arange(len(digits), dtype=count_type)
+    return (bits * weights[:, None]).sum(axis=0, dtype=count_type)
+
+
+def _kth_highest(counts: np.ndarray, k: int) -> int:
+    """Of small counts with many ties, which make a general selection slow."""
+    return next(n for n in range(counts.max(), -1, -1) if np.count_nonzero(counts >= n) >= k)
 
 
 def _best(rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(rows) > k:
+        in_reach = cosines >= np.partition(cosines, -k)[-k]
+        rows, cosines = rows[in_reach], cosines[in_reach]
     order = np.lexsort((rows, -cosines))[:k]
     return rows[order], cosines[order]
 
