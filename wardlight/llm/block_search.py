@@ -8,10 +8,10 @@ third of the rows is spread like any other.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,18 +69,26 @@ def search_in_blocks(
         once = frame.groupBy("id").agg(F.min(F.struct("value", "width")).alias("item"))
         other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         spread = once.select("id", "item.*", own.alias("own"), other.alias("other"))
-        cells = spread.selectExpr("id", "value", "width", f"{cell} AS cell")
-        # A cell is few bytes but much work, so Spark must not merge partitions by their size.
-        return cells.repartition(min(2 * shards * query_blocks, _MAX_TASKS), "cell", "width")
+        return spread.selectExpr("id", "value", "width", f"{cell} AS cell")
 
     asked = dealt(queries, _hash_into(query_blocks), shards, f"own * {shards}L + other")
     stored = dealt(rows, _hash_into(shards), query_blocks, f"other * {shards}L + own")
+
+    def search_cell(cell: pa.Table) -> pa.Table:
+        is_query = cell["is_query"]
+        sides = cell.filter(is_query), cell.filter(pc.invert(is_query))
+        return _search_cell(k, as_matrix, search, *sides)
+
+    # A cell is few bytes but much work. So cells are dealt to the tasks in turn: hashing would pile
+    # several on one task, and Spark would merge the partitions by their size.
+    tasks = min(shards * query_blocks, _MAX_TASKS)
     found = (
-        asked.groupBy("cell", "width")
-        .cogroup(stored.groupBy("cell", "width"))
-        .applyInArrow(
-            partial(_search_cell, k, as_matrix, search), "query_id long, id long, distance double"
-        )
+        asked.withColumn("is_query", F.lit(True))
+        .unionByName(stored.withColumn("is_query", F.lit(False)))
+        .withColumn("task", F.expr(f"int(cell % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "cell", "width")
+        .applyInArrow(search_cell, "query_id long, id long, distance double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return found.select("query_id", rank.alias("rank"), "id", "distance").where(F.col("rank") <= k)
