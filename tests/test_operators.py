@@ -190,6 +190,14 @@ def test_names_with_a_common_ending_are_not_all_compared(spark, chance):
     assert candidate_pairs(*sides, ["zip"], 3).count() < 4000**2 / 20
 
 
+def test_the_pieces_of_texts_are_never_broadcast(spark):
+    rows = [(f"{number:05}", "riverside general hospital") for number in range(20)]
+    sides = (frame(spark, rows, "zip string, text string") for _ in range(2))
+    matches = near_matches(*sides, ["zip"], 3)
+    assert "Broadcast" not in final_plan(matches)
+    assert matches.count() == len(rows)
+
+
 @pytest.mark.parametrize("size", [0, 1, 4, 700])
 def test_nearest_neighbours_are_the_true_ones(spark, chance, size, monkeypatch):
     def point(number: int) -> list[float]:

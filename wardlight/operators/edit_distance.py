@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import lookup_table
+from wardlight.sources.scratch import stage
 
 _GRAM_SIZES = (1, 2, 3, 5)
 
@@ -37,9 +37,12 @@ def candidate_pairs(
     """The pairs that `near_matches` compares, once for each piece that they share.
 
     A piece that many texts share is split into tiles of `tile_size`, which run as separate tasks.
+
+    Every join is a merge join. Spark takes a text's grams to be no larger than the text, though
+    they are over a hundred rows, and would otherwise gather them in the driver for a broadcast.
     """
     grams = _grams(right, block, limit)
-    counts = lookup_table(grams.groupBy("gram").count())
+    counts = stage(grams.groupBy("gram").count()).hint("merge")
     tiles = f"ceil(count / {tile_size})"
     held = grams.join(counts, "gram").selectExpr(
         *block, "gram", f"pmod(xxhash64(text), {tiles}) AS tile", "text AS right_text"
@@ -47,7 +50,8 @@ def candidate_pairs(
     sought = _rarest_pieces(_grams(left, block, limit), counts, block, limit).selectExpr(
         *block, "gram", f"explode(sequence(0, {tiles} - 1)) AS tile", "text AS left_text"
     )
-    return sought.join(held, [*block, "gram", "tile"]).select(*block, "left_text", "right_text")
+    pairs = sought.join(held.hint("merge"), [*block, "gram", "tile"])
+    return pairs.select(*block, "left_text", "right_text")
 
 
 def _grams(texts: DataFrame, block: Sequence[str], limit: int) -> DataFrame:
@@ -55,9 +59,12 @@ def _grams(texts: DataFrame, block: Sequence[str], limit: int) -> DataFrame:
 
     Texts are padded at both ends. That changes no distance, and gives the shortest enough pieces.
     """
+    # A fixed count, as Spark would merge the partitions by their size before the grams are made.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     padding = f"repeat(char(0), {limit // 2 + 1})"
     return (
         texts.select(*block, "text")
+        .repartition(partitions, *block, "text")
         .distinct()
         .selectExpr("*", f"concat({padding}, text, {padding}) AS padded")
         .selectExpr("*", f"explode(array{_GRAM_SIZES}) AS size")
