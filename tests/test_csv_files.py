@@ -167,3 +167,22 @@ def test_written_rows_come_back_typed_with_empty_text_apart_from_null(spark, tmp
     write_csv(frame(spark, rows, "id string, n int"), str(tmp_path / "out"))
     back = read_written_csv(spark, str(tmp_path / "out"), {"id": "string", "n": "int"})
     assert rows_of(back) == [(None, None), ("", 1), ("x", -2)]
+
+
+def test_only_irregular_records_are_left_to_be_split_by_pattern(spark, tmp_path):
+    path = _file(tmp_path, 'a,b\n1,"x, ""y"""\n2\n,""\n3,5" pipe\n"4\n",z\nNA,5\n')
+    _, records = read_records(spark, path, 1000, split_regular=True)
+    assert rows_of(records) == [
+        (1, None, "1", 'x, "y"'),
+        (2, "2", None, None),
+        (3, None, None, ""),
+        (4, '3,5" pipe', None, None),
+        (5, '"4\n",z', None, None),
+        (6, None, "NA", "5"),
+    ]
+
+
+def test_bytes_that_are_not_utf8_cost_no_record(read, tmp_path):
+    (tmp_path / "latin.csv").write_bytes(b"n,name\n1,Cl\xednica\n2,Clinic\n")
+    rows = read(str(tmp_path / "latin.csv")).selectExpr("n", "make_valid_utf8(name) AS name")
+    assert rows_of(rows) == [("1", "Cl\N{REPLACEMENT CHARACTER}nica"), ("2", "Clinic")]
