@@ -8,7 +8,7 @@ from tests.factories import fact, fact_frame, frame, hospital
 from tests.support import final_plan, rows_of
 from wardlight.model.tables import FACTS, HOSPITALS
 from wardlight.plans import history, incremental
-from wardlight.session import temporary_settings
+from wardlight.session import ROWS_PER_TASK_SETTING, sized_for, temporary_settings
 from wardlight.sources.snapshots import Snapshot
 from wardlight.sources.warehouse_store import FACTS_PER_FILE_SETTING, publish_tables
 
@@ -89,6 +89,37 @@ def test_a_correction_rewrites_one_file_of_its_period(spark, tmp_path):
         assert rows_of(figures) == [(400, 400, 400 + corrections)]
 
 
+def test_rewritten_facts_are_returned_without_another_join(spark, root, released):
+    plan = final_plan(incremental.upsert_facts(released.where("date_key > 20220101"), root))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_a_merge_over_many_tasks_restates_every_stored_copy_of_a_key(spark, tmp_path):
+    stored = [fact(f"H{n % 100:03}", "M", 1) for n in range(200)]
+    stored += [fact("H100", "M", 1, date_key=19990101), fact("H101", "M", 1, start_date=None)]
+    released = fact_frame(spark, [fact(f"H{n:03}", "M", 1 + n % 2) for n in range(50, 150)])
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: "25"}):
+        publish_tables(spark, str(tmp_path), {FACTS: fact_frame(spark, stored)})
+        merged = incremental.upsert_facts(released.drop("fact_id"), str(tmp_path))
+    assert rows_of(merged.groupBy("action").count()) == [
+        ("inserted", 49), ("kept", 101), ("unchanged", 50), ("updated", 51)
+    ]
+    published = rows_of(Snapshot.latest(spark, str(tmp_path)).read(FACTS.name))
+    assert rows_of(merged, *FACTS.columns) == published
+    assert len({row[0] for row in published}) == 251
+
+
+def test_overlapping_sized_blocks_restore_the_session(spark):
+    before = spark.conf.getAll
+    first, second = sized_for(spark, 900_000_000), sized_for(spark, 500_000_000)
+    assert (first.__enter__(), second.__enter__()) == (900, 500)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "900"
+    first.__exit__(None, None, None)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    second.__exit__(None, None, None)
+    assert spark.conf.getAll == before
+
+
 def test_a_release_meets_only_the_stored_facts_of_its_start_dates(spark, root, released):
     one_period = released.where("date_key = 20220101")
     stored = incremental.possible_matches(Snapshot.latest(spark, root), one_period)

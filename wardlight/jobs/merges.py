@@ -14,10 +14,10 @@ from wardlight.model.tables import FACTS, HOSPITALS
 from wardlight.model.warehouse import Warehouse
 from wardlight.plans import deliveries, history, incremental, recovery
 from wardlight.plans.release import Release
-from wardlight.session import run_together
+from wardlight.session import run_together, sized_for
 from wardlight.sources.data_folder import read_deliveries, read_stored, read_warehouse
 from wardlight.sources.outputs import publish_outputs
-from wardlight.sources.scratch import scratch_folder, stage
+from wardlight.sources.scratch import checkpoint, scratch_folder, stage
 from wardlight.sources.warehouse_store import open_warehouse, publish_tables, publish_warehouse
 
 
@@ -107,7 +107,7 @@ def warehouse_release_merge(spark: SparkSession, data_dir: str, output_dir: str
             score_sum(),
         )
     )
-    return (
+    summary = (
         per_facility.join(merged.hospitals, "facility_id", "left")
         .groupBy("state", "ownership", "category", "year")
         .agg(
@@ -118,6 +118,8 @@ def warehouse_release_merge(spark: SparkSession, data_dir: str, output_dir: str
             score_sum("score_sum"),
         )
     )
+    with sized_for(spark, merged.facts.count()):
+        return checkpoint(summary)
 
 
 def reject_replay(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

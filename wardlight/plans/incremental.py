@@ -1,30 +1,36 @@
 """Bringing a release into a published warehouse without a full refresh.
 
 The fact loads take validated facts: without ids, and unique in their natural key. They search only
-the stored facts with the same start dates, and rewrite only the files in which a row changes. All
+the files that hold the same start dates, and rewrite only those in which a row changes. All
 is published in one step, so a stop midway leaves the old tables readable. Running a load again
 changes no figure.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.model.tables import DIMENSIONS, FACT_VALUES, FACTS, Table
 from wardlight.model.warehouse import Warehouse
-from wardlight.operators.joins import join_null_safe
+from wardlight.operators.joins import join_null_safe, union_all
 from wardlight.plans.refresh import load_release
 from wardlight.plans.release import Release
-from wardlight.session import run_together
+from wardlight.session import run_together, sized_for
 from wardlight.sources.scratch import stage, work_folder
 from wardlight.sources.snapshots import Snapshot, TableFiles, file_of_row
-from wardlight.sources.warehouse_store import write_table
+from wardlight.sources.warehouse_store import in_ranges, write_ranged_facts, write_table
 
 log = logging.getLogger(__name__)
 
+# The natural key in the order of the layout, where a fact's start date stands for its period.
+_MERGE_ORDER = ("start_date", "facility_id", "measure_id", "end_date")
+# What an upsert did to a row. It is written beside the row, so that no join has to find it again.
+_NOTES = ("action", "replaced_score")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -106,55 +112,96 @@ def _merge_dimension(snapshot: Snapshot, table: Table, rows: DataFrame) -> Table
 
 
 def _upsert(snapshot: Snapshot, facts: DataFrame, others: dict[str, TableFiles]) -> DataFrame:
-    changes = stage(_classify(facts, possible_matches(snapshot, facts)))
-    updates = changes.where("action = 'updated'")
-    # Spark already holds a list of all the table's files, to read them.
-    touched = set(updates.agg(F.collect_set("file")).first()[0])
-    rewritten = replace(snapshot.tables[FACTS.name], folders=sorted(touched))
-    bystanders = snapshot.read_files(FACTS.name, rewritten).join(updates, FACTS.key, "anti")
-    fresh = changes.where("action <> 'unchanged'").select(*FACTS.columns)
-    kept = snapshot.without_files(FACTS.name, touched)
-    load = _commit(snapshot, kept, bystanders.unionByName(fresh), **others)
-
-    matched = changes.where("fact_id IS NOT NULL").select(FACTS.key, "action", "previous_score")
-    was_stored = ~load.is_new()
-    score_before = F.expr("if(action IS NULL, score, previous_score)")
-    return (
-        load.facts()
-        .join(matched, FACTS.key, "left")
-        .select(
-            *FACTS.columns,
-            F.when(was_stored, F.expr("nvl(action, 'kept')")).otherwise("inserted").alias("action"),
-            F.when(was_stored, F.col(FACTS.key)).alias("stored_fact_id"),
-            F.when(was_stored, score_before).alias("previous_score"),
-        )
+    """One shuffle both pairs the new facts with the stored ones and lays out the merged rows."""
+    tags = _tagged_files(possible_matches(snapshot, facts))
+    stored, first_id = _read_files(snapshot, tags), _next_id(snapshot)
+    with sized_for(snapshot.spark, stored.count() + facts.count()) as tasks:
+        merged = stage(_merge(facts, stored, tasks), compression="zstd")
+        changed = set(merged.where("action = 'updated'").agg(F.collect_set("tag")).first()[0])
+        in_changed_file = F.expr(f"tag IN ({', '.join(map(str, changed))})" if changed else "false")
+        rows = merged.where(in_changed_file | F.isnull("tag"))
+        added, written = write_ranged_facts(snapshot, rows, first_id, _NOTES)
+    touched = {file for file, tag in tags.items() if tag in changed}
+    _publish(snapshot, snapshot.without_files(FACTS.name, touched), added, written, others)
+
+    unchanged = merged.where(~in_changed_file).where("action = 'unchanged'")
+    searched = _read_files(snapshot, tags.keys() - touched)
+    published = (
+        snapshot.read_files(FACTS.name, added),
+        searched.join(unchanged.select(FACTS.key, "action"), FACTS.key, "left"),
+        snapshot.read_files(FACTS.name, snapshot.without_files(FACTS.name, tags)),
+    )
+    return union_all(published).selectExpr(
+        *FACTS.columns,
+        "nvl(action, 'kept') AS action",
+        "if(action = 'inserted', NULL, fact_id) AS stored_fact_id",
+        "if(action IN ('inserted', 'updated'), replaced_score, score) AS previous_score",
     )
 
 
-def _classify(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each new fact with the `action` it calls for, and the stored row's id, file and score."""
-    values = f"struct({', '.join(FACT_VALUES)})"
-    before = stored.withColumn("file", file_of_row()).selectExpr(
-        *FACTS.natural_key, FACTS.key, "file", f"{values} AS stored"
+def _tagged_files(stored: DataFrame) -> dict[str, int]:
+    """The files of some stored facts, each with the hash that stands for its name in a shuffle.
+
+    Should two files have one tag, a change in either merely rewrites both.
+    """
+    # Spark already holds a list of all the table's files, to read them.
+    files = stored.select(file_of_row().alias("file")).distinct()
+    return dict(files.select("file", F.xxhash64("file")).collect())
+
+
+def _read_files(snapshot: Snapshot, files: Iterable[str]) -> DataFrame:
+    listed = replace(snapshot.tables[FACTS.name], folders=sorted(files))
+    return snapshot.read_files(FACTS.name, listed)
+
+
+def _merge(facts: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The merged facts in ranges of the layout, with their `_NOTES` and their old file's `tag`."""
+    values, same_key = f"struct({', '.join(FACT_VALUES)})", Window.partitionBy(*FACTS.natural_key)
+    both = union_all([stored.withColumn("tag", F.xxhash64(file_of_row())), facts])
+    paired = in_ranges(both, _MERGE_ORDER, tasks).select(
+        "*",
+        F.first(F.expr(f"if(tag IS NULL, {values}, NULL)"), True).over(same_key).alias("released"),
+        F.count("tag").over(same_key).alias("stored_rows"),
     )
-    return join_null_safe(facts, before, FACTS.natural_key, "left").selectExpr(
-        *FACTS.columns,
-        f"""CASE WHEN fact_id IS NULL THEN 'inserted'
-                 WHEN stored <=> {values} THEN 'unchanged' ELSE 'updated' END AS action""",
-        "file",
-        "stored.score AS previous_score",
+    action = f"""CASE WHEN tag IS NULL THEN 'inserted' WHEN released IS NULL THEN 'kept'
+                      WHEN released <=> {values} THEN 'unchanged' ELSE 'updated' END"""
+    return (
+        paired.where("tag IS NOT NULL OR stored_rows = 0")
+        .withColumn("action", F.expr(action))
+        .selectExpr(
+            FACTS.key,
+            *FACTS.natural_key,
+            *(f"if(released IS NULL, {name}, released.{name}) AS {name}" for name in FACT_VALUES),
+            "action",
+            "if(action = 'updated', score, NULL) AS replaced_score",
+            "tag",
+        )
     )
 
 
-def _commit(snapshot: Snapshot, kept: TableFiles, rows: DataFrame, **others: TableFiles) -> Load:
-    """Publish `rows` beside the `kept` files of the facts, together with any other tables."""
-    stored = snapshot.tables[FACTS.name]
-    first_id = stored.next_id or _scan_for_next_id(snapshot)
+def _commit(snapshot: Snapshot, kept: TableFiles, rows: DataFrame) -> Load:
+    """Publish `rows` beside the `kept` files of the facts."""
+    first_id = _next_id(snapshot)
     added, written = write_table(snapshot, FACTS, rows, first_id)
+    return Load(_publish(snapshot, kept, added, written, {}), first_id, written)
+
+
+def _publish(
+    snapshot: Snapshot,
+    kept: TableFiles,
+    added: TableFiles,
+    written: int,
+    others: dict[str, TableFiles],
+) -> Snapshot:
+    """Publish the `kept` and `added` facts together with any other tables, if anything changed."""
     log.info("Wrote %d facts", written)
-    if written or others or kept != stored:
-        snapshot = snapshot.publish({**others, FACTS.name: kept.amended(added)})
-    return Load(snapshot, first_id, written)
+    if written or others or kept != snapshot.tables[FACTS.name]:
+        return snapshot.publish({**others, FACTS.name: kept.amended(added)})
+    return snapshot
+
+
+def _next_id(snapshot: Snapshot) -> int:
+    return snapshot.tables[FACTS.name].next_id or _scan_for_next_id(snapshot)
 
 
 def _scan_for_next_id(snapshot: Snapshot) -> int:

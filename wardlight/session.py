@@ -1,5 +1,7 @@
-"""The Spark session: its settings, and a way to overlap independent actions."""
+"""The Spark session: its settings, the size of its tasks, and overlapping independent actions."""
 
+import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ROWS_PER_TASK_SETTING = "spark.wardlight.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+_TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+
+# For each session within `sized_for`: its own settings, and the task counts of the open blocks.
+_sized: dict[SparkSession, tuple[dict[str, str | None], list[int]]] = {}
+_sizing = threading.Lock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
@@ -30,16 +40,49 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def temporary_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
+    _apply(spark, changed)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[int]:
+    """Cut the scans and shuffles of a block into enough tasks for `rows`, and give that number.
+
+    Spark sizes tasks by compressed bytes or by a fixed count. A fact takes a few bytes on disk and
+    over a hundred in a sort, so its tasks would grow with the table until they spill. Blocks may
+    overlap, also across threads: the largest count holds, and the last to end restores the session.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    if rows <= per_task:
+        yield 1
+        return
+    tasks = max(math.ceil(rows / per_task), spark.sparkContext.defaultParallelism)
+
+    def raised() -> dict[str, str]:
+        return {key: str(max(int(value or 1), *counts)) for key, value in own.items()}
+
+    with _sizing:
+        current = {key: spark.conf.get(key) for key in _TASK_COUNT_SETTINGS}
+        own, counts = _sized.setdefault(spark, (current, []))
+        counts.append(tasks)
+        _apply(spark, raised())
+    try:
+        yield tasks
+    finally:
+        with _sizing:
+            counts.remove(tasks)
+            _apply(spark, raised() if counts else _sized.pop(spark)[0])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -65,11 +65,11 @@ def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute rows once into a new Parquet table. For large results: it is compact and prunable."""
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark, 'staged')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """The warehouse as Parquet snapshots, laid out for the lookups that a database would index."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.model.tables import DIMENSIONS, FACTS, HOSPITALS, Table
 from wardlight.model.warehouse import Warehouse
-from wardlight.session import run_together
+from wardlight.session import run_together, sized_for
 from wardlight.sources.snapshots import Snapshot, TableFiles
 
 log = logging.getLogger(__name__)
@@ -39,17 +39,34 @@ def write_table(
     Facts without an id get a unique one, `first_id` or higher, with gaps. It follows from their
     place in that total order, so it costs no extra pass and a retried task assigns the same again.
     """
-    order, written = _FILE_ORDER.get(table, ()), Observation()
-    if order:
-        rows = rows.repartitionByRange(*order)
-    if table is FACTS:
-        return _write_facts(snapshot, rows, first_id)
+    if table not in _FILE_ORDER:
+        return _write_dimension(snapshot, table, rows)
+    with sized_for(snapshot.spark, rows.count()) as tasks:
+        rows = in_ranges(rows, _FILE_ORDER[table], tasks)
+        if table is FACTS:
+            return write_ranged_facts(snapshot, rows, first_id)
+        return _write_dimension(snapshot, table, rows)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    """Deal rows to `tasks` by ranges of an order. What fits one task is left to Spark to size."""
+    return rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.repartitionByRange(*order)
+
+
+def _write_dimension(snapshot: Snapshot, table: Table, rows: DataFrame) -> tuple[TableFiles, int]:
+    written = Observation()
     rows = rows.observe(written, F.count("*").alias("rows"))
-    rows = rows.sortWithinPartitions(*order or [table.key])
+    rows = rows.sortWithinPartitions(*_FILE_ORDER.get(table, [table.key]))
     return snapshot.write(table.name, rows.select(*table.columns)), written.get["rows"]
 
 
-def _write_facts(snapshot: Snapshot, rows: DataFrame, first_id: int) -> tuple[TableFiles, int]:
+def write_ranged_facts(
+    snapshot: Snapshot, rows: DataFrame, first_id: int, notes: Sequence[str] = ()
+) -> tuple[TableFiles, int]:
+    """`write_table` without its shuffle, for facts that already lie in ranges of the layout.
+
+    The columns in `notes` are written as well. Only a reader that asks for them sees them.
+    """
     given = F.col(FACTS.key) if FACTS.key in rows.columns else F.lit(None).cast("bigint")
     # Observed before the sort, so the fresh ids are bounded by their partition and not yet known.
     above_fresh = F.shiftleft(F.spark_partition_id().cast("bigint") + 1, _ROW_BITS) + first_id
@@ -58,9 +75,10 @@ def _write_facts(snapshot: Snapshot, rows: DataFrame, first_id: int) -> tuple[Ta
         rows.observe(written, F.count("*").alias("rows"), next_id.alias("next_id"))
         .sortWithinPartitions(*_FILE_ORDER[FACTS])
         .withColumn(FACTS.key, F.coalesce(given, F.monotonically_increasing_id() + first_id))
+        .select(*FACTS.columns, *notes)
     )
     per_file = snapshot.spark.conf.get(FACTS_PER_FILE_SETTING, str(_DEFAULT_FACTS_PER_FILE))
-    files = snapshot.write(FACTS.name, numbered.select(*FACTS.columns), "date_key", int(per_file))
+    files = snapshot.write(FACTS.name, numbered, "date_key", int(per_file))
     return replace(files, next_id=max(written.get["next_id"] or 0, first_id)), written.get["rows"]
 
 
