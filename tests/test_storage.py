@@ -74,6 +74,12 @@ def test_the_layout_keeps_all_rows_and_sorts_them_for_lookups(spark, small_folde
     assert "20220101" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
 
+def test_published_facts_are_compressed_with_zstd(spark, sample, tmp_path):
+    publish_tables(spark, str(tmp_path), {FACTS: sample.facts})
+    groups = [pq.read_metadata(path).row_group(0) for path in tmp_path.rglob("*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
 def test_a_work_folder_lies_in_shared_storage_and_is_removed(spark):
     with scratch.work_folder(spark, "test") as folder:
         assert folder.startswith(spark.sparkContext.getCheckpointDir())

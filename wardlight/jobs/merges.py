@@ -28,10 +28,16 @@ def _prepare(
     validate: Callable[[Release], DataFrame] = Release.facts,
 ) -> DataFrame:
     """Copy the stored facts to `target_dir` while validating the release; return its facts."""
+
+    def validated() -> DataFrame:
+        release = read_release(spark, data_dir)
+        with sized_for(spark, release.measures.records.count()):
+            return stage(validate(release), compression="zstd")
+
     _, facts = run_together(
         spark,
         lambda: publish_tables(spark, target_dir, {FACTS: read_stored(spark, data_dir, FACTS)}),
-        lambda: stage(validate(read_release(spark, data_dir))),
+        validated,
     )
     return facts
 

@@ -112,7 +112,8 @@ class Snapshot:
         """Write rows where no reader sees them yet. `partition_by` names a non-null integer."""
         load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{load}"
-        rows.write.options(maxRecordsPerFile=rows_per_file).parquet(path, partitionBy=partition_by)
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file)
+        writer.parquet(path, partitionBy=partition_by, compression="zstd")
         if partition_by is None:
             return TableFiles(rows.schema.jsonValue(), [load])
         parts = [n for n in list_names(self.spark, path) if n.startswith(f"{partition_by}=")]
