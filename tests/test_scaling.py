@@ -6,17 +6,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.factories import fact, warehouse
 from tests.support import assert_matches_sql, final_plan
 from wardlight.analytics import distributions
 from wardlight.jobs import analytics, build, build_sql, files, reports
 from wardlight.jobs.inputs import read_release
+from wardlight.jobs.summaries import facts_by_state_and_period
+from wardlight.model.tables import FACTS
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from wardlight.plans.release import Release
 from wardlight.reports import drillthrough, overview, publishing
 from wardlight.reports.slicers import Slicers
-from wardlight.session import temporary_settings
+from wardlight.session import ROWS_PER_TASK_SETTING, temporary_settings
 from wardlight.sources.data_folder import read_warehouse
 from wardlight.sources.scratch import stage
+from wardlight.sources.warehouse_store import publish_tables
 
 # Makes small tables behave like huge ones: nothing fits a broadcast, and a few kilobytes are skew.
 AS_IF_HUGE = {
@@ -102,6 +106,19 @@ def test_a_backfill_drops_other_periods_before_the_shuffle(spark, small_folder):
     assert ">= 20230101" in below and ">= 20230101" not in above
 
 
+def test_more_facts_make_more_tasks_in_the_layout_and_its_summary(spark, tmp_path):
+    stored = warehouse(spark, [fact(f"H{n:03}", "WAIT", 1) for n in range(800)])
+    few_tasks = {"spark.sql.files.minPartitionNum": "1", ROWS_PER_TASK_SETTING: "25"}
+    with temporary_settings(spark, few_tasks):
+        facts = publish_tables(spark, str(tmp_path), {FACTS: stored.facts}).read(FACTS.name)
+        # Each fact scores 1 if it is the first that its task reads.
+        is_first = F.expr("int(monotonically_increasing_id() % shiftleft(1L, 33) = 0)")
+        summary = facts_by_state_and_period(facts.withColumn("score", is_first), stored.hospitals)
+        rows, tasks = summary.selectExpr("sum(fact_count)", "sum(score_sum)").first()
+    assert len(facts.inputFiles()) >= 32
+    assert rows == 800 and tasks >= 16
+
+
 def test_the_latest_change_takes_one_scan_and_one_shuffle(spark, small_folder):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(analytics.latest_score_change(spark, small_folder))
